@@ -248,3 +248,127 @@ SELECT CAST(rank AS INTEGER) AS rank, visitor_id, views, clicks, clicks / views
   FROM dv GROUP BY visitor_id) t
 WHERE rank <= 10
 """
+
+
+# Click model: logistic regression on visitor features and the hour of day.
+
+def click_frame(views: DataFrame) -> DataFrame:
+    """Distinct views with the model features (hour derived from ``ts``), the
+    label as a double, and only rows where all of them are known."""
+    framed = views.withColumn("hour", F.hour("ts")).withColumn("label", F.col("clicked_on_ad").cast("double"))
+    ok = F.col("label").isNotNull()
+    for c in CLICK_FEATURES:
+        ok = ok & F.col(c).isNotNull()
+    return framed.where(ok)
+
+
+def fit_click_model(train: DataFrame):
+    """Assembly and unregularised logistic regression on click frames."""
+    from tablelab.operators.features import assembler
+    from tablelab.operators.models import fit_pipeline, logistic
+
+    return fit_pipeline(train, [assembler(CLICK_FEATURES), logistic()])
+
+
+def predict_ad_clicks(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
+    """Held-out confusion matrix (label, prediction, n over 0/1) of the click model
+    fitted on a keyed 70/30 split of usable distinct views."""
+    from tablelab.operators.evaluation import confusion_matrix
+    from tablelab.operators.features import keyed_split_column
+
+    frame = click_frame(_distinct(spark, data_dir))
+    parts = frame.withColumn("_part", keyed_split_column("view_id", seed))
+    train = parts.where(F.col("_part") == "train")
+    test = parts.where(F.col("_part") == "test")
+    scored = fit_click_model(train).transform(test)
+    cm = confusion_matrix(
+        scored.select(F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction")),
+        classes=[0, 1],
+    )
+    return cm
+
+
+def click_coefficients(model) -> list[tuple[str, float]]:
+    """(term, coefficient) rows of a fitted click pipeline, on the raw feature scale."""
+    lr = model.stages[-1]
+    return [("intercept", float(lr.intercept))] + [
+        (name, float(w)) for name, w in zip(CLICK_FEATURES, lr.coefficients.toArray())
+    ]
+
+
+def click_model_coefficients(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the click model on all usable distinct views, save it to
+    ``model_path`` when given, and report its coefficients."""
+    model = fit_click_model(click_frame(_distinct(spark, data_dir)))
+    if model_path:
+        model.write().overwrite().save(model_path)
+    return spark.createDataFrame(click_coefficients(model), "term string, coefficient double")
+
+
+def click_score_columns(intercept: float, weights, threshold: float = 0.5) -> tuple[Column, Column]:
+    """Probability and 0/1 prediction of a logistic click model as native column
+    arithmetic (no vector columns, no Python per row); null when a feature is null."""
+    margin = F.lit(float(intercept))
+    known = F.lit(True)
+    for name, w in zip(CLICK_FEATURES, weights):
+        x = (F.hour("ts") if name == "hour" else F.col(name)).cast("double")
+        margin = margin + x * F.lit(float(w))
+        known = known & x.isNotNull()
+    prob = F.when(known, F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+    pred = F.when(prob.isNotNull(), (prob > F.lit(float(threshold))).cast("int"))
+    return prob, pred
+
+
+def load_click_model(model_path: str):
+    """Intercept, weights and threshold of a saved click pipeline."""
+    from pyspark.ml import PipelineModel
+
+    model = PipelineModel.load(model_path)
+    lr = model.stages[-1]
+    return float(lr.intercept), [float(w) for w in lr.coefficients.toArray()], float(lr.getThreshold())
+
+
+def score_views(views: DataFrame, intercept: float, weights, threshold: float = 0.5) -> DataFrame:
+    """(view_id, probability, prediction) for each row of ``views``."""
+    prob, pred = click_score_columns(intercept, weights, threshold)
+    return views.select("view_id", prob.alias("probability"), pred.alias("prediction"))
+
+
+# Columns a view needs for scoring.
+SCORING_INPUT = ("view_id", "ts", "daily_time_on_site", "age", "area_income", "daily_internet_usage", "male")
+
+
+def score_ad_views_batch(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str,
+    output_path: str,
+    chunks: int = 16,
+) -> DataFrame:
+    """Score every distinct view with the saved click model into ``output_path``,
+    resuming after a stop without rescoring finished input.
+
+    The distinct views are first written once to a work table split into
+    ``chunks`` hash buckets of view_id (skipped when already complete).  Each
+    bucket is then scored and written as its own output partition; a bucket
+    whose output has committed is skipped on a rerun, so a stopped job redoes
+    only unfinished buckets, and each bucket reads only its own files.
+    """
+    from tablelab.sources.store import path_exists
+
+    work = f"{output_path.rstrip('/')}_work"
+    if not path_exists(spark, f"{work}/_SUCCESS"):
+        views = _distinct(spark, data_dir).select(*SCORING_INPUT)
+        bucket = F.pmod(F.xxhash64("view_id"), F.lit(int(chunks))).alias("chunk")
+        views.select(*SCORING_INPUT, bucket).write.mode("overwrite").partitionBy("chunk").parquet(work)
+    intercept, weights, threshold = load_click_model(model_path)
+    for c in range(int(chunks)):
+        target = f"{output_path.rstrip('/')}/chunk={c}"
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            continue
+        source = f"{work}/chunk={c}"
+        if not path_exists(spark, source):
+            continue
+        part = spark.read.parquet(source)
+        score_views(part, intercept, weights, threshold).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(output_path).select("view_id", "probability", "prediction")

@@ -243,3 +243,181 @@ SELECT month, count(*) AS calls, count(*) FILTER (WHERE y = 'yes') AS yes_calls,
        count(*) FILTER (WHERE y = 'yes') / count(*) AS rate
 FROM cc GROUP BY month
 """
+
+
+# Models over the seven numeric call features.  Each job fits on the training
+# part of a keyed split, so the parts never depend on partitioning.
+
+def usable_calls(calls: DataFrame) -> DataFrame:
+    """Clean calls with every model feature present, labelled 0/1 by ``y``
+    frequency (the more frequent answer is 0) over all clean calls."""
+    clean = clean_calls(calls)
+    indexer = label_indexer("y", "label").fit(clean)
+    ok = F.lit(True)
+    for c in CALL_FEATURES:
+        ok = ok & F.col(c).isNotNull()
+    return indexer.transform(clean.where(ok))
+
+
+def split_calls(calls: DataFrame, seed: int, weights=(0.7, 0.3)) -> tuple[DataFrame, DataFrame]:
+    parts = calls.withColumn("_part", keyed_split_column("contact_id", seed, weights))
+    return (
+        parts.where(F.col("_part") == "train").drop("_part"),
+        parts.where(F.col("_part") == "test").drop("_part"),
+    )
+
+
+def _call_model(kind: str, seed: int):
+    from tablelab.operators.models import decision_tree, logistic, perceptron
+
+    if kind == "logistic":
+        return logistic()
+    if kind == "tree":
+        return decision_tree(seed=seed)
+    if kind == "network":
+        return perceptron([len(CALL_FEATURES), 5, 5, 2], seed=1234)
+    raise ValueError(f"unknown model kind {kind!r}")
+
+
+def fit_call_model(train: DataFrame, kind: str, seed: int = 12345):
+    """Fit assembly and one classifier on training calls (features unscaled)."""
+    from tablelab.operators.features import assembler
+    from tablelab.operators.models import fit_pipeline
+
+    return fit_pipeline(train, [assembler(CALL_FEATURES), _call_model(kind, seed)])
+
+
+def campaign_scored_from(calls: DataFrame, kind: str, seed: int) -> tuple[DataFrame, object]:
+    """Fit one model kind on the training part of ``calls`` (raw call rows) and
+    score the test part; returns (scored test calls, fitted pipeline)."""
+    usable = usable_calls(calls)
+    train, test = split_calls(usable, seed)
+    model = fit_call_model(train, kind, seed)
+    return model.transform(test), model
+
+
+def campaign_scored(spark: SparkSession, data_dir: str, kind: str, seed: int) -> tuple[DataFrame, object]:
+    return campaign_scored_from(read_table(spark, data_dir, "campaign_calls"), kind, seed)
+
+
+def campaign_logistic_from_files(spark: SparkSession, path: str, seed: int = 12345) -> DataFrame:
+    """The logistic confusion matrix over semicolon-delimited call files with a
+    header and inferred types."""
+    from tablelab.sources.text import read_delimited
+
+    scored, _ = campaign_scored_from(read_delimited(spark, path), "logistic", seed)
+    return confusion_matrix(scored, classes=[0.0, 1.0])
+
+
+def campaign_logistic_accuracy(scored: DataFrame) -> DataFrame:
+    """Test calls and accuracy of scored campaign calls."""
+    return accuracy(scored, n_name="test_calls")
+
+
+def campaign_logistic(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
+    """Held-out confusion matrix of logistic regression on campaign calls."""
+    scored, _ = campaign_scored(spark, data_dir, "logistic", seed)
+    return confusion_matrix(scored, classes=[0.0, 1.0])
+
+
+def campaign_tree_model(spark: SparkSession, data_dir: str, seed: int = 12345):
+    """Scored test calls and the fitted depth-five tree pipeline."""
+    return campaign_scored(spark, data_dir, "tree", seed)
+
+
+def campaign_tree(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
+    """Per test call: contact_id, label and the tree's prediction."""
+    scored, _ = campaign_tree_model(spark, data_dir, seed)
+    return scored.select("contact_id", "label", "prediction")
+
+
+def tree_rules(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
+    """The fitted campaign tree's rules as (line, depth, rule), features named."""
+    from tablelab.operators.models import tree_rules as rules_of
+
+    _, model = campaign_tree_model(spark, data_dir, seed)
+    return rules_of(spark, model.stages[-1], CALL_FEATURES)
+
+
+def campaign_tree_error(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
+    """Test error (one minus accuracy) of the campaign tree."""
+    scored, _ = campaign_tree_model(spark, data_dir, seed)
+    return error_rate(scored, n_name="test_calls")
+
+
+def campaign_mlp(spark: SparkSession, data_dir: str, seed: int = 1234) -> DataFrame:
+    """Held-out calls and accuracy of the [7, 5, 5, 2] network on unscaled features."""
+    scored, _ = campaign_scored(spark, data_dir, "network", seed)
+    return accuracy(scored, n_name="test_calls")
+
+
+def campaign_model_comparison(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
+    """Held-out accuracy of logistic regression, a tree and a network on one split."""
+    from functools import reduce
+
+    calls = usable_calls(read_table(spark, data_dir, "campaign_calls"))
+    train, test = split_calls(calls, seed)
+    from tablelab.operators.models import persisted
+
+    results = []
+    with persisted(train), persisted(test):
+        for kind in ("logistic", "tree", "network"):
+            scored = fit_call_model(train, kind, seed).transform(test)
+            results.append(accuracy(scored, n_name="test_calls").select(F.lit(kind).alias("model"), "*"))
+    return reduce(DataFrame.unionByName, results)
+
+
+# Column types of the campaign call table, in table order.
+CALL_TYPES = {
+    "contact_id": "bigint",
+    "client_ref": "bigint",
+    "age": "int",
+    "job": "string",
+    "marital": "string",
+    "education": "string",
+    "credit_default": "string",
+    "balance": "bigint",
+    "housing": "string",
+    "loan": "string",
+    "contact": "string",
+    "day": "int",
+    "month": "string",
+    "duration": "int",
+    "campaign": "int",
+    "pdays": "int",
+    "previous": "int",
+    "poutcome": "string",
+    "y": "string",
+}
+
+# Month abbreviations a call may carry, in calendar order.
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+
+def call_rules() -> dict:
+    """Validation rules of campaign call files: reason -> condition marking a bad row."""
+    return {
+        "bad contact_id": F.col("contact_id").isNull(),
+        "bad answer": F.col("y").isNotNull() & ~F.col("y").isin(*ANSWERS),
+        "bad month": F.col("month").isNull() | ~F.col("month").isin(*MONTHS),
+        "bad day": F.col("day").isNull() | ~F.col("day").between(1, 31),
+    }
+
+
+def call_transforms() -> dict:
+    return {"y": folded_key("y"), "month": folded_key("month")}
+
+
+def ingest_campaign_files(spark: SparkSession, path: str, output_path: str, quarantine_path: str) -> DataFrame:
+    """Load semicolon-delimited call files with a header into the typed call table.
+
+    Columns are typed by name; ``y`` and ``month`` are trimmed and lower-cased;
+    bad rows (no contact id, an answer other than yes/no/null, an unknown
+    month, a day outside 1-31) go to quarantine with their raw line.  Exact
+    repeats are kept once; other text, including 'unknown', is kept as written.
+    """
+    from tablelab.sources.ingest import load_validated
+
+    return load_validated(
+        spark, path, CALL_TYPES, call_rules(), output_path, quarantine_path, sep=";", transforms=call_transforms()
+    )

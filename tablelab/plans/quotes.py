@@ -313,3 +313,106 @@ UNION ALL SELECT ticker, 'year_max_high', CAST(year(trade_date) AS VARCHAR), max
 UNION ALL SELECT ticker, 'month_mean_close', CAST(month(trade_date) AS VARCHAR), avg(close)
           FROM cur GROUP BY ticker, month(trade_date)
 """
+
+
+# Keyed merge of published quotes into a stored price table.
+
+def quote_batch(batch: DataFrame) -> DataFrame:
+    """A batch of published quotes ready to merge: ticker normalised, plus the
+    ``trade_month`` partition (restatements of a day stay in its month)."""
+    b = batch.withColumn("ticker", upper_key("ticker"))
+    return b.withColumn("trade_month", F.date_format("trade_date", "yyyy-MM"))
+
+
+def merge_quote_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> int:
+    """Merge one batch: a stored (ticker, trade_date) row is replaced only by a
+    later publication.  Re-applying a batch changes nothing."""
+    from tablelab.sources.store import merge_into_table
+
+    return merge_into_table(
+        spark, table_path, quote_batch(batch), ["ticker", "trade_date"], "published_at", "trade_month", keep="latest"
+    )
+
+
+def read_price_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored price table with the quote columns in table order."""
+    cols = ["ticker", "trade_date", "open", "high", "low", "close", "volume", "adj_close", "published_at"]
+    return spark.read.parquet(table_path).select(*cols)
+
+
+def upsert_quotes(
+    spark: SparkSession,
+    batches: DataFrame,
+    table_path: str,
+    batch_col: str = "batch",
+    batches_per_merge: int | None = None,
+) -> DataFrame:
+    """Merge batches of published quotes into the table at ``table_path``.
+
+    ``batches`` holds every batch, told apart by ``batch_col``.  Batches are
+    merged in ascending order, ``batches_per_merge`` at a time (all pending
+    batches in one merge by default): the latest-publication rule does not
+    depend on batch order or grouping, so grouping only saves jobs.
+    Returns the stored table.
+    """
+    ids = sorted(r[0] for r in batches.select(batch_col).distinct().collect())
+    step = len(ids) if not batches_per_merge else int(batches_per_merge)
+    for i in range(0, len(ids), max(step, 1)):
+        group = ids[i : i + step]
+        part = batches.where(F.col(batch_col).isin(group)).drop(batch_col)
+        merge_quote_batch(spark, table_path, part)
+    return read_price_table(spark, table_path)
+
+
+UPSERT_QUOTES_SQL = CURRENT_QUOTES_SQL + "SELECT * FROM cur"
+
+
+# Column types of the quote table, in table order.
+QUOTE_TYPES = {
+    "ticker": "string",
+    "trade_date": "date",
+    "open": "double",
+    "high": "double",
+    "low": "double",
+    "close": "double",
+    "volume": "bigint",
+    "adj_close": "double",
+    "published_at": "timestamp_ntz",
+}
+
+
+def quote_rules() -> dict:
+    """Validation rules of published quotes: reason -> condition marking a bad row."""
+    price_cols = ("open", "high", "low", "close", "adj_close")
+    non_positive = F.lit(False)
+    for c in price_cols:
+        non_positive = non_positive | F.coalesce(F.col(c) <= 0, F.lit(False))
+    return {
+        "missing ticker": F.col("ticker").isNull() | (F.col("ticker") == ""),
+        "bad trade_date": F.col("trade_date").isNull(),
+        "bad published_at": F.col("published_at").isNull(),
+        "high below low": F.col("high") < F.col("low"),
+        "non-positive price": non_positive,
+        "negative volume": F.col("volume") < 0,
+    }
+
+
+def ingest_quote_files(spark: SparkSession, path: str, output_path: str, quarantine_path: str) -> DataFrame:
+    """Load comma-separated price files with a header into the typed quote table.
+
+    Columns are typed by name; the ticker is trimmed and upper-cased; rows with
+    no ticker, date or publication time, with high below low, a non-positive
+    price or a negative volume go to quarantine with their raw line.  Exact
+    repeats are kept once and restatements stay separate rows.
+    """
+    from tablelab.sources.ingest import load_validated
+
+    return load_validated(
+        spark,
+        path,
+        QUOTE_TYPES,
+        quote_rules(),
+        output_path,
+        quarantine_path,
+        transforms={"ticker": upper_key("ticker")},
+    )
