@@ -10,6 +10,8 @@ buffering a visitor's rows in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +24,24 @@ from tablelab.sources.tables import read_table
 # Visitor features of the click model, in model order; ``hour`` is derived from ``ts``.
 CLICK_FEATURES = ("daily_time_on_site", "age", "area_income", "daily_internet_usage", "hour", "male")
 
+# Stored columns the click model reads.
+CLICK_INPUT = ("ts", "daily_time_on_site", "age", "area_income", "daily_internet_usage", "male", "clicked_on_ad")
+
 
-def distinct_views(views: DataFrame) -> DataFrame:
-    """One row per view_id: the copy with the earliest ``received_at``."""
+def distinct_views(views: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per view_id: the copy with the earliest ``received_at``.
+
+    ``columns`` limits the carried columns (besides view_id and received_at),
+    so a job reads and shuffles only what it uses; by default all are kept.
+    """
+    if columns is not None:
+        extra = [c for c in columns if c not in ("view_id", "received_at")]
+        views = views.select("view_id", "received_at", *extra)
     return earliest_per_key(views, ["view_id"], "received_at")
 
 
-def _distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_views(read_table(spark, data_dir, "ad_views"))
+def _distinct(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return distinct_views(read_table(spark, data_dir, "ad_views"), columns)
 
 
 def dedupe_ad_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +51,14 @@ def dedupe_ad_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_captions(spark: SparkSession, data_dir: str) -> DataFrame:
     """'Visitor <id> saw: <headline>' per distinct view; a null headline prints as 'null'."""
-    views = _distinct(spark, data_dir)
+    views = _distinct(spark, data_dir, ["visitor_id", "ad_topic_line"])
     caption = fill_template("Visitor %d saw: %s", "visitor_id", "ad_topic_line")
     return views.select("view_id", caption.alias("caption"))
 
 
 def headline_slice(spark: SparkSession, data_dir: str, start: int = 5, stop: int = 9) -> DataFrame:
     """Characters [start, stop) of each distinct view's headline."""
-    views = _distinct(spark, data_dir)
+    views = _distinct(spark, data_dir, ["ad_topic_line"])
     return views.select("view_id", text_slice("ad_topic_line", start, stop).alias("piece"))
 
 
@@ -58,7 +70,7 @@ def palindrome_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _day_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = _distinct(spark, data_dir)
+    views = _distinct(spark, data_dir, ["visitor_id", "ts", "ad_topic_line", "clicked_on_ad"])
     return views.select("visitor_id", F.to_date("ts").alias("day"), "ts", "view_id", "ad_topic_line", "clicked_on_ad")
 
 
@@ -129,20 +141,20 @@ def _click_counts(df: DataFrame, *keys: Column) -> DataFrame:
 
 def click_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, clicks and click-through rate per hour of day (wall clock)."""
-    views = _distinct(spark, data_dir).where(F.col("clicked_on_ad").isNotNull())
+    views = _distinct(spark, data_dir, ["ts", "clicked_on_ad"]).where(F.col("clicked_on_ad").isNotNull())
     return _click_counts(views, F.hour("ts").alias("hour"))
 
 
 def click_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, clicks and click-through rate per country, matched regardless of
     case and surrounding white space (accents still distinguish)."""
-    views = _distinct(spark, data_dir).where(F.col("clicked_on_ad").isNotNull())
+    views = _distinct(spark, data_dir, ["country", "clicked_on_ad"]).where(F.col("clicked_on_ad").isNotNull())
     return _click_counts(views, folded_key("country").alias("country_key"))
 
 
 def late_view_report(spark: SparkSession, data_dir: str, delay_seconds: int = 3600) -> DataFrame:
     """Per event day, distinct views and those received more than ``delay_seconds`` late."""
-    views = _distinct(spark, data_dir)
+    views = _distinct(spark, data_dir, ["ts"])
     lag = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
     late = lag > F.lit(int(delay_seconds) * 1_000_000)
     out = views.groupBy(F.to_date("ts").alias("day")).agg(
@@ -158,7 +170,7 @@ def top_visitors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     Per-visitor counts are partial aggregates before the shuffle, so the hot
     visitor costs one partial row per map task.
     """
-    views = _distinct(spark, data_dir)
+    views = _distinct(spark, data_dir, ["visitor_id", "clicked_on_ad"])
     per = views.groupBy("visitor_id").agg(
         F.count(F.lit(1)).alias("views"),
         F.count_if(F.col("clicked_on_ad") == 1).cast("long").alias("clicks"),
@@ -276,7 +288,7 @@ def predict_ad_clicks(spark: SparkSession, data_dir: str, seed: int = 12345) ->
     from tablelab.operators.evaluation import confusion_matrix
     from tablelab.operators.features import keyed_split_column
 
-    frame = click_frame(_distinct(spark, data_dir))
+    frame = click_frame(_distinct(spark, data_dir, CLICK_INPUT))
     parts = frame.withColumn("_part", keyed_split_column("view_id", seed))
     train = parts.where(F.col("_part") == "train")
     test = parts.where(F.col("_part") == "test")
@@ -299,7 +311,7 @@ def click_coefficients(model) -> list[tuple[str, float]]:
 def click_model_coefficients(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit the click model on all usable distinct views, save it to
     ``model_path`` when given, and report its coefficients."""
-    model = fit_click_model(click_frame(_distinct(spark, data_dir)))
+    model = fit_click_model(click_frame(_distinct(spark, data_dir, CLICK_INPUT)))
     if model_path:
         model.write().overwrite().save(model_path)
     return spark.createDataFrame(click_coefficients(model), "term string, coefficient double")
@@ -358,7 +370,7 @@ def score_ad_views_batch(
 
     work = f"{output_path.rstrip('/')}_work"
     if not path_exists(spark, f"{work}/_SUCCESS"):
-        views = _distinct(spark, data_dir).select(*SCORING_INPUT)
+        views = _distinct(spark, data_dir, SCORING_INPUT).select(*SCORING_INPUT)
         bucket = F.pmod(F.xxhash64("view_id"), F.lit(int(chunks))).alias("chunk")
         views.select(*SCORING_INPUT, bucket).write.mode("overwrite").partitionBy("chunk").parquet(work)
     intercept, weights, threshold = load_click_model(model_path)

@@ -113,7 +113,7 @@ def balanced_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client, whether the balances of its calls (by contact_id) split into a
     non-empty prefix and a rest of equal sums."""
     calls = _unique(spark, data_dir).where(F.col("balance").isNotNull())
-    out = balanced_groups(calls, ["client_ref"], ["contact_id"], "balance")
+    out = balanced_groups(calls, ["client_ref"], "contact_id", "balance")
     return out.select("client_ref", F.col("n").alias("calls"), "balanced")
 
 

@@ -9,6 +9,8 @@ days, so per-ticker groups stay small however many tickers the feed carries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,39 +25,42 @@ from tablelab.sources.tables import read_table
 PRICE_MEASURES = ("open", "high", "low", "close", "volume", "adj_close")
 
 
-def current_quotes(quotes: DataFrame) -> DataFrame:
+def current_quotes(quotes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest publication per (ticker, trade_date), ticker trimmed and upper-cased.
 
-    Rows are hash-partitioned on the ticker once.  That partitioning already
-    clusters every (ticker, trade_date) key and every per-ticker grouping the
-    jobs below use, so the de-duplication and the ticker-level aggregations
-    that follow it run without another shuffle.  A ticker holds at most one
-    row per trading day (plus rare restatements), so no partition gets hot.
+    One aggregation on (ticker, trade_date) with map-side partial aggregation,
+    so repeated copies of a quote collapse before the shuffle however many
+    there are.  After it a ticker holds at most one row per trading day.
+    ``columns`` limits the value columns carried (and read from the files);
+    by default all are kept.
     """
-    normalised = quotes.withColumn("ticker", upper_key("ticker")).repartition("ticker")
+    normalised = quotes.withColumn("ticker", upper_key("ticker"))
+    if columns is not None:
+        keep = ["ticker", "trade_date", *[c for c in columns if c not in ("ticker", "trade_date", "published_at")]]
+        normalised = normalised.select(*keep, "published_at")
     return latest_per_key(normalised, ["ticker", "trade_date"], "published_at")
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_quotes(read_table(spark, data_dir, "daily_quotes"))
+def _current(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return current_quotes(read_table(spark, data_dir, "daily_quotes"), columns)
 
 
 def yearly_max_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's maximum daily high per calendar year."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, ["high"])
     return cur.groupBy("ticker", F.year("trade_date").alias("year")).agg(F.max("high").alias("max_high"))
 
 
 def monthly_mean_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's mean close per calendar month pooled over years, December first."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, ["close"])
     out = cur.groupBy("ticker", F.month("trade_date").alias("month")).agg(F.avg("close").alias("mean_close"))
     return out.orderBy("ticker", F.desc("month"))
 
 
 def prices_in_pesos(spark: SparkSession, data_dir: str, rate: float = DOLLARS_TO_PESOS) -> DataFrame:
     """Current prices converted from dollars to pesos at a fixed rate."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, ["open", "high", "low", "close", "adj_close"])
     r = F.lit(float(rate))
     return cur.select(
         "ticker",
@@ -66,27 +71,27 @@ def prices_in_pesos(spark: SparkSession, data_dir: str, rate: float = DOLLARS_TO
 
 def hv_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """High price over traded volume per current quote; null for a null or zero volume."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, ["high", "volume"])
     ratio = F.try_divide(F.col("high").cast("double"), F.col("volume").cast("double"))
     return cur.select("ticker", "trade_date", "high", "volume", ratio.alias("hv_ratio"))
 
 
 def peak_high_days(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """Each ticker's top-k days by high, ties broken by the earlier date."""
-    cur = _current(spark, data_dir).where(F.col("high").isNotNull())
+    cur = _current(spark, data_dir, ["high"]).where(F.col("high").isNotNull())
     top = top_k_per_group(cur, ["ticker"], [F.desc("high"), F.asc("trade_date")], k)
     return top.select("ticker", F.col("rank").cast("int"), "trade_date", "high")
 
 
 def volume_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest and smallest daily volume per ticker (zero counts; nulls ignored)."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, ["volume"])
     return cur.groupBy("ticker").agg(F.max("volume").alias("max_volume"), F.min("volume").alias("min_volume"))
 
 
 def close_below_count(spark: SparkSession, data_dir: str, limit: float = 600.0) -> DataFrame:
     """Days per ticker, and days whose close is strictly below ``limit``."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, ["close"])
     return cur.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("days"),
         F.count_if(F.col("close") < F.lit(float(limit))).cast("long").alias("days_below"),
@@ -96,7 +101,7 @@ def close_below_count(spark: SparkSession, data_dir: str, limit: float = 600.0)
 def high_above_share(spark: SparkSession, data_dir: str, limit: float = 500.0) -> DataFrame:
     """Percentage of a ticker's days with high strictly above ``limit``, exact and
     rounded down; the denominator is the counted days."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, ["high"])
     out = cur.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("days"),
         F.count_if(F.col("high") > F.lit(float(limit))).cast("long").alias("days_above"),
@@ -107,7 +112,7 @@ def high_above_share(spark: SparkSession, data_dir: str, limit: float = 500.0) -
 
 def high_volume_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of high and volume per ticker, with the number of pairs."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, ["high", "volume"])
     both = F.col("high").isNotNull() & F.col("volume").isNotNull()
     return cur.groupBy("ticker").agg(
         F.count_if(both).cast("long").alias("pairs"),
@@ -126,7 +131,7 @@ def approx_close_quantiles(spark: SparkSession, data_dir: str, rank_error: float
     """Closing-price quartiles per ticker within ``rank_error * n`` ranks."""
     from tablelab.operators.aggregates import approx_quantiles
 
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, ["close"])
     return approx_quantiles(cur, ["ticker"], "close", rank_error=rank_error)
 
 
@@ -137,9 +142,8 @@ def price_report_of(
 
     Per-ticker statistics come from one aggregation; the yearly maximum and
     the pooled monthly mean are two more aggregations over the same current
-    quotes.  All three group by the ticker plus finer keys, so they read the
-    one ticker-partitioned shuffle (Spark reuses the exchange) and the whole
-    report costs a single shuffle.
+    quotes.  Each is partially aggregated before its (small) shuffle, so a
+    ticker's rows never have to meet in one task.
     """
     cur = current_quotes(quotes)
     high, close = F.col("high"), F.col("close")

@@ -124,9 +124,39 @@ def test_balanced_groups(spark):
     lists = {"a": [3, 2, 1], "b": [2, 3, 3, 2], "c": [10, 30, 90], "d": [0], "e": [1, -1], "f": [5]}
     rows = [(k, i, v) for k, vals in lists.items() for i, v in enumerate(vals)]
     df = spark.createDataFrame(rows, "k string, i int, v int")
-    got = {r.k: r.balanced for r in balanced_groups(df, ["k"], ["i"], "v").collect()}
+    got = {r.k: r.balanced for r in balanced_groups(df, ["k"], "i", "v").collect()}
     assert got == {"a": True, "b": True, "c": False, "d": True, "e": True, "f": False}
-    assert balanced_groups(df.where("false"), ["k"], ["i"], "v").count() == 0
+    assert balanced_groups(df.where("false"), ["k"], "i", "v").count() == 0
+
+
+def test_running_sum_splits_hot_groups(spark):
+    import random
+
+    rng = random.Random(7)
+    # A hot group of 3000 values, a null-key group and small groups, with a low
+    # threshold so the hot path runs on test-sized data.
+    rows = [("hot", i, rng.randint(-50, 50)) for i in rng.sample(range(100000), 3000)]
+    rows += [(None, i, rng.randint(-5, 5)) for i in range(40)]
+    rows += [(f"s{j}", i, rng.randint(-5, 5)) for j in range(20) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, o long, v int")
+    from tablelab.operators.windows import running_sum
+
+    got = running_sum(df, ["k"], "o", F.col("v"), hot_rows=30).collect()
+    by_key = {}
+    for k, o, v in rows:
+        by_key.setdefault(k, []).append((o, v))
+    expected = {}
+    for k, pairs in by_key.items():
+        pairs.sort()
+        total, run = sum(v for _, v in pairs), 0
+        for o, v in pairs:
+            run += v
+            expected[(k, o)] = (run, total)
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r._prefix, r._total) == expected[(r.k, r.o)]
+    hot_balanced = balanced_groups(df, ["k"], "o", "v", hot_rows=30).collect()
+    assert len(hot_balanced) == len(by_key)
 
 
 def test_percent_where_and_pearson(spark):
