@@ -79,17 +79,26 @@ def ordered_values(entries: Column, value_field: str) -> Column:
     return F.transform(F.array_sort(entries), lambda e: e[value_field])
 
 
-def visitor_day_topic_rows(views: DataFrame) -> DataFrame:
+def visitor_day_topic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (visitor_id, day), the headlines of clicked views then of the others,
     each in (ts, view_id) order, as rows (visitor_id, day, position, topic).
 
-    This row form scales to visitor-days of any size: positions come from one
-    window per visitor-day.
+    The row form of :func:`visitor_day_topics` for visitor-days of any size:
+    positions are running counts from :func:`running_sum`, which splits an
+    oversized visitor-day into ranges of its order key instead of sorting it
+    in one task.  The order key packs (clicked first, ts in microseconds) into
+    one bigint, valid for timestamps within about 70 years of 1970.
     """
-    rows = views.where(F.col("clicked_on_ad").isNotNull())
-    clicked_first = F.when(F.col("clicked_on_ad") == 1, 0).otherwise(1)
-    w = Window.partitionBy("visitor_id", "day").orderBy(clicked_first, "ts", "view_id")
-    return rows.select("visitor_id", "day", F.row_number().over(w).alias("position"), F.col("ad_topic_line").alias("topic"))
+    from tablelab.operators.windows import running_sum
+
+    views = _day_views(spark, data_dir).where(F.col("clicked_on_ad").isNotNull())
+    part = F.when(F.col("clicked_on_ad") == 1, 0).otherwise(1).cast("long")
+    micros = F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), F.col("ts"))
+    keyed = views.withColumn("_order", part * F.lit(1 << 52) + micros)
+    counted = running_sum(keyed, ["visitor_id", "day"], "_order", F.lit(1), tiebreak=["view_id"])
+    return counted.select(
+        "visitor_id", "day", F.col("_prefix").cast("int").alias("position"), F.col("ad_topic_line").alias("topic")
+    )
 
 
 def visitor_day_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,6 +262,14 @@ SELECT CAST(ts AS DATE) AS day, count(*) AS views,
 FROM dv GROUP BY 1
 """
 
+VISITOR_DAY_TOPIC_ROWS_SQL = DISTINCT_VIEWS_SQL + """
+SELECT visitor_id, CAST(ts AS DATE) AS day,
+       CAST(row_number() OVER (PARTITION BY visitor_id, CAST(ts AS DATE)
+            ORDER BY CASE WHEN clicked_on_ad = 1 THEN 0 ELSE 1 END, ts, view_id) AS INTEGER) AS position,
+       ad_topic_line AS topic
+FROM dv WHERE clicked_on_ad IS NOT NULL
+"""
+
 TOP_VISITORS_SQL = DISTINCT_VIEWS_SQL + """
 SELECT CAST(rank AS INTEGER) AS rank, visitor_id, views, clicks, clicks / views AS rate FROM (
   SELECT visitor_id, count(*) AS views, count(*) FILTER (WHERE clicked_on_ad = 1) AS clicks,

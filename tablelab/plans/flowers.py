@@ -106,12 +106,17 @@ def classify_species_from_files(spark: SparkSession, path: str, seed: int = 1234
     return scored.select("sample_id", "species", "predicted_species")
 
 
-def species_accuracy(scored: DataFrame) -> DataFrame:
-    """Held-out accuracy of :func:`classify_species` rows."""
+def accuracy_of_species(scored: DataFrame) -> DataFrame:
+    """Test samples and held-out accuracy of species predictions."""
     hit = (F.col("species") == F.col("predicted_species")).cast("double")
     return scored.agg(F.count(F.lit(1)).alias("test_samples"), F.avg(hit).alias("accuracy"))
 
 
+def species_accuracy(spark: SparkSession, data_dir: str, seed: int = 1234) -> DataFrame:
+    """One row: test samples and held-out accuracy of the species network."""
+    return accuracy_of_species(classify_species(spark, data_dir, seed))
+
+
 def read_libsvm_vectors(spark: SparkSession, path: str, n_features: int = len(MEASURES)) -> DataFrame:
     """Labelled sparse vectors in LIBSVM text back into (label, f1..fn); an omitted
     index reads as 0.0."""

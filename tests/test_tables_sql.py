@@ -12,6 +12,7 @@ CASES = [
     (ad_views.palindrome_cities, ad_views.PALINDROME_CITIES_SQL),
     (ad_views.visitor_day_topics, ad_views.VISITOR_DAY_TOPICS_SQL),
     (ad_views.day_topic_slice, ad_views.DAY_TOPIC_SLICE_SQL),
+    (ad_views.visitor_day_topic_rows, ad_views.VISITOR_DAY_TOPIC_ROWS_SQL),
     (ad_views.click_rate_by_hour, ad_views.CLICK_RATE_BY_HOUR_SQL),
     (ad_views.click_rate_by_country, ad_views.CLICK_RATE_BY_COUNTRY_SQL),
     (ad_views.late_view_report, ad_views.LATE_VIEW_REPORT_SQL),
