@@ -130,3 +130,25 @@ def to_array(c: Column | str) -> Column:
 def to_vector(c: Column | str) -> Column:
     """array<double> column as a dense vector."""
     return array_to_vector(col_of(c))
+
+
+def train_test_split(
+    df: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed: int | None = None, key: str | None = None
+) -> tuple[DataFrame, ...]:
+    """Split into parts of about the given weights.
+
+    With ``key`` the split is a hash of (seed, key) and repeatable on any
+    partitioning; without it, Spark's sampling split is used.
+    """
+    if key is not None:
+        return keyed_split(df, key, 0 if seed is None else seed, weights)
+    return tuple(random_split(df, weights, seed))
+
+
+def pca_project(df: DataFrame, k: int = 4, input_col: str = "features", output: str = "pca"):
+    """Project a vector column onto its top-k principal components (the input is
+    not centred by the projection).  Returns (projected DataFrame, model)."""
+    from pyspark.ml.feature import PCA
+
+    model = PCA(k=int(k), inputCol=input_col, outputCol=output).fit(df)
+    return model.transform(df), model

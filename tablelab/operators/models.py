@@ -159,3 +159,10 @@ def relabel(col, mapping: dict[int, int]):
         cond = col == F.lit(src)
         expr = F.when(cond, F.lit(dst)) if expr is None else expr.when(cond, F.lit(dst))
     return expr.cast("int")
+
+
+def cluster_centers(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
+    """A fitted k-means model's centres as (cluster, feature, value), clusters
+    numbered by ascending lexicographic order of the centres."""
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    return spark.createDataFrame(cluster_centres_rows(centres, names), "cluster int, feature string, value double")

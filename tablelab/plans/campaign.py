@@ -279,25 +279,34 @@ def _call_model(kind: str, seed: int):
     raise ValueError(f"unknown model kind {kind!r}")
 
 
-def fit_call_model(train: DataFrame, kind: str, seed: int = 12345):
-    """Fit assembly and one classifier on training calls (features unscaled)."""
+def fit_call_model(train: DataFrame, kind: str, seed: int = 12345, scale: bool = False):
+    """Fit assembly and one classifier on training calls; features are unscaled
+    unless ``scale`` adds a standard-deviation scaler (fitted on training calls)."""
+    from pyspark.ml.feature import StandardScaler
+
     from tablelab.operators.features import assembler
     from tablelab.operators.models import fit_pipeline
 
-    return fit_pipeline(train, [assembler(CALL_FEATURES), _call_model(kind, seed)])
+    if not scale:
+        return fit_pipeline(train, [assembler(CALL_FEATURES), _call_model(kind, seed)])
+    model = _call_model(kind, seed).setFeaturesCol("scaled")
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withStd=True, withMean=False)
+    return fit_pipeline(train, [assembler(CALL_FEATURES), scaler, model])
 
 
-def campaign_scored_from(calls: DataFrame, kind: str, seed: int) -> tuple[DataFrame, object]:
+def campaign_scored_from(calls: DataFrame, kind: str, seed: int, scale: bool = False) -> tuple[DataFrame, object]:
     """Fit one model kind on the training part of ``calls`` (raw call rows) and
     score the test part; returns (scored test calls, fitted pipeline)."""
     usable = usable_calls(calls)
     train, test = split_calls(usable, seed)
-    model = fit_call_model(train, kind, seed)
+    model = fit_call_model(train, kind, seed, scale)
     return model.transform(test), model
 
 
-def campaign_scored(spark: SparkSession, data_dir: str, kind: str, seed: int) -> tuple[DataFrame, object]:
-    return campaign_scored_from(read_table(spark, data_dir, "campaign_calls"), kind, seed)
+def campaign_scored(
+    spark: SparkSession, data_dir: str, kind: str, seed: int, scale: bool = False
+) -> tuple[DataFrame, object]:
+    return campaign_scored_from(read_table(spark, data_dir, "campaign_calls"), kind, seed, scale)
 
 
 def campaign_logistic_from_files(spark: SparkSession, path: str, seed: int = 12345) -> DataFrame:
@@ -345,9 +354,10 @@ def campaign_tree_error(spark: SparkSession, data_dir: str, seed: int = 12345) -
     return error_rate(scored, n_name="test_calls")
 
 
-def campaign_mlp(spark: SparkSession, data_dir: str, seed: int = 1234) -> DataFrame:
-    """Held-out calls and accuracy of the [7, 5, 5, 2] network on unscaled features."""
-    scored, _ = campaign_scored(spark, data_dir, "network", seed)
+def campaign_mlp(spark: SparkSession, data_dir: str, seed: int = 1234, scale: bool = False) -> DataFrame:
+    """Held-out calls and accuracy of the [7, 5, 5, 2] network, on unscaled
+    features unless ``scale``."""
+    scored, _ = campaign_scored(spark, data_dir, "network", seed, scale)
     return accuracy(scored, n_name="test_calls")
 
 

@@ -200,3 +200,37 @@ def test_example_record_text(spark):
     ]
     skipped = example_record(df, ["ts"], skip=1).collect()
     assert [r.position for r in skipped] == [2, 3, 4, 5, 6]
+
+
+def test_projections_and_filters(spark):
+    from tablelab.operators.projections import (
+        label_and_features, prediction_pairs, project, rows_above, rows_below, sort_desc, top_rows, with_ratio,
+    )
+
+    # Made-up price rows for the test, with awkward column names.
+    df = spark.createDataFrame(
+        [(1, 600.0, 10, 0), (2, 599.0, 0, 1), (3, None, 5, 1), (4, 700.0, None, 0)],
+        "`id (x)` int, `Close Px` double, `Vol-ume` int, hit int",
+    )
+    assert project(df, ["Close Px", "id (x)"]).columns == ["Close Px", "id (x)"]
+    assert label_and_features(df, "hit", ["Vol-ume"]).columns == ["label", "Vol-ume"]
+    ratios = [r.r for r in with_ratio(df, "r", "Close Px", "Vol-ume").orderBy("`id (x)`").collect()]
+    assert ratios == [60.0, None, None, None]
+    assert [r[0] for r in rows_below(df, "Close Px", 600).collect()] == [2]
+    assert sorted(r[0] for r in rows_above(df, "Close Px", 600).collect()) == [4]
+    assert prediction_pairs(df, "hit", "hit").schema.simpleString() == "struct<prediction:double,label:double>"
+    assert [r[0] for r in top_rows(df, "Close Px", 2, ["id (x)"]).collect()] == [4, 1]
+    assert [r[0] for r in sort_desc(df, "Close Px").collect()] == [4, 1, 2, 3]
+
+
+def test_train_test_split_keyed(spark):
+    from tablelab.operators.features import train_test_split
+
+    df = spark.range(20000).withColumnRenamed("id", "k")
+    a, b = train_test_split(df, (0.7, 0.3), seed=5, key="k")
+    a2, _ = train_test_split(df.repartition(7), (0.7, 0.3), seed=5, key="k")
+    ids_a = {r.k for r in a.collect()}
+    assert ids_a == {r.k for r in a2.collect()}
+    assert ids_a.isdisjoint({r.k for r in b.collect()})
+    assert len(ids_a) + b.count() == 20000
+    assert abs(len(ids_a) / 20000 - 0.7) < 0.01

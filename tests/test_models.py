@@ -195,3 +195,11 @@ def test_keyed_split_is_stable_and_complete(spark, mid_dir, seed):
     assert len(ra) == clean
     share = sum(1 for p in ra.values() if p == "train") / len(ra)
     assert abs(share - 0.7) < 0.03
+
+
+def test_scaled_network_learns(spark, mid_dir):
+    row = campaign.campaign_mlp(spark, mid_dir, scale=True).first()
+    cells = _cells(campaign.campaign_logistic(spark, mid_dir))
+    test = sum(cells.values())
+    majority = max(cells[(0.0, 0.0)] + cells[(0.0, 1.0)], cells[(1.0, 0.0)] + cells[(1.0, 1.0)]) / test
+    assert row.accuracy >= majority - 0.01
