@@ -166,3 +166,31 @@ def cluster_centers(spark: SparkSession, model, names: Sequence[str]) -> DataFra
     numbered by ascending lexicographic order of the centres."""
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     return spark.createDataFrame(cluster_centres_rows(centres, names), "cluster int, feature string, value double")
+
+
+def nearest_centre(features: Sequence, centres: Sequence[Sequence[float]]):
+    """Column expressions (index of the nearest centre, its squared distance);
+    ties go to the lower index.  Centres are literals, so this is plain
+    column arithmetic inside generated code."""
+    from tablelab.operators.evaluation import squared_distance
+
+    x = [F.col(c) if isinstance(c, str) else c for c in features]
+    d = [squared_distance(x, c) for c in centres]
+    best = F.least(*d) if len(d) > 1 else d[0]
+    return (F.array_position(F.array(*d), best) - 1).cast("int"), best
+
+
+def fit_kmeans_converged(df: DataFrame, k: int = 2, seed: int = 1, max_rounds: int = 1000, **params):
+    """K-means with the usual budget (at most 20 iterations); when that budget
+    runs out before convergence, the same seeded fit is run on to convergence.
+
+    The seeded start is identical in both runs, so the longer run continues the
+    same trajectory, and the returned centres are a local optimum: each is the
+    mean of the rows nearest to it.
+    """
+    with persisted(df):
+        model = kmeans(k, seed, **params).fit(df)
+        if model.summary.numIter >= model.getMaxIter():
+            longer = dict(params, maxIter=int(max_rounds))
+            model = kmeans(k, seed, **longer).fit(df)
+    return model
