@@ -40,8 +40,20 @@ def distinct_views(views: DataFrame, columns: Sequence[str] | None = None) -> Da
     return earliest_per_key(views, ["view_id"], "received_at")
 
 
-def _distinct(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
-    return distinct_views(read_table(spark, data_dir, "ad_views"), columns)
+def _distinct(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, where: Column | None = None
+) -> DataFrame:
+    """Distinct views; ``where`` may only test columns that copies share (all but
+    received_at), and then runs before the de-duplication."""
+    views = read_table(spark, data_dir, "ad_views")
+    if where is not None:
+        views = views.where(where)
+    return distinct_views(views, columns)
+
+
+def known_click() -> Column:
+    """Views whose click outcome is known (copies share it)."""
+    return F.col("clicked_on_ad").isNotNull()
 
 
 def dedupe_ad_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +81,8 @@ def palindrome_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("city", is_palindrome("city").alias("is_palindrome"), "views")
 
 
-def _day_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = _distinct(spark, data_dir, ["visitor_id", "ts", "ad_topic_line", "clicked_on_ad"])
+def _day_views(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    views = _distinct(spark, data_dir, ["visitor_id", "ts", "ad_topic_line", "clicked_on_ad"], where)
     return views.select("visitor_id", F.to_date("ts").alias("day"), "ts", "view_id", "ad_topic_line", "clicked_on_ad")
 
 
@@ -91,7 +103,7 @@ def visitor_day_topic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tablelab.operators.windows import running_sum
 
-    views = _day_views(spark, data_dir).where(F.col("clicked_on_ad").isNotNull())
+    views = _day_views(spark, data_dir, known_click())
     part = F.when(F.col("clicked_on_ad") == 1, 0).otherwise(1).cast("long")
     micros = F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), F.col("ts"))
     keyed = views.withColumn("_order", part * F.lit(1 << 52) + micros)
@@ -109,7 +121,7 @@ def visitor_day_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     The list is gathered with ``collect_list`` (partial lists are built before
     the shuffle) and put in order by one array sort.
     """
-    views = _day_views(spark, data_dir).where(F.col("clicked_on_ad").isNotNull())
+    views = _day_views(spark, data_dir, known_click())
     entry = F.struct(
         F.when(F.col("clicked_on_ad") == 1, 0).otherwise(1).alias("part"),
         F.col("ts"),
@@ -150,14 +162,14 @@ def _click_counts(df: DataFrame, *keys: Column) -> DataFrame:
 
 def click_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, clicks and click-through rate per hour of day (wall clock)."""
-    views = _distinct(spark, data_dir, ["ts", "clicked_on_ad"]).where(F.col("clicked_on_ad").isNotNull())
+    views = _distinct(spark, data_dir, ["ts", "clicked_on_ad"], known_click())
     return _click_counts(views, F.hour("ts").alias("hour"))
 
 
 def click_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, clicks and click-through rate per country, matched regardless of
     case and surrounding white space (accents still distinguish)."""
-    views = _distinct(spark, data_dir, ["country", "clicked_on_ad"]).where(F.col("clicked_on_ad").isNotNull())
+    views = _distinct(spark, data_dir, ["country", "clicked_on_ad"], known_click())
     return _click_counts(views, folded_key("country").alias("country_key"))
 
 

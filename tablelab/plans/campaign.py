@@ -36,9 +36,14 @@ def unique_calls(calls: DataFrame) -> DataFrame:
 
 
 def clean_calls(calls: DataFrame) -> DataFrame:
-    """Unique calls with ``y``/``month`` normalised and invalid answers or days left out."""
-    c = unique_calls(calls).withColumn("y", folded_key("y")).withColumn("month", folded_key("month"))
-    return c.where(F.col("y").isin(*ANSWERS) & F.col("day").between(1, 31))
+    """Unique calls with ``y``/``month`` normalised and invalid answers or days left out.
+
+    Copies of a call are identical, so the row filters run before the
+    de-duplication: the day range reaches the Parquet scan and rejected rows
+    never enter the shuffle.
+    """
+    c = calls.withColumn("y", folded_key("y")).withColumn("month", folded_key("month"))
+    return unique_calls(c.where(F.col("day").between(1, 31) & F.col("y").isin(*ANSWERS)))
 
 
 def _unique(spark: SparkSession, data_dir: str) -> DataFrame:

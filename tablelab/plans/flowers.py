@@ -46,8 +46,10 @@ def usable_sample(df: DataFrame) -> F.Column:
 
 
 def clean_samples(samples: DataFrame) -> DataFrame:
-    normalised = one_per_key(samples, ["sample_id"]).withColumn("species", folded_key("species"))
-    return normalised.where(usable_sample(normalised))
+    """Usable samples, one per sample_id (copies are identical, so the filter
+    runs first and its null tests reach the Parquet scan)."""
+    normalised = samples.withColumn("species", folded_key("species"))
+    return one_per_key(normalised.where(usable_sample(normalised)), ["sample_id"])
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,11 +29,12 @@ MEASURES = TISSUE_MEASURES
 
 
 def clean_scans(scans: DataFrame) -> DataFrame:
-    one = one_per_key(scans, ["scan_id"])
+    """Scans with all 30 measures, one per scan_id (copies are identical, so the
+    null tests run first and reach the Parquet scan)."""
     ok = F.lit(True)
     for m in MEASURES:
         ok = ok & F.col(m).isNotNull()
-    return one.where(ok)
+    return one_per_key(scans.where(ok), ["scan_id"])
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
