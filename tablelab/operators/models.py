@@ -146,21 +146,6 @@ def cluster_centres_rows(centres, names: Sequence[str]) -> list[tuple[int, str,
     return rows
 
 
-def renumbering(centres) -> dict[int, int]:
-    """Model cluster index -> rank of its centre in ascending lexicographic order."""
-    order = sorted(range(len(centres)), key=lambda i: tuple(float(v) for v in centres[i]))
-    return {i: rank for rank, i in enumerate(order)}
-
-
-def relabel(col, mapping: dict[int, int]):
-    """Column expression mapping cluster indexes through ``mapping``."""
-    expr = None
-    for src, dst in mapping.items():
-        cond = col == F.lit(src)
-        expr = F.when(cond, F.lit(dst)) if expr is None else expr.when(cond, F.lit(dst))
-    return expr.cast("int")
-
-
 def cluster_centers(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
     """A fitted k-means model's centres as (cluster, feature, value), clusters
     numbered by ascending lexicographic order of the centres."""

@@ -217,7 +217,7 @@ def example_record(spark: SparkSession, data_dir: str, skip: int = 0) -> DataFra
     return record_pairs(views, ["ts", "view_id", "received_at"], skip=skip)
 
 
-# DuckDB reference queries.
+# DuckDB queries stating the expected results.
 DISTINCT_VIEWS_SQL = """
 WITH dv AS (
   SELECT * EXCLUDE (rn) FROM (

@@ -171,7 +171,7 @@ def campaign_yes_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("rate", F.try_divide(F.col("yes_calls").cast("double"), F.col("calls").cast("double")))
 
 
-# DuckDB reference queries.
+# DuckDB queries stating the expected results.
 UNIQUE_CALLS_SQL = """
 WITH uc AS (SELECT DISTINCT ON (contact_id) * FROM campaign_calls),
 cc AS (

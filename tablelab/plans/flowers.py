@@ -150,7 +150,7 @@ def ingest_flower_files(spark: SparkSession, path: str, output_path: str, quaran
     return spark.read.parquet(output_path)
 
 
-# DuckDB reference queries.
+# DuckDB queries stating the expected results.
 CLEAN_SAMPLES_SQL = """
 WITH cs AS (
   SELECT * FROM (

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.scalar import DOLLARS_TO_PESOS, upper_key
-from tablelab.operators.aggregates import pearson, share_pct, stat_columns
+from tablelab.operators.aggregates import monthly_mean, pearson, share_pct, stat_columns, yearly_max
 from tablelab.operators.dedupe import latest_per_key
 from tablelab.operators.windows import top_k_per_group
 from tablelab.sources.text import read_csv
@@ -48,14 +48,13 @@ def _current(spark: SparkSession, data_dir: str, columns: Sequence[str] | None =
 def yearly_max_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's maximum daily high per calendar year."""
     cur = _current(spark, data_dir, ["high"])
-    return cur.groupBy("ticker", F.year("trade_date").alias("year")).agg(F.max("high").alias("max_high"))
+    return yearly_max(cur, "trade_date", ["high"], keys=["ticker"])
 
 
 def monthly_mean_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's mean close per calendar month pooled over years, December first."""
     cur = _current(spark, data_dir, ["close"])
-    out = cur.groupBy("ticker", F.month("trade_date").alias("month")).agg(F.avg("close").alias("mean_close"))
-    return out.orderBy("ticker", F.desc("month"))
+    return monthly_mean(cur, "trade_date", ["close"], keys=["ticker"]).orderBy("ticker", F.desc("month"))
 
 
 def prices_in_pesos(spark: SparkSession, data_dir: str, rate: float = DOLLARS_TO_PESOS) -> DataFrame:
@@ -212,7 +211,7 @@ def price_report_from_files(spark: SparkSession, csv_path: str, output_path: str
     return spark.read.parquet(output_path)
 
 
-# DuckDB reference queries over the stored tables, one per deterministic job.
+# DuckDB queries stating the expected results over the stored tables, one per deterministic job.
 CURRENT_QUOTES_SQL = """
 WITH cur AS (
   SELECT * EXCLUDE (rn) FROM (

@@ -1,4 +1,4 @@
-"""Price-series jobs against DuckDB reference SQL, on the small and odd tables."""
+"""Price-series jobs against DuckDB expected-result SQL, on the small and odd tables."""
 
 import pytest
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, job, sql, which):
+def test_matches_expected_sql(spark, request, job, sql, which):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), sql, data_dir, rel=1e-9)
 

@@ -1,4 +1,4 @@
-"""Jobs over ad views, campaign calls and the catalog against DuckDB reference SQL."""
+"""Jobs over ad views, campaign calls and the catalog against DuckDB expected-result SQL."""
 
 import pytest
 
@@ -35,6 +35,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, job, sql, which):
+def test_matches_expected_sql(spark, request, job, sql, which):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), sql, data_dir, rel=1e-9)
