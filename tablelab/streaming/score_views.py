@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.plans.ad_views import load_click_model, score_views
 from tablelab.streaming.common import file_stream, run_available
+from tablelab.streaming.hourly_clicks import unique_views
 
 
 def stream_score_views(
@@ -23,10 +24,15 @@ def stream_score_views(
     output_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
+    resend_bound: str | None = None,
 ) -> DataFrame:
-    """Append one prediction per distinct view to ``output_path``; returns the output."""
+    """Append one prediction per distinct view to ``output_path``; returns the output.
+
+    ``resend_bound`` bounds the de-duplication state as in
+    :func:`tablelab.streaming.hourly_clicks.unique_views`.
+    """
     intercept, weights, threshold = load_click_model(model_path)
     views = file_stream(spark, source_path, schema, max_files_per_trigger=max_files_per_trigger)
-    scored = score_views(views.dropDuplicates(["view_id"]), intercept, weights, threshold)
+    scored = score_views(unique_views(views, resend_bound), intercept, weights, threshold)
     run_available(scored.writeStream.format("parquet").option("path", output_path).outputMode("append"), checkpoint_path)
     return spark.read.parquet(output_path)

@@ -94,3 +94,16 @@ def test_ad_view_ingest_in_runs_equals_distinct_views(spark, scratch_dir, small_
     assert sorted(got.collect()) == sorted(expected.collect())
     days = {p for p in os.listdir(table) if p.startswith("day=")}
     assert len(days) == expected.select(F.to_date("ts")).distinct().count()
+
+
+def test_bounded_resend_state_counts_the_same_here(spark, scratch_dir, small_dir):
+    # The copies in the small table arrive within days of each other, so a
+    # ten-day bound finds every copy and the counts equal the exact ones.
+    views = spark.read.parquet(f"{small_dir}/ad_views.parquet")
+    src = os.path.join(scratch_dir, "src")
+    split_into_files(views, src, 4, "received_at")
+    table, ckpt = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
+    got = hourly_clicks.stream_hourly_clicks(
+        spark, src, views.schema, table, ckpt, max_files_per_trigger=2, resend_bound="10 days"
+    )
+    assert sorted(got.collect()) == sorted(hourly_clicks.hourly_click_counts(views).collect())
