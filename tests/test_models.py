@@ -2,6 +2,7 @@
 maximum-likelihood solve, replayed tree rules and the k-means optimality laws."""
 
 import math
+import os
 import re
 
 import numpy as np
@@ -203,3 +204,50 @@ def test_scaled_network_learns(spark, mid_dir):
     test = sum(cells.values())
     majority = max(cells[(0.0, 0.0)] + cells[(0.0, 1.0)], cells[(1.0, 0.0)] + cells[(1.0, 1.0)]) / test
     assert row.accuracy >= majority - 0.01
+
+
+def test_segment_profile_and_costs_follow_the_centres(spark, mid_dir):
+    clean = buyers.clean_buyers(spark.read.parquet(f"{mid_dir}/buyer_spend.parquet"))
+    x = np.array([[float(r[c]) for c in buyers.BUYER_FEATURES] for r in clean.select(*buyers.BUYER_FEATURES).collect()])
+    centres = {r.cluster: {} for r in buyers.buyer_cluster_centres(spark, mid_dir).collect()}
+    for r in buyers.buyer_cluster_centres(spark, mid_dir).collect():
+        centres[r.cluster][r.feature] = r.value
+    for r in buyers.segment_profile(spark, mid_dir).collect():
+        for f in buyers.SPEND:
+            assert math.isclose(getattr(r, f), centres[r.cluster][f], rel_tol=1e-4)
+    c = np.array([[centres[j][f] for f in buyers.BUYER_FEATURES] for j in sorted(centres)])
+    brute = ((x[:, None, :] - c[None]) ** 2).sum(2).min(1).sum()
+    got = buyers.segment_cost(spark, mid_dir).first()
+    assert got.buyers == len(x) and math.isclose(got.cost, brute, rel_tol=1e-9)
+    by_k = {r.k: r for r in buyers.kmeans_cost_by_k(spark, mid_dir, ks=(2,)).collect()}
+    assert math.isclose(by_k[2].cost, brute, rel_tol=1e-9) and by_k[2].clusters == 2
+
+
+def test_batch_scores_equal_model_probabilities(spark, small_dir, scratch_dir):
+    from pyspark.ml import PipelineModel
+
+    from tablelab.operators.features import to_array
+
+    path = os.path.join(scratch_dir, "m")
+    ad_views.click_model_coefficients(spark, small_dir, path)
+    frame = ad_views.click_frame(ad_views._distinct(spark, small_dir))
+    expected = {
+        r.view_id: r.p
+        for r in PipelineModel.load(path).transform(frame).select("view_id", to_array("probability")[1].alias("p")).collect()
+    }
+    intercept, weights, threshold = ad_views.load_click_model(path)
+    got = {r.view_id: r.probability for r in ad_views.score_views(frame, intercept, weights, threshold).collect()}
+    assert got.keys() == expected.keys()
+    assert all(math.isclose(got[k], expected[k], rel_tol=1e-9, abs_tol=1e-12) for k in got)
+
+
+def test_scaled_features_match_numpy(spark, small_dir):
+    clean = scans.clean_scans(spark.read.parquet(f"{small_dir}/tissue_scans.parquet"))
+    rows = clean.select("scan_id", *scans.MEASURES).collect()
+    x = np.array([[r[m] for m in scans.MEASURES] for r in rows])
+    s = x.std(axis=0, ddof=1)
+    got = {(r.scan_id, r.feature): r.scaled for r in scans.scale_scan_features(spark, small_dir).collect()}
+    for i, r in enumerate(rows):
+        for j, m in enumerate(scans.MEASURES):
+            expected = x[i, j] / s[j] if s[j] != 0 else 0.0
+            assert math.isclose(got[(r.scan_id, m)], expected, rel_tol=1e-12, abs_tol=1e-12)
