@@ -25,27 +25,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-@contextmanager
-def persisted(df: DataFrame):
-    """Keep ``df`` cached (memory and disk) inside the block, then release it.
+# Rows per partition for the cached input of an iterative fit.
+FIT_ROWS_PER_PARTITION = 2_000_000
+
 
-    A lost executor only loses cached blocks, which Spark recomputes from the
-    lineage, so the cache never risks the result.
+@contextmanager
+def persisted(df: DataFrame, rows_per_partition: int | None = FIT_ROWS_PER_PARTITION):
+    """Cache ``df`` (memory and disk) for the block and yield the cached frame.
+
+    Iterative fits run one job per iteration, and every job pays a fixed cost
+    per task, so the cached input is coalesced (no shuffle) to about one
+    partition per ``rows_per_partition`` rows; a large input keeps its
+    partitioning.  A lost executor only loses cached blocks, which Spark
+    recomputes from the lineage, so the cache never risks the result.  Frames
+    already cached by the caller are used as they are.
     """
     if df.is_cached:
         yield df
         return
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield df
+        use = df
+        if rows_per_partition:
+            rows = df.count()
+            target = max(1, -(-rows // int(rows_per_partition)))
+            if target < df.rdd.getNumPartitions():
+                use = df.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
+                use.count()
+                df.unpersist()
+        try:
+            yield use
+        finally:
+            use.unpersist()
     finally:
         df.unpersist()
 
 
 def fit_pipeline(train: DataFrame, stages: Sequence) -> PipelineModel:
     """Fit feature stages and an estimator in order, on a persisted input."""
-    with persisted(train):
-        return Pipeline(stages=list(stages)).fit(train)
+    with persisted(train) as cached:
+        return Pipeline(stages=list(stages)).fit(cached)
 
 
 def score(model, df: DataFrame) -> DataFrame:
@@ -90,23 +109,23 @@ def kmeans(k: int = 2, seed: int = 1, features: str = "features", **params) -> K
 
 
 def fit_logistic(train: DataFrame, **params):
-    with persisted(train):
-        return logistic(**params).fit(train)
+    with persisted(train) as cached:
+        return logistic(**params).fit(cached)
 
 
 def fit_tree(train: DataFrame, seed: int | None = None, **params):
-    with persisted(train):
-        return decision_tree(seed=seed, **params).fit(train)
+    with persisted(train) as cached:
+        return decision_tree(seed=seed, **params).fit(cached)
 
 
 def fit_mlp(train: DataFrame, layers: Sequence[int], seed: int = 1234, **params):
-    with persisted(train):
-        return perceptron(layers, seed=seed, **params).fit(train)
+    with persisted(train) as cached:
+        return perceptron(layers, seed=seed, **params).fit(cached)
 
 
 def fit_kmeans(df: DataFrame, k: int = 2, seed: int = 1, **params):
-    with persisted(df):
-        return kmeans(k, seed, **params).fit(df)
+    with persisted(df) as cached:
+        return kmeans(k, seed, **params).fit(cached)
 
 
 def tree_rule_rows(tree_model, feature_names: Sequence[str] | None = None) -> list[tuple[int, int, str]]:
@@ -173,9 +192,9 @@ def fit_kmeans_converged(df: DataFrame, k: int = 2, seed: int = 1, max_rounds: i
     same trajectory, and the returned centres are a local optimum: each is the
     mean of the rows nearest to it.
     """
-    with persisted(df):
-        model = kmeans(k, seed, **params).fit(df)
+    with persisted(df) as cached:
+        model = kmeans(k, seed, **params).fit(cached)
         if model.summary.numIter >= model.getMaxIter():
             longer = dict(params, maxIter=int(max_rounds))
-            model = kmeans(k, seed, **longer).fit(df)
+            model = kmeans(k, seed, **longer).fit(cached)
     return model

@@ -375,9 +375,9 @@ def campaign_model_comparison(spark: SparkSession, data_dir: str, seed: int = 12
     from tablelab.operators.models import persisted
 
     results = []
-    with persisted(train), persisted(test):
+    with persisted(train) as cached:
         for kind in ("logistic", "tree", "network"):
-            scored = fit_call_model(train, kind, seed).transform(test)
+            scored = fit_call_model(cached, kind, seed).transform(test)
             results.append(accuracy(scored, n_name="test_calls").select(F.lit(kind).alias("model"), "*"))
     return reduce(DataFrame.unionByName, results)
 

@@ -78,11 +78,11 @@ def principal_components(scans: DataFrame, k: int = 4):
     on the executors; its eigen-decomposition is 30 x 30 on the driver.
     """
     data = assemble(scans, MEASURES, "_raw")
-    with persisted(data):
-        scaler = StandardScaler(inputCol="_raw", outputCol="_scaled", withStd=True, withMean=False).fit(data)
-        scaled = scaler.transform(data)
+    with persisted(data) as cached:
+        scaler = StandardScaler(inputCol="_raw", outputCol="_scaled", withStd=True, withMean=False).fit(cached)
+        scaled = scaler.transform(cached)
         pca = PCA(k=int(k), inputCol="_scaled", outputCol="_pcs").fit(scaled)
-        n_rows = data.count()
+        n_rows = cached.count()
     deviations = [float(s) for s in scaler.std]
     # Each scaled measure has variance 1, or 0 when it is constant.
     total = float(sum(1.0 for s in deviations if s != 0.0)) if n_rows > 1 else 0.0
