@@ -185,16 +185,13 @@ def nearest_centre(features: Sequence, centres: Sequence[Sequence[float]]):
 
 
 def fit_kmeans_converged(df: DataFrame, k: int = 2, seed: int = 1, max_rounds: int = 1000, **params):
-    """K-means with the usual budget (at most 20 iterations); when that budget
-    runs out before convergence, the same seeded fit is run on to convergence.
+    """Seeded k-means run until the centres stop moving (at most ``max_rounds``
+    iterations), so each centre is the mean of the rows nearest to it.
 
-    The seeded start is identical in both runs, so the longer run continues the
-    same trajectory, and the returned centres are a local optimum: each is the
-    mean of the rows nearest to it.
+    A seeded fit follows one trajectory whatever its iteration budget, so
+    whenever the usual 20-iteration fit converges this returns the same
+    centres; when 20 iterations are not enough it carries on to the local
+    optimum instead of stopping short of it.
     """
     with persisted(df) as cached:
-        model = kmeans(k, seed, **params).fit(cached)
-        if model.summary.numIter >= model.getMaxIter():
-            longer = dict(params, maxIter=int(max_rounds))
-            model = kmeans(k, seed, **longer).fit(cached)
-    return model
+        return kmeans(k, seed, **dict(params, maxIter=int(max_rounds))).fit(cached)
