@@ -6,10 +6,9 @@ associative, commutative and idempotent, so batches may be merged in any
 order, several at once, or again after a restart, and the table ends the same.
 
 Only the table partitions the batch touches are read and rewritten.  The
-merged partitions are first written to a staging folder (this run's own,
-removed afterwards), which cuts the lineage to the table, and then swapped in
-with a dynamic partition overwrite, so untouched partitions are never
-rewritten.
+merged partitions are first written to staging under the checkpoint folder,
+which cuts their lineage to the table, and then swapped in with a dynamic
+partition overwrite, so untouched partitions are never rewritten.
 """
 
 from __future__ import annotations
@@ -34,14 +33,6 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
         raise
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created (staging output) through Hadoop's FileSystem."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's FileSystem (any supported URI)."""
     jvm = spark.sparkContext._jvm
@@ -62,8 +53,16 @@ def merge_into_table(
     ``table_path``; returns the number of partitions rewritten.
 
     Rows of one key must map to one partition value, so the merge of a key
-    only ever needs that key's partition.
+    only ever needs that key's partition.  The merged rows are range-ordered
+    by (partition, key), so each task writes whole runs of partitions and a
+    large partition spreads over several tasks.  They are written once to a
+    staging folder under the session's checkpoint folder, which cuts their
+    lineage to the stored table, and swapped in from there; the staging
+    folder, made by this call, is removed afterwards.
     """
+    scratch = spark.sparkContext.getCheckpointDir()
+    if not scratch:
+        raise RuntimeError("merging needs the session's checkpoint folder (spark.checkpoint.dir) on shared storage")
     pick = latest_per_key if keep == "latest" else earliest_per_key
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
@@ -72,15 +71,22 @@ def merge_into_table(
     combined = batch
     if stored is not None:
         combined = stored.where(F.col(partition_col).isin(touched)).unionByName(batch)
-    merged = pick(combined, list(keys), order_col)
-    staging = f"{table_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(batch.schema).parquet(staging)
+    merged = pick(combined, list(keys), order_col).repartitionByRange(partition_col, *keys)
+    staging = f"{scratch.rstrip('/')}/merge-{uuid.uuid4().hex}"
+    merged.write.parquet(staging)
     (
-        staged.write.mode("overwrite")
+        spark.read.schema(batch.schema).parquet(staging)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(table_path)
     )
     remove_own_folder(spark, staging)
     return len(touched)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created (merge staging) through Hadoop's FileSystem."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
