@@ -134,6 +134,31 @@ def approx_close_quantiles(spark: SparkSession, data_dir: str, rank_error: float
     return approx_quantiles(cur, ["ticker"], "close", rank_error=rank_error)
 
 
+def quote_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: trading days, days whose quote was restated (published again
+    later), and the largest absolute change of the close between a day's first
+    and latest publication (null when nothing was restated).
+
+    Both levels are aggregations with fixed-width buffers (``min_by`` and
+    ``max_by`` on the publication time), so they run as hash aggregations with
+    partial aggregation before each shuffle.
+    """
+    quotes = read_table(spark, data_dir, "daily_quotes").withColumn("ticker", upper_key("ticker"))
+    days = quotes.groupBy("ticker", "trade_date").agg(
+        F.min("published_at").alias("first_pub"),
+        F.max("published_at").alias("last_pub"),
+        F.min_by("close", "published_at").alias("first_close"),
+        F.max_by("close", "published_at").alias("last_close"),
+    )
+    restated = F.col("last_pub") > F.col("first_pub")
+    change = F.when(restated, F.abs(F.col("last_close") - F.col("first_close")))
+    return days.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(restated).cast("long").alias("restated_days"),
+        F.max(change).alias("max_close_change"),
+    )
+
+
 def price_report_of(
     quotes: DataFrame, close_limit: float = 600.0, high_limit: float = 500.0
 ) -> DataFrame:
@@ -369,6 +394,17 @@ def upsert_quotes(
 
 UPSERT_QUOTES_SQL = CURRENT_QUOTES_SQL + "SELECT * FROM cur"
 
+QUOTE_RESTATEMENTS_SQL = """
+WITH d AS (
+  SELECT upper(trim(ticker)) AS ticker, trade_date, min(published_at) AS first_pub,
+         max(published_at) AS last_pub, arg_min(close, published_at) AS first_close,
+         arg_max(close, published_at) AS last_close
+  FROM daily_quotes GROUP BY 1, 2)
+SELECT ticker, count(*) AS days, count(*) FILTER (WHERE last_pub > first_pub) AS restated_days,
+       max(CASE WHEN last_pub > first_pub THEN abs(last_close - first_close) END) AS max_close_change
+FROM d GROUP BY ticker
+"""
+
 
 # Column types of the quote table, in table order.
 QUOTE_TYPES = {

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.plans.ad_views import load_click_model, score_views
-from tablelab.streaming.common import file_stream, run_available
-from tablelab.streaming.hourly_clicks import unique_views
+from tablelab.streaming.common import file_stream, run_available, unique_views
 
 
 def stream_score_views(
@@ -29,7 +28,7 @@ def stream_score_views(
     """Append one prediction per distinct view to ``output_path``; returns the output.
 
     ``resend_bound`` bounds the de-duplication state as in
-    :func:`tablelab.streaming.hourly_clicks.unique_views`.
+    :func:`tablelab.streaming.common.unique_views`.
     """
     intercept, weights, threshold = load_click_model(model_path)
     views = file_stream(spark, source_path, schema, max_files_per_trigger=max_files_per_trigger)

@@ -16,6 +16,7 @@ CASES = [
     (quotes.high_above_share, quotes.HIGH_ABOVE_SHARE_SQL),
     (quotes.high_volume_correlation, quotes.HIGH_VOLUME_CORRELATION_SQL),
     (quotes.price_report, quotes.PRICE_REPORT_SQL),
+    (quotes.quote_restatements, quotes.QUOTE_RESTATEMENTS_SQL),
 ]
 
 
