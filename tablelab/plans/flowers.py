@@ -135,18 +135,20 @@ def ingest_flower_files(spark: SparkSession, path: str, output_path: str, quaran
     sample - goes to ``quarantine_path`` with a reason.  Returns the written
     clean table.
     """
+    from tablelab.sources.store import staged
+
     raw = read_csv_typed(spark, path, FLOWER_SCHEMA).withColumn("species", folded_key("species"))
-    good = raw.where(usable_sample(raw))
-    clean = one_per_key(good, ["sample_id"])
     reason = (
         F.when(F.col("sample_id").isNull(), F.lit("no sample id"))
         .when(F.col("species").isNull(), F.lit("no species"))
         .when(F.col("species") == F.lit(HEADER_SPECIES), F.lit("header line"))
-        .otherwise(F.lit("missing measure"))
+        .when(~usable_sample(raw), F.lit("missing measure"))
     )
-    bad = raw.where(~F.coalesce(usable_sample(raw), F.lit(False))).withColumn("reason", reason)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    clean.write.mode("overwrite").parquet(output_path)
+    # The text is parsed once; both outputs are written from the staged rows.
+    with staged(spark, raw.withColumn("reason", reason), "flowers") as rows:
+        rows.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+        clean = one_per_key(rows.where(F.col("reason").isNull()).drop("reason"), ["sample_id"])
+        clean.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,28 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
         raise
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder path under the session's checkpoint folder (shared storage)."""
+    root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("this job needs the session's checkpoint folder (spark.checkpoint.dir) on shared storage")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def staged(spark: SparkSession, df: DataFrame, name: str = "stage"):
+    """Write ``df`` once to a new folder under the checkpoint folder and yield it
+    read back: later steps reuse the written rows instead of recomputing the
+    lineage, and a lost executor costs a re-read, not a recomputation.  The
+    folder, made here, is removed when the block ends."""
+    path = scratch_folder(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove_own_folder(spark, path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's FileSystem (any supported URI)."""
     jvm = spark.sparkContext._jvm
@@ -60,9 +83,6 @@ def merge_into_table(
     lineage to the stored table, and swapped in from there; the staging
     folder, made by this call, is removed afterwards.
     """
-    scratch = spark.sparkContext.getCheckpointDir()
-    if not scratch:
-        raise RuntimeError("merging needs the session's checkpoint folder (spark.checkpoint.dir) on shared storage")
     pick = latest_per_key if keep == "latest" else earliest_per_key
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
@@ -72,16 +92,13 @@ def merge_into_table(
     if stored is not None:
         combined = stored.where(F.col(partition_col).isin(touched)).unionByName(batch)
     merged = pick(combined, list(keys), order_col).repartitionByRange(partition_col, *keys)
-    staging = f"{scratch.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    merged.write.parquet(staging)
-    (
-        spark.read.schema(batch.schema).parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table_path)
-    )
-    remove_own_folder(spark, staging)
+    with staged(spark, merged, "merge") as rows:
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(table_path)
+        )
     return len(touched)
 
 

@@ -8,6 +8,7 @@ distinct good row once, across all batches.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +41,16 @@ def stream_campaign_ingest(
         t = typed(batch, CALL_TYPES)
         for name, expr in call_transforms().items():
             t = t.withColumn(name, expr)
-        good, bad = split_good_bad(t, call_rules())
-        drop_sources(good).distinct().write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
-        bad.select(F.col("_reason").alias("reason"), F.col("_raw").alias("raw_line")).write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine_path}/batch_id={batch_id}")
+        # One micro-batch (a bounded number of files) is parsed once for both outputs.
+        t = t.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good, bad = split_good_bad(t, call_rules())
+            drop_sources(good).distinct().write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+            bad.select(F.col("_reason").alias("reason"), F.col("_raw").alias("raw_line")).write.mode(
+                "overwrite"
+            ).parquet(f"{quarantine_path}/batch_id={batch_id}")
+        finally:
+            t.unpersist()
 
     run_available(raw.writeStream.foreachBatch(ingest), checkpoint_path)
     return read_call_table(spark, table_path)
