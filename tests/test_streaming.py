@@ -107,3 +107,32 @@ def test_bounded_resend_state_counts_the_same_here(spark, scratch_dir, small_dir
         spark, src, views.schema, table, ckpt, max_files_per_trigger=2, resend_bound="10 days"
     )
     assert sorted(got.collect()) == sorted(hourly_clicks.hourly_click_counts(views).collect())
+
+
+def test_ad_view_ingest_quarantines_bad_rows(spark, scratch_dir):
+    # Made-up view rows for the test: a re-sent copy, bad click and gender codes,
+    # a missing event time and a headline holding a comma.
+    header = (
+        "view_id,visitor_id,ts,received_at,daily_time_on_site,age,area_income,daily_internet_usage,"
+        "ad_topic_line,city,country,male,clicked_on_ad"
+    )
+    lines = [
+        header,
+        '1,9,2016-01-01 10:00:00,2016-01-01 10:00:05,60.5,30,5000.0,200.0,"Fresh, new topic",Ámbar, Ñuble ,1,0',
+        '1,9,2016-01-01 10:00:00,2016-01-03 08:00:00,60.5,30,5000.0,200.0,"Fresh, new topic",Ámbar, Ñuble ,1,0',
+        "2,9,2016-01-02 11:00:00,2016-01-02 11:00:01,,,,,,,,,",
+        "3,9,2016-01-02 11:00:00,2016-01-02 11:00:01,1,1,1,1,t,c,k,1,2",
+        "4,9,2016-01-02 11:00:00,2016-01-02 11:00:01,1,1,1,1,t,c,k,x,1",
+        "5,9,,2016-01-02 11:00:01,1,1,1,1,t,c,k,1,1",
+    ]
+    src = os.path.join(scratch_dir, "src")
+    os.makedirs(src)
+    with open(os.path.join(src, "views.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    table, quarantine, ckpt = (os.path.join(scratch_dir, x) for x in ("t", "q", "c"))
+    got = {r.view_id: r for r in ad_view_ingest.ingest_ad_view_files(spark, src, table, quarantine, ckpt).collect()}
+    assert set(got) == {1, 2}
+    assert got[1].ad_topic_line == "Fresh, new topic" and got[1].country == " Ñuble "
+    assert got[1].received_at.day == 1
+    reasons = sorted(r.reason for r in spark.read.parquet(quarantine).collect())
+    assert reasons == ["bad clicked_on_ad", "bad male", "bad ts"]
