@@ -119,8 +119,34 @@ def upper_key(c: Column | str) -> Column:
     return F.upper(strip_ws(c))
 
 
-def value_text(c: Column | str) -> Column:
-    """Display text of a value: integers in decimal, doubles as Spark prints
-    them (``33.0``, ``61250.75``), timestamps as ``YYYY-MM-DD HH:MM:SS`` with a
-    fraction only when non-zero, strings unchanged and null kept null."""
-    return col_of(c).cast("string")
+def plain_decimal(text: Column) -> Column:
+    """Rewrite a number printed in scientific form (``1.5E7``, ``2.5E-4``) as plain
+    decimal digits (``15000000.0``, ``0.00025``); other text is returned as is.
+
+    Spark prints doubles of 1e7 and above, or below 1e-3, with one digit before
+    the point and an exponent; shifting the point reproduces the same digits.
+    """
+    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    lead = F.regexp_extract(text, pattern, 2)
+    frac = F.regexp_extract(text, pattern, 3)
+    exp = F.regexp_extract(text, pattern, 4).cast("int")
+    frac = F.when(frac == "0", F.lit("")).otherwise(frac)
+    digits = F.concat(lead, frac)
+    point = exp + 1
+    grown = F.concat(digits, F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0))))
+    tail = grown.substr(point + 1, F.greatest(F.length(grown) - point, F.lit(0)))
+    large = F.concat(sign, grown.substr(F.lit(1), point), F.lit("."), F.when(tail == "", F.lit("0")).otherwise(tail))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    shifted = F.when(exp >= 0, large).otherwise(small)
+    return F.when(text.rlike(pattern), shifted).otherwise(text)
+
+
+def value_text(c: Column | str, floating: bool = False) -> Column:
+    """Display text of a value: integers in decimal; doubles (``floating``) as the
+    shortest decimal that reads back to the same value, with ``.0`` when
+    whole (``33.0``, ``61250.75``), never in scientific form; timestamps as
+    ``YYYY-MM-DD HH:MM:SS`` with a fraction only when non-zero; strings
+    unchanged; null kept null."""
+    text = col_of(c).cast("string")
+    return plain_decimal(text) if floating else text

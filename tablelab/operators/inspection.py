@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from tablelab.functions.scalar import col_of, value_text
 
@@ -46,15 +47,17 @@ def example_record(df: DataFrame, order_by: Sequence[Column | str], skip: int =
     """The first row under ``order_by`` as (position, column_name, value) text pairs.
 
     ``skip`` drops that many leading columns.  Values are shown as text:
-    integers in decimal, doubles as Spark prints them, timestamps as
-    ``YYYY-MM-DD HH:MM:SS[.fraction]``, strings unchanged, null kept null.
+    integers in decimal, doubles in plain decimal digits (``33.0``,
+    ``61250.75``), timestamps as ``YYYY-MM-DD HH:MM:SS[.fraction]``, strings
+    unchanged, null kept null.
     """
     first = preview(df, 1, order_by)
+    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
     pairs = [
         F.struct(
             F.lit(i + 1).cast("int").alias("position"),
             F.lit(name).alias("column_name"),
-            value_text(name).alias("value"),
+            value_text(name, floating=name in floating).alias("value"),
         )
         for i, name in enumerate(df.columns)
         if i >= skip

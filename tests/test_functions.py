@@ -234,3 +234,16 @@ def test_train_test_split_keyed(spark):
     assert ids_a.isdisjoint({r.k for r in b.collect()})
     assert len(ids_a) + b.count() == 20000
     assert abs(len(ids_a) / 20000 - 0.7) < 0.01
+
+
+def test_plain_decimal_text(spark):
+    from tablelab.functions.scalar import value_text
+
+    values = [1e7, 12345678.9, 1.5e16, -2.5e-4, 1e-4, 61250.75, 33.0, 0.001, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.v for r in df.select(value_text("x", floating=True).alias("v")).collect()]
+    assert got == [
+        "10000000.0", "12345678.9", "15000000000000000.0", "-0.00025", "0.0001",
+        "61250.75", "33.0", "0.001", None,
+    ]
+    assert all(g is None or float(g) == v for g, v in zip(got, values))
