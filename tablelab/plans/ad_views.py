@@ -105,8 +105,7 @@ def visitor_day_topic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     views = _day_views(spark, data_dir, known_click())
     part = F.when(F.col("clicked_on_ad") == 1, 0).otherwise(1).cast("long")
-    micros = F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), F.col("ts"))
-    keyed = views.withColumn("_order", part * F.lit(1 << 52) + micros)
+    keyed = views.withColumn("_order", part * F.lit(1 << 52) + _micros(F.col("ts")))
     counted = running_sum(keyed, ["visitor_id", "day"], "_order", F.lit(1), tiebreak=["view_id"])
     return counted.select(
         "visitor_id", "day", F.col("_prefix").cast("int").alias("position"), F.col("ad_topic_line").alias("topic")
@@ -132,6 +131,11 @@ def visitor_day_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.select("visitor_id", "day", ordered_values(F.col("_e"), "topic").alias("topics"))
 
 
+def _micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, as bigint."""
+    return F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), ts)
+
+
 def day_topic_slice(spark: SparkSession, data_dir: str, start: int = 3, stop: int = 6) -> DataFrame:
     """Per (visitor_id, day), headlines at zero-based positions [start, stop) of the
     day's list ordered by (ts, view_id).
@@ -139,13 +143,21 @@ def day_topic_slice(spark: SparkSession, data_dir: str, start: int = 3, stop: in
     Only the first ``stop`` headlines of a visitor-day can be in the slice, so
     the ranking keeps ranks up to ``stop``; Spark applies that limit within each
     map task before the shuffle, and a hot visitor sends at most ``stop`` rows
-    per task.
+    per task.  Beyond Spark's partial-limit threshold (1000 ranks), positions
+    come from :func:`running_sum`, which splits oversized visitor-days.
     """
+    from tablelab.operators.windows import running_sum
+
     lo, hi = max(int(start), 0), max(int(stop), 0)
     views = _day_views(spark, data_dir)
-    w = Window.partitionBy("visitor_id", "day").orderBy("ts", "view_id")
     keep = max(hi, 1)
-    ranked = views.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= keep)
+    if keep <= 1000:
+        w = Window.partitionBy("visitor_id", "day").orderBy("ts", "view_id")
+        ranked = views.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= keep)
+    else:
+        keyed = views.withColumn("_order", _micros(F.col("ts")))
+        counted = running_sum(keyed, ["visitor_id", "day"], "_order", F.lit(1), tiebreak=["view_id"])
+        ranked = counted.withColumnRenamed("_prefix", "_pos").where(F.col("_pos") <= keep)
     wanted = (F.col("_pos") > lo) & (F.col("_pos") <= hi)
     entry = F.when(wanted, F.struct(F.col("_pos"), F.col("ad_topic_line").alias("topic")))
     lists = ranked.groupBy("visitor_id", "day").agg(F.collect_list(entry).alias("_e"))

@@ -38,3 +38,17 @@ CASES = [
 def test_matches_expected_sql(spark, request, job, sql, which):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), sql, data_dir, rel=1e-9)
+
+
+def test_long_topic_slice_uses_split_positions(spark, small_dir):
+    from tests.oracle import duck_rows
+
+    got = {(r.visitor_id, r.day): r.part for r in ad_views.day_topic_slice(spark, small_dir, 2, 1500).collect()}
+    sql = ad_views.DISTINCT_VIEWS_SQL + """
+    SELECT visitor_id, CAST(ts AS DATE) AS day,
+           coalesce(list(ad_topic_line ORDER BY ts, view_id)[3:1500], []) AS part
+    FROM dv GROUP BY 1, 2
+    """
+    _, rows = duck_rows(sql, small_dir)
+    expected = {(r[0], r[1]): list(r[2]) for r in rows}
+    assert got == expected
