@@ -58,6 +58,14 @@ def confusion_matrix(
     return pairs.select("label", "prediction", n.alias("n"))
 
 
+def matrix_accuracy(cells: DataFrame, n_name: str = "test_rows") -> DataFrame:
+    """One row from a confusion matrix (label, prediction, n): the rows counted
+    and the share on the diagonal (null for an empty matrix)."""
+    hits = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(F.lit(0)))
+    total = F.sum("n")
+    return cells.agg(total.cast("long").alias(n_name), F.try_divide(hits.cast("double"), total.cast("double")).alias("accuracy"))
+
+
 def squared_distance(x: Sequence[Column], centre: Sequence[float]) -> Column:
     """Squared Euclidean distance of a row's features to one centre."""
     terms = [(xi.cast("double") - F.lit(float(ci))) * (xi.cast("double") - F.lit(float(ci))) for xi, ci in zip(x, centre)]

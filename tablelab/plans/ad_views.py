@@ -341,6 +341,13 @@ def predict_ad_clicks(spark: SparkSession, data_dir: str, seed: int = 12345) ->
     return cm
 
 
+def ad_click_accuracy(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
+    """One row: held-out views and accuracy of the click model of :func:`predict_ad_clicks`."""
+    from tablelab.operators.evaluation import matrix_accuracy
+
+    return matrix_accuracy(predict_ad_clicks(spark, data_dir, seed), "test_views")
+
+
 def click_coefficients(model) -> list[tuple[str, float]]:
     """(term, coefficient) rows of a fitted click pipeline, on the raw feature scale."""
     lr = model.stages[-1]

@@ -323,9 +323,11 @@ def campaign_logistic_from_files(spark: SparkSession, path: str, seed: int = 123
     return confusion_matrix(scored, classes=[0.0, 1.0])
 
 
-def campaign_logistic_accuracy(scored: DataFrame) -> DataFrame:
-    """Test calls and accuracy of scored campaign calls."""
-    return accuracy(scored, n_name="test_calls")
+def campaign_logistic_accuracy(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
+    """One row: held-out calls and accuracy of the campaign logistic regression."""
+    from tablelab.operators.evaluation import matrix_accuracy
+
+    return matrix_accuracy(campaign_logistic(spark, data_dir, seed), "test_calls")
 
 
 def campaign_logistic(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:

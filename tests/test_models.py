@@ -251,3 +251,14 @@ def test_scaled_features_match_numpy(spark, small_dir):
         for j, m in enumerate(scans.MEASURES):
             expected = x[i, j] / s[j] if s[j] != 0 else 0.0
             assert math.isclose(got[(r.scan_id, m)], expected, rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_accuracy_rows_agree_with_matrices(spark, small_dir):
+    cells = _cells(ad_views.predict_ad_clicks(spark, small_dir))
+    row = ad_views.ad_click_accuracy(spark, small_dir).first()
+    assert row.test_views == sum(cells.values())
+    assert math.isclose(row.accuracy, (cells[(0, 0)] + cells[(1, 1)]) / row.test_views)
+    cells = _cells(campaign.campaign_logistic(spark, small_dir))
+    row = campaign.campaign_logistic_accuracy(spark, small_dir).first()
+    assert row.test_calls == sum(cells.values())
+    assert math.isclose(row.accuracy, (cells[(0.0, 0.0)] + cells[(1.0, 1.0)]) / row.test_calls)
