@@ -1,5 +1,20 @@
 """Readers, validated ingestion and stored-table merges."""
 
+from tablelab.sources.ingest import load_validated, read_text_table
+from tablelab.sources.store import merge_into_table
 from tablelab.sources.tables import DOMAIN_TABLES, read_table, table_path
+from tablelab.sources.text import range_table, read_csv, read_csv_typed, read_delimited, read_libsvm
 
-__all__ = ["DOMAIN_TABLES", "read_table", "table_path"]
+__all__ = [
+    "DOMAIN_TABLES",
+    "load_validated",
+    "merge_into_table",
+    "range_table",
+    "read_csv",
+    "read_csv_typed",
+    "read_delimited",
+    "read_libsvm",
+    "read_table",
+    "read_text_table",
+    "table_path",
+]
