@@ -45,3 +45,16 @@ def test_scans_read_only_used_columns(spark, small_dir):
 def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
     plan = plan_text(quotes.peak_high_days(spark, small_dir, k=3))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_runner_writes_a_job_result(spark, small_dir, scratch_dir):
+    from tablelab import run
+
+    out = f"{scratch_dir}/peaks"
+    run.main(["peak_high_days", small_dir, out, "--param", "k=2"])
+    got = spark.read.parquet(out)
+    assert got.columns == ["ticker", "rank", "trade_date", "high"]
+    assert sorted(r["rank"] for r in got.collect()) == sorted(
+        r["rank"] for r in quotes.peak_high_days(spark, small_dir, k=2).collect()
+    )
+    assert run.parse_value("3") == 3 and run.parse_value("0.5") == 0.5 and run.parse_value("yes") == "yes"
