@@ -1,6 +1,6 @@
 """Command-line runner: compute one job over a folder of tables and write the result.
 
-    spark-submit -m tablelab.run price_report s3a://bucket/tables s3a://bucket/out/prices
+    spark-submit --py-files tablelab.zip tablelab/run.py price_report s3a://bucket/tables s3a://bucket/out/prices
     python -m tablelab.run peak_high_days /data/tables /data/out/peaks --param k=3
 
 Each job reads the Parquet tables under the data folder; the result is
