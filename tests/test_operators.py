@@ -87,3 +87,21 @@ def test_converged_kmeans_is_a_local_optimum(spark, mid_dir):
         lab = ((x[:, None, :] - centres[None]) ** 2).sum(2).argmin(1)
         for j in set(lab):
             assert np.allclose(x[lab == j].mean(0), centres[j], rtol=1e-4)
+
+
+def test_metrics_agree_with_mllib(spark, mid_dir):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    from tablelab.operators.evaluation import accuracy, clustering_cost
+    from tablelab.plans import buyers, campaign
+
+    scored, _ = campaign.campaign_scored(spark, mid_dir, "tree", 12345)
+    mine = accuracy(scored).first().accuracy
+    theirs = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
+    assert math.isclose(mine, theirs, rel_tol=1e-12)
+
+    clean = buyers.clean_buyers(spark.read.parquet(f"{mid_dir}/buyer_spend.parquet"))
+    data = features.assemble(clean, buyers.BUYER_FEATURES)
+    model = models.fit_kmeans_converged(data, 2, 1)
+    cost = clustering_cost(clean, buyers.BUYER_FEATURES, model.clusterCenters()).first().cost
+    assert math.isclose(cost, model.summary.trainingCost, rel_tol=1e-9)
