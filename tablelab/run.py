@@ -39,7 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         campaign.tree_rules, campaign.campaign_tree_error, campaign.campaign_mlp,
         campaign.campaign_model_comparison,
         flowers.label_index, flowers.decode_labels, flowers.classify_species, flowers.species_accuracy,
-        buyers.index_categoricals, buyers.cost_for_fixed_centres, buyers.segment_buyers, buyers.segment_cost,
+        buyers.index_categoricals, buyers.cost_for_fixed_centres, buyers.segment_buyers, buyers.segment_cost, buyers.scaled_buyer_segments,
         buyers.buyer_cluster_centres, buyers.kmeans_cost_by_k, buyers.segment_profile,
         buyers.approx_spend_summary,
         scans.radius_from_perimeter, scans.scale_scan_features, scans.pca_explained_variance,

@@ -262,3 +262,15 @@ def test_accuracy_rows_agree_with_matrices(spark, small_dir):
     row = campaign.campaign_logistic_accuracy(spark, small_dir).first()
     assert row.test_calls == sum(cells.values())
     assert math.isclose(row.accuracy, (cells[(0.0, 0.0)] + cells[(1.0, 1.0)]) / row.test_calls)
+
+
+def test_scaled_segments_are_a_local_optimum(spark, mid_dir):
+    clean = buyers.clean_buyers(spark.read.parquet(f"{mid_dir}/buyer_spend.parquet"))
+    rows = buyers.scaled_buyer_segments(spark, mid_dir).join(clean, "buyer_id").collect()
+    x = np.array([[float(r[c]) for c in buyers.BUYER_FEATURES] for r in rows])
+    x = x / x.std(axis=0, ddof=1)
+    lab = np.array([r.cluster for r in rows])
+    centres = np.array([x[lab == j].mean(0) for j in sorted(set(lab))])
+    assert set(lab) == {0, 1} and tuple(centres[0]) < tuple(centres[1])
+    d = ((x[:, None, :] - centres[None]) ** 2).sum(2)
+    assert np.all(d[np.arange(len(x)), lab] <= d.min(1) * (1 + 1e-6) + 1e-9)
