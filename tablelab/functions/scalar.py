@@ -92,10 +92,12 @@ def is_palindrome(c: Column | str) -> Column:
 
 
 def year_of(c: Column | str) -> Column:
+    """Calendar year of a date or timestamp."""
     return F.year(col_of(c))
 
 
 def month_of(c: Column | str) -> Column:
+    """Calendar month 1-12 of a date or timestamp."""
     return F.month(col_of(c))
 
 

@@ -109,21 +109,25 @@ def kmeans(k: int = 2, seed: int = 1, features: str = "features", **params) -> K
 
 
 def fit_logistic(train: DataFrame, **params):
+    """Fit :func:`logistic` on a cached, size-matched copy of ``train``."""
     with persisted(train) as cached:
         return logistic(**params).fit(cached)
 
 
 def fit_tree(train: DataFrame, seed: int | None = None, **params):
+    """Fit :func:`decision_tree` on a cached, size-matched copy of ``train``."""
     with persisted(train) as cached:
         return decision_tree(seed=seed, **params).fit(cached)
 
 
 def fit_mlp(train: DataFrame, layers: Sequence[int], seed: int = 1234, **params):
+    """Fit :func:`perceptron` on a cached, size-matched copy of ``train``."""
     with persisted(train) as cached:
         return perceptron(layers, seed=seed, **params).fit(cached)
 
 
 def fit_kmeans(df: DataFrame, k: int = 2, seed: int = 1, **params):
+    """Fit :func:`kmeans` (at most 20 iterations) on a cached copy of ``df``."""
     with persisted(df) as cached:
         return kmeans(k, seed, **params).fit(cached)
 

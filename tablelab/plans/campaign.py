@@ -94,6 +94,7 @@ def marital_count_map_of(calls: DataFrame) -> DataFrame:
 
 
 def marital_count_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job (null jobs together), a map from marital status to its number of calls."""
     return marital_count_map_of(_unique(spark, data_dir))
 
 
@@ -150,14 +151,17 @@ def rule_scored(calls: DataFrame, duration_limit: int = 500) -> DataFrame:
 
 
 def rule_accuracy(spark: SparkSession, data_dir: str, duration_limit: int = 500) -> DataFrame:
+    """Scored calls and the share where the duration rule matches the answer."""
     return accuracy(rule_scored(_clean(spark, data_dir), duration_limit))
 
 
 def rule_error_rate(spark: SparkSession, data_dir: str, duration_limit: int = 500) -> DataFrame:
+    """Scored calls and one minus the duration rule's accuracy."""
     return error_rate(rule_scored(_clean(spark, data_dir), duration_limit))
 
 
 def rule_confusion_matrix(spark: SparkSession, data_dir: str, duration_limit: int = 500) -> DataFrame:
+    """Scored calls per (answer, rule prediction), zero-filled over the classes seen."""
     return confusion_matrix(rule_scored(_clean(spark, data_dir), duration_limit))
 
 
@@ -265,6 +269,7 @@ def usable_calls(calls: DataFrame) -> DataFrame:
 
 
 def split_calls(calls: DataFrame, seed: int, weights=(0.7, 0.3)) -> tuple[DataFrame, DataFrame]:
+    """(training, test) calls from a hash of (seed, contact_id)."""
     parts = calls.withColumn("_part", keyed_split_column("contact_id", seed, weights))
     return (
         parts.where(F.col("_part") == "train").drop("_part"),
@@ -311,6 +316,7 @@ def campaign_scored_from(calls: DataFrame, kind: str, seed: int, scale: bool = F
 def campaign_scored(
     spark: SparkSession, data_dir: str, kind: str, seed: int, scale: bool = False
 ) -> tuple[DataFrame, object]:
+    """:func:`campaign_scored_from` over the stored call table."""
     return campaign_scored_from(read_table(spark, data_dir, "campaign_calls"), kind, seed, scale)
 
 
@@ -422,6 +428,7 @@ def call_rules() -> dict:
 
 
 def call_transforms() -> dict:
+    """Answer and month trimmed and lower-cased before validation."""
     return {"y": folded_key("y"), "month": folded_key("month")}
 
 

@@ -49,6 +49,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def parse_value(text: str):
+    """A parameter value as int, float or text, whichever parses first."""
     for kind in (int, float):
         try:
             return kind(text)
@@ -58,6 +59,7 @@ def parse_value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(description="Run one tablelab job and write its result as Parquet.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding <table>.parquet")
