@@ -375,18 +375,26 @@ def campaign_mlp(spark: SparkSession, data_dir: str, seed: int = 1234, scale: bo
 
 
 def campaign_model_comparison(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
-    """Held-out accuracy of logistic regression, a tree and a network on one split."""
+    """Held-out accuracy of logistic regression, a tree and a network on one split.
+
+    The three fits share one cached training set and run concurrently from
+    driver threads, so the job takes about as long as its slowest fit.
+    """
+    from concurrent.futures import ThreadPoolExecutor
     from functools import reduce
 
-    calls = usable_calls(read_table(spark, data_dir, "campaign_calls"))
-    train, test = split_calls(calls, seed)
     from tablelab.operators.models import persisted
 
-    results = []
+    calls = usable_calls(read_table(spark, data_dir, "campaign_calls"))
+    train, test = split_calls(calls, seed)
+    kinds = ("logistic", "tree", "network")
     with persisted(train) as cached:
-        for kind in ("logistic", "tree", "network"):
-            scored = fit_call_model(cached, kind, seed).transform(test)
-            results.append(accuracy(scored, n_name="test_calls").select(F.lit(kind).alias("model"), "*"))
+        with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+            fitted = list(pool.map(lambda kind: fit_call_model(cached, kind, seed), kinds))
+    results = [
+        accuracy(model.transform(test), n_name="test_calls").select(F.lit(kind).alias("model"), "*")
+        for kind, model in zip(kinds, fitted)
+    ]
     return reduce(DataFrame.unionByName, results)
 
 
