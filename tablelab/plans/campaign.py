@@ -361,6 +361,17 @@ def tree_rules(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFra
     return rules_of(spark, model.stages[-1], CALL_FEATURES)
 
 
+def tree_feature_importance(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
+    """Per call feature, its importance in the fitted campaign tree (the total
+    impurity decrease of its splits, weighted by rows and normalised to sum
+    to one), with its rank."""
+    _, model = campaign_tree_model(spark, data_dir, seed)
+    weights = model.stages[-1].featureImportances.toArray()
+    order = sorted(range(len(CALL_FEATURES)), key=lambda i: (-weights[i], CALL_FEATURES[i]))
+    rows = [(rank + 1, CALL_FEATURES[i], float(weights[i])) for rank, i in enumerate(order)]
+    return spark.createDataFrame(rows, "rank int, feature string, importance double")
+
+
 def campaign_tree_error(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
     """Test error (one minus accuracy) of the campaign tree."""
     scored, _ = campaign_tree_model(spark, data_dir, seed)

@@ -36,7 +36,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         campaign.balanced_clients, campaign.keyed_split, campaign.one_hot_month, campaign.rule_accuracy,
         campaign.rule_error_rate, campaign.rule_confusion_matrix, campaign.campaign_yes_rate_by_month,
         campaign.campaign_logistic, campaign.campaign_logistic_accuracy, campaign.campaign_tree,
-        campaign.tree_rules, campaign.campaign_tree_error, campaign.campaign_mlp,
+        campaign.tree_rules, campaign.tree_feature_importance, campaign.campaign_tree_error, campaign.campaign_mlp,
         campaign.campaign_model_comparison,
         flowers.label_index, flowers.decode_labels, flowers.classify_species, flowers.species_accuracy,
         buyers.index_categoricals, buyers.cost_for_fixed_centres, buyers.segment_buyers, buyers.segment_cost, buyers.scaled_buyer_segments,

@@ -274,3 +274,11 @@ def test_scaled_segments_are_a_local_optimum(spark, mid_dir):
     assert set(lab) == {0, 1} and tuple(centres[0]) < tuple(centres[1])
     d = ((x[:, None, :] - centres[None]) ** 2).sum(2)
     assert np.all(d[np.arange(len(x)), lab] <= d.min(1) * (1 + 1e-6) + 1e-9)
+
+
+def test_tree_importance_follows_the_rules(spark, mid_dir):
+    rows = campaign.tree_feature_importance(spark, mid_dir).collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(campaign.CALL_FEATURES) + 1))
+    assert math.isclose(sum(r.importance for r in rows), 1.0, rel_tol=1e-9)
+    used = {f for f in campaign.CALL_FEATURES for r in campaign.tree_rules(spark, mid_dir).collect() if f"({f} " in r.rule}
+    assert {r.feature for r in rows if r.importance > 0} == used
