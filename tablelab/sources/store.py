@@ -17,23 +17,11 @@ import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelab.operators.dedupe import earliest_per_key, latest_per_key
 
 
-def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The stored table at ``path`` with ``schema``, or None when there is none yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder path under the session's checkpoint folder (shared storage)."""
     root = spark.sparkContext.getCheckpointDir()
@@ -56,11 +44,38 @@ def staged(spark: SparkSession, df: DataFrame, name: str = "stage"):
         remove_own_folder(spark, path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's FileSystem (any supported URI)."""
+def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def partition_folders(spark: SparkSession, table_path: str) -> set[str]:
+    """Names of the top-level partition folders of a table (one listing call)."""
+    hpath, fs = _hadoop(spark, table_path)
+    if not fs.exists(hpath):
+        return set()
+    return {st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()}
+
+
+def read_partitions(spark: SparkSession, table_path: str, schema, column: str, values) -> DataFrame | None:
+    """Only the named partitions of a stored table, or None when none exists.
+
+    Reading the partition folders directly (with the table as base path)
+    lists just their files, not every file of a large table.
+    """
+    wanted = {f"{column}={v}" for v in values}
+    present = sorted(wanted & partition_folders(spark, table_path))
+    if not present:
+        return None
+    base = table_path.rstrip("/")
+    return spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{p}" for p in present])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through Hadoop's FileSystem (any supported URI)."""
+    hpath, fs = _hadoop(spark, path)
+    return bool(fs.exists(hpath))
 
 
 def merge_into_table(
@@ -87,10 +102,8 @@ def merge_into_table(
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return 0
-    stored = read_if_exists(spark, table_path, batch.schema)
-    combined = batch
-    if stored is not None:
-        combined = stored.where(F.col(partition_col).isin(touched)).unionByName(batch)
+    stored = read_partitions(spark, table_path, batch.schema, partition_col, touched)
+    combined = batch if stored is None else stored.unionByName(batch)
     merged = pick(combined, list(keys), order_col).repartitionByRange(partition_col, *keys)
     with staged(spark, merged, "merge") as rows:
         (
@@ -103,7 +116,6 @@ def merge_into_table(
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created (merge staging) through Hadoop's FileSystem."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    """Delete a folder this process created (staging) through Hadoop's FileSystem."""
+    hpath, fs = _hadoop(spark, path)
+    fs.delete(hpath, True)
