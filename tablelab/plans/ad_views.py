@@ -185,6 +185,15 @@ def click_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return _click_counts(views, folded_key("country").alias("country_key"))
 
 
+def click_rate_by_age_band(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
+    """Views, clicks and click-through rate per age band [band_start, band_start +
+    width) of distinct views with a known click; unknown ages form their own
+    (null) band."""
+    views = _distinct(spark, data_dir, ["age", "clicked_on_ad"], known_click())
+    band = (F.floor(F.col("age") / F.lit(int(width))) * F.lit(int(width))).cast("int")
+    return _click_counts(views, band.alias("band_start"))
+
+
 def late_view_report(spark: SparkSession, data_dir: str, delay_seconds: int = 3600) -> DataFrame:
     """Per event day, distinct views and those received more than ``delay_seconds`` late."""
     views = _distinct(spark, data_dir, ["ts"])
@@ -294,6 +303,13 @@ SELECT visitor_id, CAST(ts AS DATE) AS day,
 FROM dv WHERE clicked_on_ad IS NOT NULL
 """
 
+CLICK_RATE_BY_AGE_BAND_SQL = DISTINCT_VIEWS_SQL + """
+SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS band_start, count(*) AS views,
+       count(*) FILTER (WHERE clicked_on_ad = 1) AS clicks,
+       count(*) FILTER (WHERE clicked_on_ad = 1) / count(*) AS rate
+FROM dv WHERE clicked_on_ad IS NOT NULL GROUP BY 1
+"""
+
 TOP_VISITORS_SQL = DISTINCT_VIEWS_SQL + """
 SELECT CAST(rank AS INTEGER) AS rank, visitor_id, views, clicks, clicks / views AS rate FROM (
   SELECT visitor_id, count(*) AS views, count(*) FILTER (WHERE clicked_on_ad = 1) AS clicks,

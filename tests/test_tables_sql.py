@@ -15,6 +15,7 @@ CASES = [
     (ad_views.visitor_day_topic_rows, ad_views.VISITOR_DAY_TOPIC_ROWS_SQL),
     (ad_views.click_rate_by_hour, ad_views.CLICK_RATE_BY_HOUR_SQL),
     (ad_views.click_rate_by_country, ad_views.CLICK_RATE_BY_COUNTRY_SQL),
+    (ad_views.click_rate_by_age_band, ad_views.CLICK_RATE_BY_AGE_BAND_SQL),
     (ad_views.late_view_report, ad_views.LATE_VIEW_REPORT_SQL),
     (ad_views.top_visitors, ad_views.TOP_VISITORS_SQL),
     (campaign.struct_field_pick, campaign.STRUCT_FIELD_PICK_SQL),
