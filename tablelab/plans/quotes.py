@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.scalar import DOLLARS_TO_PESOS, upper_key
-from tablelab.operators.aggregates import monthly_mean, pearson, share_pct, stat_columns, yearly_max
+from tablelab.operators.aggregates import monthly_mean, pearson, share_pct, yearly_max
 from tablelab.operators.dedupe import latest_per_key
 from tablelab.operators.windows import top_k_per_group
+from tablelab.plans.frames import price_report as series_report
 from tablelab.sources.text import read_csv
 from tablelab.sources.tables import read_table
 
@@ -164,62 +165,16 @@ def price_report_of(
 ) -> DataFrame:
     """The price report as rows (ticker, metric, bucket, value) over current quotes.
 
-    Per-ticker statistics come from one aggregation; the yearly maximum and
-    the pooled monthly mean are two more aggregations over the same current
+    :func:`tablelab.plans.frames.price_report` per ticker: per-ticker
+    statistics come from one aggregation, and the yearly maximum and the
+    pooled monthly mean are two more aggregations over the same current
     quotes.  Each is partially aggregated before its (small) shuffle, so a
     ticker's rows never have to meet in one task.
     """
-    cur = current_quotes(quotes)
-    high, close = F.col("high"), F.col("close")
-    stats = []
-    for m in PRICE_MEASURES:
-        stats += stat_columns(m, f"{m}__")
-    # Highest high, earliest date on ties: the minimum of (-high, date).
-    peak = F.min(F.when(high.isNotNull(), F.struct((-high).alias("neg_high"), F.col("trade_date"))))
-    per_ticker = cur.groupBy("ticker").agg(
-        *stats,
-        peak.alias("peak"),
-        F.count(F.lit(1)).alias("days"),
-        F.count_if(close < F.lit(float(close_limit))).alias("below"),
-        F.count_if(high > F.lit(float(high_limit))).alias("above"),
-        pearson("high", "volume").alias("corr"),
-    )
-    pct = share_pct(F.col("above"), F.col("days"))
-    entries = []
-    for m in PRICE_MEASURES:
-        for stat, name in (("n", "count"), ("mean", "mean"), ("stddev", "stddev"), ("min", "min"), ("max", "max")):
-            entries.append((F.lit(name), F.lit(m), F.col(f"{m}__{stat}").cast("double")))
-    entries += [
-        (F.lit("peak_high"), F.col("peak.trade_date").cast("string"), -F.col("peak.neg_high")),
-        (F.lit(f"close_below_{_num(close_limit)}"), F.lit(""), F.col("below").cast("double")),
-        (F.lit(f"high_above_{_num(high_limit)}_pct"), F.lit(""), pct),
-        (F.lit(f"high_above_{_num(high_limit)}_pct_floor"), F.lit(""), F.floor(pct).cast("double")),
-        (F.lit("corr_high_volume"), F.lit(""), F.col("corr")),
-    ]
-    ticker_rows = per_ticker.select(
-        "ticker",
-        F.inline(F.array(*[F.struct(a.alias("metric"), b.alias("bucket"), v.alias("value")) for a, b, v in entries])),
-    )
-    yearly = cur.groupBy("ticker", F.year("trade_date").alias("y")).agg(F.max("high").alias("value"))
-    yearly_rows = yearly.select(
-        "ticker",
-        F.lit("year_max_high").alias("metric"),
-        F.lpad(F.col("y").cast("string"), 4, "0").alias("bucket"),
-        F.col("value").cast("double").alias("value"),
-    )
-    monthly = cur.groupBy("ticker", F.month("trade_date").alias("m")).agg(F.avg("close").alias("value"))
-    monthly_rows = monthly.select(
-        "ticker",
-        F.lit("month_mean_close").alias("metric"),
-        F.col("m").cast("string").alias("bucket"),
-        F.col("value").cast("double").alias("value"),
+    return series_report(
+        current_quotes(quotes), "trade_date", "high", "close", "volume", PRICE_MEASURES, ["ticker"],
+        close_limit, high_limit,
     )
-    return ticker_rows.unionByName(yearly_rows).unionByName(monthly_rows)
-
-
-def _num(x: float) -> str:
-    """Threshold as it appears in a metric name: 600.0 -> '600', 2.5 -> '2.5'."""
-    return str(int(x)) if float(x).is_integer() else str(x)
 
 
 def price_report(spark: SparkSession, data_dir: str) -> DataFrame:
