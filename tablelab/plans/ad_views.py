@@ -206,6 +206,34 @@ def late_view_report(spark: SparkSession, data_dir: str, delay_seconds: int = 36
     return out.withColumn("late_share", F.try_divide(F.col("late_views").cast("double"), F.col("views").cast("double")))
 
 
+def late_view_hours(
+    spark: SparkSession, data_dir: str, probs: Sequence[float] = (0.5, 0.9, 0.99), rank_error: float = 0.001
+) -> DataFrame:
+    """Per hour of arrival (``received_at`` truncated to the hour), the distinct
+    views that arrived and how late they were: mean, maximum and approximate
+    quantiles of ``received_at - ts`` in seconds.
+
+    Shows when the collector falls behind.  The quantiles come from mergeable
+    sketches (each value's rank lies within ``rank_error * views`` of the
+    exact rank), so a busy hour is summarised by partial aggregates and never
+    gathered into one task.  A view without ``ts`` counts as arrived but has
+    no delay.
+    """
+    views = _distinct(spark, data_dir, ["ts"])
+    delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")).cast("double") / F.lit(1e6)
+    accuracy = max(int(10.0 / rank_error), 1)
+    out = views.groupBy(F.date_trunc("hour", F.col("received_at")).alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("views"),
+        F.avg(delay).alias("mean_delay_s"),
+        F.percentile_approx(delay, list(probs), accuracy).alias("_q"),
+        F.max(delay).alias("max_delay_s"),
+    )
+    names = [f"p{round(p * 100):02d}_delay_s" for p in probs]
+    return out.select(
+        "arrival_hour", "views", "mean_delay_s", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], "max_delay_s"
+    )
+
+
 def top_visitors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` visitors with the most distinct views, with clicks and rate.
 
