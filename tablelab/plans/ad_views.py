@@ -448,6 +448,7 @@ def score_ad_views_batch(
     model_path: str,
     output_path: str,
     chunks: int = 16,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Score every distinct view with the saved click model into ``output_path``,
     resuming after a stop without rescoring finished input.
@@ -457,7 +458,12 @@ def score_ad_views_batch(
     bucket is then scored and written as its own output partition; a bucket
     whose output has committed is skipped on a rerun, so a stopped job redoes
     only unfinished buckets, and each bucket reads only its own files.
+    Buckets commit independently, so up to ``parallelism`` of them are scored
+    at a time (one Spark job each, submitted from driver threads) and share
+    the cluster's task slots instead of queueing.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from tablelab.sources.store import path_exists
 
     work = f"{output_path.rstrip('/')}_work"
@@ -466,13 +472,21 @@ def score_ad_views_batch(
         bucket = F.pmod(F.xxhash64("view_id"), F.lit(int(chunks))).alias("chunk")
         views.select(*SCORING_INPUT, bucket).write.mode("overwrite").partitionBy("chunk").parquet(work)
     intercept, weights, threshold = load_click_model(model_path)
-    for c in range(int(chunks)):
-        target = f"{output_path.rstrip('/')}/chunk={c}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            continue
-        source = f"{work}/chunk={c}"
-        if not path_exists(spark, source):
-            continue
-        part = spark.read.parquet(source)
-        score_views(part, intercept, weights, threshold).write.mode("overwrite").parquet(target)
+
+    def target(c: int) -> str:
+        return f"{output_path.rstrip('/')}/chunk={c}"
+
+    pending = [
+        c
+        for c in range(int(chunks))
+        if not path_exists(spark, f"{target(c)}/_SUCCESS") and path_exists(spark, f"{work}/chunk={c}")
+    ]
+
+    def score_chunk(c: int) -> None:
+        part = spark.read.parquet(f"{work}/chunk={c}")
+        score_views(part, intercept, weights, threshold).write.mode("overwrite").parquet(target(c))
+
+    if pending:
+        with ThreadPoolExecutor(max_workers=max(1, min(int(parallelism), len(pending)))) as pool:
+            list(pool.map(score_chunk, pending))
     return spark.read.parquet(output_path).select("view_id", "probability", "prediction")
