@@ -223,7 +223,9 @@ def reduce_dimensions(
     centring) and project onto the top ``k`` principal components; returns the
     ``keep`` columns and ``{prefix}1`` .. ``{prefix}k``.
 
-    The scaler and the covariance are one distributed pass each; only the
+    A component's sign is arbitrary, so each is oriented to make its largest
+    loading (by absolute value) positive, which makes reruns comparable.  The
+    scaler and the covariance are one distributed pass each; only the
     len(features) x len(features) covariance reaches the driver.
     """
     rows = _known(df, features)
@@ -234,9 +236,15 @@ def reduce_dimensions(
     ]
     with persisted(rows) as cached:
         model = Pipeline(stages=stages).fit(cached)
+    pc = model.stages[-1].pc.toArray()
+    signs = []
+    for j in range(pc.shape[1]):
+        biggest = max(range(pc.shape[0]), key=lambda i: abs(pc[i, j]))
+        signs.append(-1.0 if pc[biggest, j] < 0 else 1.0)
     projected = model.transform(rows).withColumn("_pc", to_array("_pca"))
     return projected.select(
-        *[col_of(c) for c in keep], *[F.col("_pc")[i].alias(f"{prefix}{i + 1}") for i in range(int(k))]
+        *[col_of(c) for c in keep],
+        *[(F.col("_pc")[i] * F.lit(signs[i])).alias(f"{prefix}{i + 1}") for i in range(len(signs))],
     )
 
 
@@ -275,12 +283,13 @@ def campaign_tree(
     df: DataFrame,
     features: Sequence[str],
     label: str,
-    seed: int | None = None,
+    seed: int | None = 12345,
     key: str | None = None,
     weights: Sequence[float] = (0.7, 0.3),
 ) -> tuple[DataFrame, DataFrame]:
     """Classification tree (Gini, depth 5, 32 bins) on a label indexed over all
-    rows.  The split is unseeded unless ``seed`` or ``key`` is given.  Returns
+    rows.  ``seed`` seeds the split and the tree (``None`` leaves both
+    unseeded, so each run may differ).  Returns
     (one row (test_rows, error); the tree's rules as (line, depth, rule) with
     the features named)."""
     indexed, _ = _indexed_on_all(df, features, label)

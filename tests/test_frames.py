@@ -178,7 +178,24 @@ def test_reduce_dimensions_matches_numpy(spark):
     cov = np.cov(scaled, rowvar=False)
     vals, vecs = np.linalg.eigh(cov)
     top = vecs[:, np.argsort(vals)[::-1][:2]]
-    want = scaled @ top
     for j in range(2):
-        g = got[f"pc{j + 1}"].to_numpy()
-        assert np.allclose(np.abs(g), np.abs(want[:, j]), atol=1e-6)
+        v = top[:, j] if top[np.argmax(np.abs(top[:, j])), j] > 0 else -top[:, j]
+        assert np.allclose(got[f"pc{j + 1}"].to_numpy(), scaled @ v, atol=1e-6)
+
+
+def test_generic_jobs_agree_with_the_table_jobs(spark, small_dir):
+    from tablelab.plans import buyers, flowers
+    from tablelab.sources.tables import read_table
+
+    samples = flowers.clean_samples(read_table(spark, small_dir, "flower_samples"))
+    generic = frames.classify_species(samples, flowers.MEASURES, "species", key="sample_id").collect()[0]
+    table = flowers.species_accuracy(spark, small_dir).collect()[0]
+    assert generic["test_rows"] == table["test_samples"]
+    assert generic["accuracy"] == pytest.approx(table["accuracy"])
+
+    clean = buyers.clean_buyers(read_table(spark, small_dir, "buyer_spend"))
+    _, cost = frames.segment_customers(clean, buyers.BUYER_FEATURES, k=2, seed=1, max_iter=None)
+    got = cost.collect()[0]
+    want = buyers.segment_cost(spark, small_dir).collect()[0]
+    assert got["rows"] == want["buyers"]
+    assert got["cost"] == pytest.approx(want["cost"], rel=1e-9)
