@@ -20,6 +20,7 @@ from pyspark.ml.feature import (
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, ShortType
 
 from tablelab.functions.scalar import col_of
 
@@ -95,10 +96,19 @@ def keyed_split_column(key: Column | str, seed: int, weights: Sequence[float] =
     return last if expr is None else expr.otherwise(last)
 
 
+def split_key(df: DataFrame, key: str) -> Column:
+    """The key column as the split hashes it: integral keys as bigint, so a key
+    read as int (say, inferred from text) splits as the same key stored as bigint."""
+    field = df.select(col_of(key)).schema.fields[0]
+    c = col_of(key)
+    return c.cast("bigint") if isinstance(field.dataType, (ByteType, ShortType, IntegerType)) else c
+
+
 def keyed_split(df: DataFrame, key: str, seed: int, weights: Sequence[float] = (0.7, 0.3)) -> tuple[DataFrame, ...]:
-    """Split by a hash of (seed, key): repeatable, disjoint and complete."""
+    """Split by a hash of (seed, key): repeatable, disjoint and complete, and the
+    same for a key whether it is stored as int or bigint."""
     names = tuple(f"part{i}" for i in range(len(weights)))
-    tagged = df.withColumn("_part", keyed_split_column(key, seed, weights, names))
+    tagged = df.withColumn("_part", keyed_split_column(split_key(df, key), seed, weights, names))
     return tuple(tagged.where(F.col("_part") == name).drop("_part") for name in names)
 
 

@@ -29,6 +29,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ad_views.dedupe_ad_views, ad_views.view_captions, ad_views.headline_slice, ad_views.palindrome_cities,
         ad_views.visitor_day_topics, ad_views.visitor_day_topic_rows, ad_views.day_topic_slice,
         ad_views.click_rate_by_hour, ad_views.click_rate_by_country, ad_views.click_rate_by_age_band, ad_views.late_view_report,
+        ad_views.late_view_hours,
         ad_views.top_visitors, ad_views.approx_distinct_visitors, ad_views.example_record,
         ad_views.predict_ad_clicks, ad_views.ad_click_accuracy,
         campaign.struct_field_pick, campaign.parity_of_balance, campaign.distinct_campaign_values,

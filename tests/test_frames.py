@@ -199,3 +199,40 @@ def test_generic_jobs_agree_with_the_table_jobs(spark, small_dir):
     want = buyers.segment_cost(spark, small_dir).collect()[0]
     assert got["rows"] == want["buyers"]
     assert got["cost"] == pytest.approx(want["cost"], rel=1e-9)
+
+
+def test_file_runner_on_delimited_files(spark, scratch_dir):
+    from tablelab import run_files
+
+    prices = _prices(spark)
+    src = f"{scratch_dir}/prices"
+    prices.write.option("header", True).option("sep", ";").csv(src)
+    out = f"{scratch_dir}/report"
+    run_files.main([
+        "price_report", src, out, "--sep", ";", "--param", "date=Date", "--param", "high=High",
+        "--param", "close=Adj Close", "--param", "volume=Volume (shares)", "--param", "close_limit=550",
+    ])
+    got = {(r["metric"], r["bucket"]): r["value"] for r in spark.read.parquet(out).collect()}
+    p = prices.toPandas()
+    assert got[("close_below_550", "")] == (p["Adj Close"] < 550).sum()
+    assert got[("count", "High")] == p["High"].notna().sum()
+
+    blobs = f"{scratch_dir}/blobs"
+    _blobs(spark).write.option("header", True).csv(blobs)
+    run_files.main([
+        "campaign_tree", blobs, f"{scratch_dir}/tree", "--list", "features=" + ",".join(FLOWER),
+        "--param", "label=kind", "--param", "key=id",
+    ])
+    # A keyed split does not depend on how the files were partitioned.
+    err, rules = frames.campaign_tree(_blobs(spark), FLOWER, "kind", key="id")
+    assert spark.read.parquet(f"{scratch_dir}/tree/error").collect() == err.collect()
+    assert spark.read.parquet(f"{scratch_dir}/tree/rules").count() == rules.count() > 1
+
+
+def test_keyed_split_is_the_same_for_int_and_bigint_keys(spark):
+    from tablelab.operators.features import keyed_split
+
+    wide = spark.range(2000).withColumnRenamed("id", "k")
+    narrow = wide.selectExpr("CAST(k AS INT) AS k")
+    for a, b in zip(keyed_split(wide, "k", 7), keyed_split(narrow, "k", 7)):
+        assert sorted(r.k for r in a.collect()) == sorted(r.k for r in b.collect())
