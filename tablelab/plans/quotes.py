@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.scalar import DOLLARS_TO_PESOS, upper_key
@@ -160,6 +160,30 @@ def quote_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: trading days, daily returns, their mean and sample standard
+    deviation (the volatility), and the worst one-day return.
+
+    A day's return is its close over the previous trading day's close, minus
+    one; it is missing on a ticker's first day, when either close is missing,
+    or when the previous close is zero.  After :func:`current_quotes` a ticker
+    holds at most one row per trading day, so the per-ticker window sorts a
+    bounded number of rows in one task, and the statistics are then partially
+    aggregated per ticker.
+    """
+    cur = _current(spark, data_dir, ["close"])
+    prev = F.lag("close").over(Window.partitionBy("ticker").orderBy("trade_date"))
+    ret = F.try_divide(F.col("close"), prev) - F.lit(1.0)
+    returns = cur.select("ticker", ret.alias("ret"))
+    return returns.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count("ret").alias("returns"),
+        F.avg("ret").alias("mean_return"),
+        F.stddev_samp("ret").alias("volatility"),
+        F.min("ret").alias("worst_return"),
+    )
+
+
 def price_report_of(
     quotes: DataFrame, close_limit: float = 600.0, high_limit: float = 500.0
 ) -> DataFrame:
@@ -349,6 +373,16 @@ def upsert_quotes(
 
 UPSERT_QUOTES_SQL = CURRENT_QUOTES_SQL + "SELECT * FROM cur"
 
+DAILY_RETURN_VOLATILITY_SQL = CURRENT_QUOTES_SQL + """,
+r AS (
+  SELECT ticker,
+         close / NULLIF(lag(close) OVER (PARTITION BY ticker ORDER BY trade_date), 0) - 1 AS ret
+  FROM cur)
+SELECT ticker, count(*) AS days, count(ret) AS returns, avg(ret) AS mean_return,
+       stddev_samp(ret) AS volatility, min(ret) AS worst_return
+FROM r GROUP BY ticker
+"""
+
 QUOTE_RESTATEMENTS_SQL = """
 WITH d AS (
   SELECT upper(trim(ticker)) AS ticker, trade_date, min(published_at) AS first_pub,

@@ -17,6 +17,7 @@ CASES = [
     (quotes.high_volume_correlation, quotes.HIGH_VOLUME_CORRELATION_SQL),
     (quotes.price_report, quotes.PRICE_REPORT_SQL),
     (quotes.quote_restatements, quotes.QUOTE_RESTATEMENTS_SQL),
+    (quotes.daily_return_volatility, quotes.DAILY_RETURN_VOLATILITY_SQL),
 ]
 
 
