@@ -61,6 +61,27 @@ def persisted(df: DataFrame, rows_per_partition: int | None = FIT_ROWS_PER_PARTI
         df.unpersist()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written under the session's checkpoint folder
+    (shared storage), with its lineage cut.
+
+    A model job reads its prepared input several times: to index labels, to
+    fit on the training part and to score the held-out part.  Without this
+    each of those reruns the scan and the de-duplication shuffle of the
+    source table; with it they read the written rows, and a lost executor
+    costs a re-read of those files rather than a recomputation.  The input is
+    cached while it is written, so it is computed only once.  When the session
+    has no checkpoint folder, ``df`` is returned unchanged.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def fit_pipeline(train: DataFrame, stages: Sequence) -> PipelineModel:
     """Fit feature stages and an estimator in order, on a persisted input."""
     with persisted(train) as cached:

@@ -373,7 +373,9 @@ def predict_ad_clicks(spark: SparkSession, data_dir: str, seed: int = 12345) ->
     from tablelab.operators.evaluation import confusion_matrix
     from tablelab.operators.features import keyed_split_column
 
-    frame = click_frame(_distinct(spark, data_dir, CLICK_INPUT))
+    from tablelab.operators.models import checkpointed
+
+    frame = checkpointed(click_frame(_distinct(spark, data_dir, CLICK_INPUT)))
     parts = frame.withColumn("_part", keyed_split_column("view_id", seed))
     train = parts.where(F.col("_part") == "train")
     test = parts.where(F.col("_part") == "test")

@@ -260,7 +260,9 @@ FROM cc GROUP BY month
 def usable_calls(calls: DataFrame) -> DataFrame:
     """Clean calls with every model feature present, labelled 0/1 by ``y``
     frequency (the more frequent answer is 0) over all clean calls."""
-    clean = clean_calls(calls)
+    from tablelab.operators.models import checkpointed
+
+    clean = checkpointed(clean_calls(calls))
     indexer = label_indexer("y", "label").fit(clean)
     ok = F.lit(True)
     for c in CALL_FEATURES:

@@ -20,7 +20,7 @@ from tablelab.operators.features import (
     label_indexer,
     to_array,
 )
-from tablelab.operators.models import fit_pipeline, perceptron
+from tablelab.operators.models import checkpointed, fit_pipeline, perceptron
 from tablelab.sources.tables import read_table
 from tablelab.sources.text import read_csv_typed, read_libsvm
 
@@ -75,10 +75,11 @@ def species_network(
 ):
     """Split clean samples by a hash of (split_seed, sample_id), fit label index,
     assembly and a network on the training part, and score the test part.
+    The clean samples are computed once (see :func:`checkpointed`).
 
     Returns (scored test rows with ``species`` and ``predicted_species``, fitted pipeline).
     """
-    parts = samples.withColumn("_part", keyed_split_column("sample_id", split_seed, weights))
+    parts = checkpointed(samples).withColumn("_part", keyed_split_column("sample_id", split_seed, weights))
     train = parts.where(F.col("_part") == "train").drop("_part")
     test = parts.where(F.col("_part") == "test").drop("_part")
     indexer = label_indexer("species", "label").setHandleInvalid("keep")

@@ -9,7 +9,10 @@ aggregations, and the model jobs split, assemble, fit on a cached training
 part, then score and count the held-out part on the executors.
 
 Rows a model cannot use (a null feature or label) are left out of its fit and
-its evaluation; everything else is kept.  Splits follow Spark's sampling split
+its evaluation; everything else is kept.  A model job's usable rows are
+computed once and checkpointed, so indexing, training and scoring read them
+instead of recomputing the caller's lineage, and the training and held-out
+parts come from the same materialised rows.  Splits follow Spark's sampling split
 with the given seed, or a hash of (seed, ``key``) when a key column is named,
 which is repeatable on any partitioning.
 """
@@ -28,6 +31,7 @@ from tablelab.operators.aggregates import pearson, share_pct, stat_columns
 from tablelab.operators.evaluation import accuracy, clustering_cost, confusion_matrix, error_rate
 from tablelab.operators.features import assembler, to_array, train_test_split
 from tablelab.operators.models import (
+    checkpointed,
     cluster_centres_rows,
     decision_tree,
     fit_kmeans,
@@ -154,7 +158,7 @@ def classify_species(
     """Multi-class network: split (``seed``), label index fitted on the training
     part, the features assembled in order, a network of layers
     [len(features), *hidden, classes]; one row (test_rows, accuracy)."""
-    rows = _known(df, [*features, label])
+    rows = checkpointed(_known(df, [*features, label]))
     train, test = _split(rows, seed, key, weights)
     with persisted(train) as cached:
         index = _indexer(label).fit(cached)
@@ -184,7 +188,7 @@ def predict_clicks(
     """
     framed = df.withColumn(hour, F.hour(col_of(ts))).withColumn(LABEL, col_of(label).cast("double"))
     cols = list(features) if hour in features else [*features, hour]
-    rows = _known(framed, [*cols, LABEL])
+    rows = checkpointed(_known(framed, [*cols, LABEL]))
     train, test = _split(rows, seed, key, weights)
     with persisted(train) as cached:
         model = Pipeline(stages=[assembler(cols, FEATURES), logistic(FEATURES, LABEL)]).fit(cached)
@@ -251,7 +255,7 @@ def reduce_dimensions(
 def _indexed_on_all(df: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, int]:
     """Usable rows with the label indexed over all usable rows, and the number
     of distinct labels (one aggregation; only the label list reaches the driver)."""
-    rows = _known(df, [*features, label])
+    rows = checkpointed(_known(df, [*features, label]))
     index = _indexer(label).fit(rows)
     return index.transform(rows), len(index.labels)
 
