@@ -282,3 +282,15 @@ def test_tree_importance_follows_the_rules(spark, mid_dir):
     assert math.isclose(sum(r.importance for r in rows), 1.0, rel_tol=1e-9)
     used = {f for f in campaign.CALL_FEATURES for r in campaign.tree_rules(spark, mid_dir).collect() if f"({f} " in r.rule}
     assert {r.feature for r in rows if r.importance > 0} == used
+
+
+def test_checkpointed_input_keeps_rows_and_cuts_the_scan(spark, small_dir):
+    from tablelab.operators.models import checkpointed
+    from tablelab.sources.tables import read_table
+
+    calls = campaign.clean_calls(read_table(spark, small_dir, "campaign_calls"))
+    want = sorted(tuple(r) for r in calls.collect())
+    saved = checkpointed(calls)
+    plan = saved.where(F.col("age") > 30)._jdf.queryExecution().executedPlan().toString()
+    assert "parquet" not in plan.lower()
+    assert sorted(tuple(r) for r in saved.collect()) == want
