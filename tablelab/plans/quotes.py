@@ -184,6 +184,35 @@ def daily_return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def close_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the largest peak-to-trough fall of the close: max_drawdown
+    (the lowest close over the highest earlier-or-same-day close, minus one,
+    so zero or negative), the trough day (earliest on ties) and the peak day
+    (the earliest day reaching that highest close before the trough).
+
+    One running-maximum window per ticker carries both the peak close and its
+    day; one partially aggregated minimum then picks the trough.  Days without
+    a close are skipped.  After :func:`current_quotes` a ticker holds at most
+    one row per trading day, so each window sorts a bounded group.
+    """
+    cur = _current(spark, data_dir, ["close"]).where(F.col("close").isNotNull())
+    running = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Highest close so far; on equal closes the earliest day (largest negated day number).
+    peak = F.max(F.struct(F.col("close").alias("c"), (-F.unix_date("trade_date")).alias("neg_day"))).over(running)
+    marked = cur.select("ticker", "trade_date", "close", peak.alias("peak"))
+    dd = F.try_divide(F.col("close"), F.col("peak.c")) - F.lit(1.0)
+    trough = F.min(
+        F.when(dd.isNotNull(), F.struct(dd.alias("dd"), F.col("trade_date").alias("day"), F.col("peak.neg_day").alias("neg")))
+    )
+    out = marked.groupBy("ticker").agg(trough.alias("t"))
+    return out.select(
+        "ticker",
+        F.col("t.dd").alias("max_drawdown"),
+        F.date_from_unix_date(-F.col("t.neg")).alias("peak_day"),
+        F.col("t.day").alias("trough_day"),
+    )
+
+
 def price_report_of(
     quotes: DataFrame, close_limit: float = 600.0, high_limit: float = 500.0
 ) -> DataFrame:
@@ -383,6 +412,27 @@ SELECT ticker, count(*) AS days, count(ret) AS returns, avg(ret) AS mean_return,
 FROM r GROUP BY ticker
 """
 
+CLOSE_DRAWDOWN_SQL = CURRENT_QUOTES_SQL + """,
+x AS (
+  SELECT ticker, trade_date, close,
+         max(close) OVER (PARTITION BY ticker ORDER BY trade_date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak_close
+  FROM cur WHERE close IS NOT NULL),
+d AS (
+  SELECT ticker, trade_date, peak_close, close / NULLIF(peak_close, 0) - 1 AS dd FROM x),
+t AS (
+  SELECT * FROM (
+    SELECT ticker, trade_date AS trough_day, peak_close, dd,
+           row_number() OVER (PARTITION BY ticker ORDER BY dd, trade_date) AS rn
+    FROM d WHERE dd IS NOT NULL) s
+  WHERE rn = 1)
+SELECT t.ticker, t.dd AS max_drawdown,
+       (SELECT min(x.trade_date) FROM x
+        WHERE x.ticker = t.ticker AND x.close = t.peak_close AND x.trade_date <= t.trough_day) AS peak_day,
+       t.trough_day
+FROM t
+"""
+
 QUOTE_RESTATEMENTS_SQL = """
 WITH d AS (
   SELECT upper(trim(ticker)) AS ticker, trade_date, min(published_at) AS first_pub,

@@ -24,7 +24,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         quotes.yearly_max_high, quotes.monthly_mean_close, quotes.prices_in_pesos, quotes.hv_ratio,
         quotes.peak_high_days, quotes.volume_range, quotes.close_below_count, quotes.high_above_share,
         quotes.high_volume_correlation, quotes.first_rows, quotes.approx_close_quantiles,
-        quotes.quote_restatements, quotes.daily_return_volatility, quotes.price_report,
+        quotes.quote_restatements, quotes.daily_return_volatility, quotes.close_drawdown,
+        quotes.price_report,
         catalog.schema_report, catalog.column_names, catalog.profile_columns,
         ad_views.dedupe_ad_views, ad_views.view_captions, ad_views.headline_slice, ad_views.palindrome_cities,
         ad_views.visitor_day_topics, ad_views.visitor_day_topic_rows, ad_views.day_topic_slice,

@@ -18,6 +18,7 @@ CASES = [
     (quotes.price_report, quotes.PRICE_REPORT_SQL),
     (quotes.quote_restatements, quotes.QUOTE_RESTATEMENTS_SQL),
     (quotes.daily_return_volatility, quotes.DAILY_RETURN_VOLATILITY_SQL),
+    (quotes.close_drawdown, quotes.CLOSE_DRAWDOWN_SQL),
 ]
 
 
@@ -75,3 +76,29 @@ def test_close_quantiles_within_rank_error(spark, mid_dir):
             hi = bisect.bisect_right(values, q)
             assert hi >= lo, "quantile must be one of the closes"
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_close_drawdown_by_hand(spark, scratch_dir):
+    import datetime as dt
+    import os
+
+    day = dt.date(2020, 1, 1)
+    t0 = dt.datetime(2020, 1, 1, 18)
+    closes = [10.0, 12.0, 12.0, 9.0, None, 11.0, 6.0, 13.0]
+    rows = [
+        ("abc ", day + dt.timedelta(days=i), 1.0, 1.0, 1.0, c, 100, c, t0 + dt.timedelta(days=i))
+        for i, c in enumerate(closes)
+    ]
+    rows.append(("ABC", day + dt.timedelta(days=6), 1.0, 1.0, 1.0, 5.0, 100, 5.0, t0 - dt.timedelta(days=1)))  # older publication
+    schema = (
+        "ticker string, trade_date date, open double, high double, low double, close double, "
+        "volume bigint, adj_close double, published_at timestamp_ntz"
+    )
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch_dir, "daily_quotes.parquet"))
+    got = quotes.close_drawdown(spark, scratch_dir).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert r.ticker == "ABC"
+    assert r.max_drawdown == pytest.approx(6.0 / 12.0 - 1.0)
+    assert r.peak_day == day + dt.timedelta(days=1)
+    assert r.trough_day == day + dt.timedelta(days=6)
