@@ -294,3 +294,14 @@ def test_checkpointed_input_keeps_rows_and_cuts_the_scan(spark, small_dir):
     plan = saved.where(F.col("age") > 30)._jdf.queryExecution().executedPlan().toString()
     assert "parquet" not in plan.lower()
     assert sorted(tuple(r) for r in saved.collect()) == want
+
+
+def test_checkpointed_without_a_folder_returns_the_input(spark, monkeypatch):
+    from pyspark import SparkContext
+
+    from tablelab.operators.models import checkpointed
+
+    df = spark.range(10)
+    monkeypatch.setattr(SparkContext, "getCheckpointDir", lambda self: None)
+    same = checkpointed(df)
+    assert same is df and not df.is_cached
