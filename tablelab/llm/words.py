@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 19
+CHUNK_ROWS = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LENGTH = np.uint64(0xD6E8FEB86659FD93)
@@ -64,13 +65,20 @@ class Chunk:
     """The words of some consecutive rows.
 
     ``first`` is the number of the first row; row ``i`` of the chunk holds the
-    word hashes ``words[bounds[i]:bounds[i + 1]]``.
+    word hashes ``words[bounds[i]:bounds[i + 1]]``.  Word ``j`` is made of the
+    bytes ``data[starts[j]:ends[j]]``.
     """
 
-    def __init__(self, first: int, words: np.ndarray, bounds: np.ndarray):
-        self.first, self.words, self.bounds = first, words, bounds
+    def __init__(self, first: int, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray):
+        self.first, self.data, self.starts, self.ends = first, data, starts, ends
+        self.words = _range_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends)
+        self.words += (ends - starts).astype(np.uint64) * _LENGTH
+        self.bounds = bounds = np.searchsorted(starts, offsets)
         self.rows = np.repeat(np.arange(bounds.size - 1), np.diff(bounds))
 
+    def text_of(self, word: int) -> bytes:
+        return self.data[self.starts[word] : self.ends[word]].tobytes()
+
     def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the ``length`` words from each position, and whether they lie in one row."""
         count = max(0, self.words.size - length + 1)
@@ -79,6 +87,23 @@ class Chunk:
         at = np.arange(count)
         return _range_hashes(self.words, at, at + length), self.rows[:count] == self.rows[length - 1 :]
 
+    def shingle_sets(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ``length``-word runs of every row, and where each row's begin.
+
+        A row of fewer words has one element, its whole text; a row without
+        words has none.  Elements are 48-bit hashes in ascending order.
+        """
+        runs, whole = self.runs(length)
+        starts, ends = self.bounds[:-1], self.bounds[1:]
+        short = np.flatnonzero((ends > starts) & (ends - starts < length))
+        hashes = np.concatenate([runs[whole], _range_hashes(self.words, starts[short], ends[short])])
+        rows = np.concatenate([self.rows[: whole.size][whole], short]).astype(np.uint64)
+        elements = (rows << np.uint64(48)) | (hashes >> np.uint64(16))
+        elements.sort()
+        elements = elements[np.flatnonzero(np.diff(elements, prepend=~elements[:1]))]
+        begins = np.searchsorted(elements, np.arange(starts.size + 1, dtype=np.uint64) << np.uint64(48))
+        return elements & np.uint64((1 << 48) - 1), begins
+
 
 def chunks(texts: pa.Array, gaps: np.ndarray = SPACES, fold_case: bool = False) -> Iterator[Chunk]:
     """Hash the words of ``texts`` (null: no words), about ``CHUNK_BYTES`` of text at a time.
@@ -94,6 +119,7 @@ def chunks(texts: pa.Array, gaps: np.ndarray = SPACES, fold_case: bool = False)
     low = 0
     while low < len(texts):
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + CHUNK_BYTES, "right")) - 1)
+        high = min(high, low + CHUNK_ROWS)
         part = data[offsets[low] : offsets[high]]
         if fold_case:
             part = np.where((part >= 65) & (part <= 90), part + 32, part).astype(np.uint8)
@@ -109,6 +135,4 @@ def _chunk(first: int, data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray)
     edge[offsets] = True
     starts = np.flatnonzero(~gap[1:-1] & (gap[:-2] | edge[:-1]))
     ends = np.flatnonzero(~gap[1:-1] & (gap[2:] | edge[1:])) + 1
-    hashes = _range_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends)
-    hashes += (ends - starts).astype(np.uint64) * _LENGTH
-    return Chunk(first, hashes, np.searchsorted(starts, offsets))
+    return Chunk(first, data, starts, ends, offsets)
