@@ -171,10 +171,15 @@ def find_secrets(
     judged like any other; other columns play no part.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
+    return _with_spans(docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")), weights, min_ratio)
+
+
+def _with_spans(rows: DataFrame, weights: list[float], min_ratio: float) -> DataFrame:
+    """``rows`` and the spans ``base`` and ``added`` of their column ``text``, which has no null."""
+    kept = rows.columns
     for order, (kind, pattern, group, least) in enumerate(KNOWN):
         rows = rows.withColumn(kind, _matches(F.col("text"), order, kind, pattern, _long_enough(pattern, group, least)))
-    rows = rows.select("id", "text", F.array_sort(F.concat(*[kind for kind, *_ in KNOWN])).alias("base"))
+    rows = rows.select(*kept, F.array_sort(F.concat(*[kind for kind, *_ in KNOWN])).alias("base"))
 
     def unknown(span: Column) -> Column:
         own = span["text"]
@@ -189,6 +194,39 @@ def find_secrets(
     return rows.withColumn("added", _matches(F.col("text"), len(KNOWN), UNKNOWN, CANDIDATE, unknown))
 
 
+def redact_secrets(
+    docs: DataFrame, weights: list[float], text_col: str = "text", length_col: str = "n_chars", mark: str = "[SECRET]",
+    min_ratio: float = 0.5,
+) -> DataFrame:
+    """``docs`` with every span of ``find_secrets`` in ``text_col`` replaced by ``mark``.
+
+    Spans that overlap or touch become one mark.  ``length_col`` is set to the new
+    length where the text changed, if there is such a column.  All rows and
+    columns stay, a null text stays null.
+    """
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    rows = _with_spans(docs.select(F.struct("*").alias("row"), text.alias("text")), weights, min_ratio)
+    rows = rows.select("row", "text", F.array_sort(F.concat("base", "added")).alias("spans"))
+
+    def step(acc: Column, span: Column) -> Column:
+        """``text`` up to ``at`` is done; a span that starts later leaves its text before and a mark."""
+        begin = F.greatest(acc["at"], F.lit(0))
+        more = F.concat(acc["text"], F.substring("text", begin + 1, span["start"] - begin), F.lit(mark))
+        return F.struct(
+            F.greatest(acc["at"], span["end"]).alias("at"),
+            F.when(span["start"] > acc["at"], more).otherwise(acc["text"]).alias("text"),
+        )
+
+    start = F.struct(F.lit(-1).alias("at"), F.lit("").alias("text"))
+    rest = F.aggregate("spans", start, step, lambda acc: F.concat(acc["text"], F.substring("text", acc["at"] + 1, F.length("text"))))
+    rows = rows.withColumn("clean", F.when(F.size("spans") > 0, rest))
+    row = F.col("row").withField(text_col, F.coalesce("clean", F.col("row")[text_col]))
+    if length_col in docs.columns:
+        size = F.length("clean").cast(docs.schema[length_col].dataType)
+        row = row.withField(length_col, F.coalesce(size, F.col("row")[length_col]))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
