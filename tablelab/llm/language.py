@@ -12,6 +12,7 @@ recent words in a table of fixed size.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ UNKNOWN = "und"
 PIECE_BYTES = 24
 TRAINED_BYTES = 14
 HIDDEN = 16
-TABLE_BITS = 18
-BATCH_WORDS = 4096
+TABLE_BITS = 20
+BATCH_WORDS = 1024
 GATES = ("reset", "update", "new")
 
 
@@ -232,6 +233,17 @@ class _Reader:
         return result
 
 
+_readers: dict[int, _Reader] = {}
+
+
+def _reader(number: int, network: ByteNetwork) -> _Reader:
+    """The process's reader for a network, made once so that its table lasts over tasks."""
+    if number not in _readers:
+        _readers.clear()
+        _readers[number] = _Reader(network)
+    return _readers[number]
+
+
 def identify_language(
     docs: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -243,11 +255,11 @@ def identify_language(
     """
     if network is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    shared, number = docs.sparkSession.sparkContext.broadcast(network), uuid.uuid4().int
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = _Reader(shared.value)
+        reader = _reader(number, shared.value)
         languages = np.array(shared.value.languages, dtype=object)
         for texts in batches:
             sums = reader.document_sums(texts)
