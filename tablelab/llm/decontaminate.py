@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelab.llm.staging import written
 from tablelab.llm.words import MARKS, Chunk, chunks, mixed
 from tablelab.sources.tables import read_table
 
@@ -61,7 +62,8 @@ def benchmark_overlaps(
     fields = "seed long, id long, at int, total int, around binary"
     item_seeds = items.where("id is not null").mapInArrow(_seeds_of(None), fields)
     wanted = spark.sparkContext.broadcast(_bitmap(item_seeds))
-    hits = docs.where("id is not null").mapInArrow(_seeds_of(wanted), fields)
+    # Written, so that no task runs two Python steps, and their memory, at once.
+    hits = written(docs.where("id is not null").mapInArrow(_seeds_of(wanted), fields), "seed-hits")
     pairs = hits.join(
         item_seeds.select(
             "seed",
