@@ -21,8 +21,11 @@ MILES_TO_KM = 1.60934
 # The rounded value of pi used by the radius exercise.
 PI_ROUNDED = 3.1416
 
-# ASCII white space removed around keys before matching.
-WHITESPACE = " \t\n\r\f\u000b"
+# White space removed around keys before matching: Unicode's White_Space characters.
+WHITESPACE = (
+    " \t\n\u000b\f\r\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c: Column | str) -> Column:
@@ -107,7 +110,7 @@ def hour_of(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing ASCII white space."""
+    """Remove leading and trailing white space, non-breaking spaces included."""
     return F.trim(col_of(c), F.lit(WHITESPACE))
 
 

@@ -25,38 +25,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Rows per partition for the cached input of an iterative fit.
-FIT_ROWS_PER_PARTITION = 2_000_000
-
-
 @contextmanager
-def persisted(df: DataFrame, rows_per_partition: int | None = FIT_ROWS_PER_PARTITION):
-    """Cache ``df`` (memory and disk) for the block and yield the cached frame.
-
-    Iterative fits run one job per iteration, and every job pays a fixed cost
-    per task, so the cached input is coalesced (no shuffle) to about one
-    partition per ``rows_per_partition`` rows; a large input keeps its
-    partitioning.  A lost executor only loses cached blocks, which Spark
-    recomputes from the lineage, so the cache never risks the result.  Frames
-    already cached by the caller are used as they are.
+def persisted(df: DataFrame):
+    """Cache ``df`` (memory and disk) for the block and yield it.
+
+    The cached input keeps its partitions, so every iteration of a fit runs on
+    all of them.  It is computed by the first iteration.  A lost executor only
+    loses cached blocks, which Spark recomputes from the lineage, so the cache
+    never risks the result.  Frames already cached by the caller are used as
+    they are.
     """
     if df.is_cached:
         yield df
         return
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        use = df
-        if rows_per_partition:
-            rows = df.count()
-            target = max(1, -(-rows // int(rows_per_partition)))
-            if target < df.rdd.getNumPartitions():
-                use = df.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
-                use.count()
-                df.unpersist()
-        try:
-            yield use
-        finally:
-            use.unpersist()
+        yield df
     finally:
         df.unpersist()
 

@@ -10,6 +10,7 @@ buffering a visitor's rows in one task.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -444,6 +445,13 @@ def score_views(views: DataFrame, intercept: float, weights, threshold: float =
 SCORING_INPUT = ("view_id", "ts", "daily_time_on_site", "age", "area_income", "daily_internet_usage", "male")
 
 
+def _source_version(table: DataFrame, model) -> str:
+    """Names the files behind ``table``, by path, size and time of change, together with a model's numbers."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    total = files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return hashlib.sha256(repr((total, model)).encode()).hexdigest()[:16]
+
+
 def score_ad_views_batch(
     spark: SparkSession,
     data_dir: str,
@@ -455,6 +463,10 @@ def score_ad_views_batch(
     """Score every distinct view with the saved click model into ``output_path``,
     resuming after a stop without rescoring finished input.
 
+    Finished work belongs to the input files and the model it came from: it
+    lies in a folder named by both, so a run after new data or with a new
+    model scores every view again and returns only its own scores.
+
     The distinct views are first written once to a work table split into
     ``chunks`` hash buckets of view_id (skipped when already complete).  Each
     bucket is then scored and written as its own output partition; a bucket
@@ -468,15 +480,17 @@ def score_ad_views_batch(
 
     from tablelab.sources.store import path_exists
 
-    work = f"{output_path.rstrip('/')}_work"
+    intercept, weights, threshold = load_click_model(model_path)
+    source = _source_version(read_table(spark, data_dir, "ad_views"), (intercept, weights, threshold))
+    work = f"{output_path.rstrip('/')}_work/source={source}"
     if not path_exists(spark, f"{work}/_SUCCESS"):
         views = _distinct(spark, data_dir, SCORING_INPUT).select(*SCORING_INPUT)
         bucket = F.pmod(F.xxhash64("view_id"), F.lit(int(chunks))).alias("chunk")
         views.select(*SCORING_INPUT, bucket).write.mode("overwrite").partitionBy("chunk").parquet(work)
-    intercept, weights, threshold = load_click_model(model_path)
+    output = f"{output_path.rstrip('/')}/source={source}"
 
     def target(c: int) -> str:
-        return f"{output_path.rstrip('/')}/chunk={c}"
+        return f"{output}/chunk={c}"
 
     pending = [
         c
@@ -491,4 +505,5 @@ def score_ad_views_batch(
     if pending:
         with ThreadPoolExecutor(max_workers=max(1, min(int(parallelism), len(pending)))) as pool:
             list(pool.map(score_chunk, pending))
-    return spark.read.parquet(output_path).select("view_id", "probability", "prediction")
+    schema = "view_id bigint, probability double, prediction int"
+    return spark.read.schema(schema).parquet(output)

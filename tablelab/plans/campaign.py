@@ -16,7 +16,7 @@ from tablelab.functions.scalar import folded_key, parity
 from tablelab.operators.aggregates import weighted_sum
 from tablelab.operators.dedupe import one_per_key
 from tablelab.operators.evaluation import accuracy, confusion_matrix, error_rate
-from tablelab.operators.features import keyed_split_column, label_indexer
+from tablelab.operators.features import keyed_split_column, label_indexer, split_key
 from tablelab.operators.windows import balanced_groups
 from tablelab.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def balanced_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_split(spark: SparkSession, data_dir: str, seed: int = 12345, weights=(0.7, 0.3)) -> DataFrame:
     """Each clean call's part, 'train' or 'test', from a hash of (seed, contact_id)."""
     calls = _clean(spark, data_dir)
-    return calls.select("contact_id", keyed_split_column("contact_id", seed, weights).alias("part"))
+    return calls.select("contact_id", keyed_split_column(split_key(calls, "contact_id"), seed, weights).alias("part"))
 
 
 def one_hot_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +272,7 @@ def usable_calls(calls: DataFrame) -> DataFrame:
 
 def split_calls(calls: DataFrame, seed: int, weights=(0.7, 0.3)) -> tuple[DataFrame, DataFrame]:
     """(training, test) calls from a hash of (seed, contact_id)."""
-    parts = calls.withColumn("_part", keyed_split_column("contact_id", seed, weights))
+    parts = calls.withColumn("_part", keyed_split_column(split_key(calls, "contact_id"), seed, weights))
     return (
         parts.where(F.col("_part") == "train").drop("_part"),
         parts.where(F.col("_part") == "test").drop("_part"),

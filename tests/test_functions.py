@@ -10,6 +10,7 @@ from tablelab.functions import (
     MILES_TO_KM,
     convert_units,
     fill_template,
+    folded_key,
     is_palindrome,
     list_concat,
     list_slice,
@@ -49,33 +50,33 @@ def test_radius_with_rounded_pi(spark):
 
 
 def test_template_and_null(spark):
-    df = spark.createDataFrame([("tweet",), (None,)], "w string")
-    got = [r.v for r in df.select(fill_template("Estoy escribiendo un %s", "w").alias("v")).collect()]
-    assert got == ["Estoy escribiendo un tweet", "Estoy escribiendo un null"]
+    df = spark.createDataFrame([("water",), (None,)], "w string")
+    got = [r.v for r in df.select(fill_template("The tank holds %s", "w").alias("v")).collect()]
+    assert got == ["The tank holds water", "The tank holds null"]
 
 
 def test_text_slice_bounds(spark):
-    df = spark.createDataFrame([("Hola Luke soy tu padre",), (None,), ("ñandú",)], "s string")
-    assert [r.v for r in df.select(text_slice("s", 5, 9).alias("v")).collect()] == ["Luke", None, ""]
+    df = spark.createDataFrame([("Moss grows on old stones",), (None,), ("ñandú",)], "s string")
+    assert [r.v for r in df.select(text_slice("s", 5, 9).alias("v")).collect()] == ["grow", None, ""]
     assert df.select(text_slice("s", 2, 100).alias("v")).collect()[2].v == "ndú"
     assert df.select(text_slice("s", 6, 3).alias("v")).first().v == ""
-    assert df.select(text_slice("s", -4, 2).alias("v")).first().v == "Ho"
+    assert df.select(text_slice("s", -4, 2).alias("v")).first().v == "Mo"
 
 
 def test_struct_field_by_position(spark):
-    df = spark.createDataFrame([(2, 4, 5, 1, 2, 3, 3.1416, 23)], "a int, b int, c int, d int, e int, f int, g double, h int")
+    df = spark.createDataFrame([(9, 8, 7, 6, 5, 4, 2.5, 11)], "a int, b int, c int, d int, e int, f int, g double, h int")
     packed = df.select(F.struct(*df.columns).alias("t"))
-    assert packed.select(struct_field(packed, "t", 7).alias("v")).first().v == 3.1416
+    assert packed.select(struct_field(packed, "t", 7).alias("v")).first().v == 2.5
 
 
 def test_lists(spark):
     df = spark.createDataFrame(
-        [(["Rojo", "Blanco", "Negro"], ["Verde", "Amarillo", "Azul", "Perla"])], "a array<string>, b array<string>"
+        [(["oak", "elm", "ash"], ["fir", "oak", "yew", "box"])], "a array<string>, b array<string>"
     )
     merged = df.select(list_concat("a", "b").alias("v"))
-    assert merged.first().v == ["Rojo", "Blanco", "Negro", "Verde", "Amarillo", "Azul", "Perla"]
-    assert merged.select(list_slice("v", 3, 6).alias("s")).first().s == ["Verde", "Amarillo", "Azul"]
-    assert merged.select(list_slice("v", 5, 100).alias("s")).first().s == ["Azul", "Perla"]
+    assert merged.first().v == ["oak", "elm", "ash", "fir", "oak", "yew", "box"]
+    assert merged.select(list_slice("v", 3, 6).alias("s")).first().s == ["fir", "oak", "yew"]
+    assert merged.select(list_slice("v", 5, 100).alias("s")).first().s == ["yew", "box"]
     assert merged.select(list_slice("v", 4, 2).alias("s")).first().s == []
     assert merged.select(list_slice("v", 50, 60).alias("s")).first().s == []
     nums = spark.createDataFrame([([1, 3, 3, 4, 6, 7, 3, 7],)], "v array<int>")
@@ -91,16 +92,16 @@ def test_range_is_inclusive(spark):
 def test_maps(spark):
     entries = F.array(
         *[F.struct(F.lit(k).alias("key"), F.lit(v).cast("bigint").alias("value"))
-          for k, v in [("Jose", 20), ("Luis", 24), ("Ana", 23), ("Susana", 27), ("Ana", 30)]]
+          for k, v in [("north", 20), ("south", 24), ("east", 23), ("west", 27), ("east", 30)]]
     )
     df = spark.range(1).select(map_of(entries).alias("m"))
     m = df.first().m
-    assert m == {"Jose": 20, "Luis": 24, "Ana": 30, "Susana": 27}
-    assert df.select(map_key_list("m").alias("k")).first().k == ["Ana", "Jose", "Luis", "Susana"]
-    put = df.select(map_put("m", "Miguel", 23).alias("m")).first().m
-    assert put["Miguel"] == 23 and len(put) == 5
-    replaced = df.select(map_put("m", "Ana", 1).alias("m")).first().m
-    assert replaced["Ana"] == 1 and len(replaced) == 4
+    assert m == {"north": 20, "south": 24, "east": 30, "west": 27}
+    assert df.select(map_key_list("m").alias("k")).first().k == ["east", "north", "south", "west"]
+    put = df.select(map_put("m", "centre", 23).alias("m")).first().m
+    assert put["centre"] == 23 and len(put) == 5
+    replaced = df.select(map_put("m", "east", 1).alias("m")).first().m
+    assert replaced["east"] == 1 and len(replaced) == 4
 
 
 def test_parity(spark):
@@ -247,3 +248,8 @@ def test_plain_decimal_text(spark):
         "61250.75", "33.0", "0.001", None,
     ]
     assert all(g is None or float(g) == v for g, v in zip(got, values))
+
+
+def test_keys_lose_every_kind_of_outer_white_space(spark):
+    df = spark.createDataFrame([("\u00a0Per\u00fa\u2003",), (" \tPer\u00fa\n",), ("Per\u00fa",)], "s string")
+    assert {r.k for r in df.select(folded_key("s").alias("k")).collect()} == {"per\u00fa"}

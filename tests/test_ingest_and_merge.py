@@ -174,14 +174,27 @@ def test_batch_scoring_resumes(spark, scratch_dir, small_dir):
     first = ad_views.score_ad_views_batch(spark, small_dir, model_path, out, chunks=4)
     rows = {r.view_id: r for r in first.collect()}
     assert len(rows) == ad_views._distinct(spark, small_dir).count()
-    done = [c for c in range(4) if os.path.exists(os.path.join(out, f"chunk={c}", "_SUCCESS"))]
+    (source,) = os.listdir(out)
+    done = [c for c in range(4) if os.path.exists(os.path.join(out, source, f"chunk={c}", "_SUCCESS"))]
     assert done == [0, 1, 2, 3]
-    stamp = os.path.getmtime(os.path.join(out, "chunk=0", "_SUCCESS"))
+    stamp = os.path.getmtime(os.path.join(out, source, "chunk=0", "_SUCCESS"))
     again = ad_views.score_ad_views_batch(spark, small_dir, model_path, out, chunks=4)
-    assert os.path.getmtime(os.path.join(out, "chunk=0", "_SUCCESS")) == stamp
+    assert os.path.getmtime(os.path.join(out, source, "chunk=0", "_SUCCESS")) == stamp
     assert {r.view_id: r for r in again.collect()} == rows
     for r in rows.values():
         if r.probability is None:
             assert r.prediction is None
         else:
             assert r.prediction == int(r.probability > 0.5)
+
+
+def test_batch_scoring_follows_new_views(spark, scratch_dir, small_dir):
+    model_path, tables = os.path.join(scratch_dir, "model"), os.path.join(scratch_dir, "tables")
+    ad_views.click_model_coefficients(spark, small_dir, model_path)
+    views = spark.read.parquet(f"{small_dir}/ad_views.parquet")
+    counts = []
+    for part in ("view_id % 2 = 0", "true"):
+        views.where(part).write.mode("overwrite").parquet(f"{tables}/ad_views.parquet")
+        scored = ad_views.score_ad_views_batch(spark, tables, model_path, os.path.join(scratch_dir, "scores"), chunks=2)
+        counts.append((scored.count(), views.where(part).select("view_id").distinct().count()))
+    assert counts[0][0] == counts[0][1] < counts[1][0] == counts[1][1]
