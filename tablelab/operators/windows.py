@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.scalar import col_of
+from tablelab.sources.store import checkpoint_root
 
 
 def balanced_groups(
@@ -17,19 +18,19 @@ def balanced_groups(
     c: str,
     name: str = "balanced",
     tiebreak: Sequence[str] = (),
-    hot_rows: int = 1_000_000,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Per group, whether some non-empty prefix of the ordered values sums to the
     same as the remaining values (the rest may be empty, so a group totalling
     zero is balanced).  Null values are left out; groups with no values give
     no row.  Output: keys, ``n`` (values) and ``name``.
 
-    Prefix sums come from :func:`running_sum`, which splits oversized groups
+    Prefix sums come from :func:`running_sum`, which splits large groups
     into ranges; ``2 * prefix == total`` is then tested per row and folded per
     group with a partially aggregated ``bool_or``.  Sums are bigint.
     """
     rows = df.where(col_of(c).isNotNull())
-    sums = running_sum(rows, keys, order_col, col_of(c), tiebreak=tiebreak, hot_rows=hot_rows)
+    sums = running_sum(rows, keys, order_col, col_of(c), tiebreak=tiebreak, ranges=ranges)
     return sums.groupBy(*[col_of(k) for k in keys]).agg(
         F.count(F.lit(1)).alias("n"),
         F.bool_or(F.col("_prefix") * 2 == F.col("_total")).alias(name),
@@ -61,81 +62,44 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, rank_name: str = "r
     return head.withColumn(rank_name, F.row_number().over(w))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast: bool = False) -> DataFrame:
-    """Left join on ``keys`` where null matches null; the right side's keys are
-    renamed first so frames derived from one another join without ambiguity."""
-    renamed = right.select(
-        *[F.col(k).alias(f"_rk_{k}") for k in keys], *[F.col(c) for c in right.columns if c not in keys]
-    )
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_rk_{k}"))
-        cond = c if cond is None else cond & c
-    if broadcast:
-        renamed = F.broadcast(renamed)
-    return left.join(renamed, cond, "left").drop(*[f"_rk_{k}" for k in keys])
-
-
 def running_sum(
     df: DataFrame,
     keys: Sequence[str],
     order_col: str,
     value: Column,
     tiebreak: Sequence[str] = (),
-    hot_rows: int = 1_000_000,
-    max_hot_keys: int = 10_000,
-    pieces: int = 64,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``_prefix`` (running sum of ``value`` in ``order_col`` order, this row
     included) and ``_total`` (group sum) to every row, for groups of any size.
 
-    Groups up to ``hot_rows`` rows use one window per group.  Larger groups
-    (at most ``max_hot_keys`` of them, the biggest first, found by one partially
-    aggregated count) are cut into about ``pieces`` ranges of ``order_col`` at
-    approximate quantiles: each range gets its own window, and the sums of the
-    earlier ranges are added as an offset.  The lists of hot keys, range bounds
-    and range offsets are bounded by ``max_hot_keys * pieces`` rows and are
-    broadcast; no task ever sorts more than about ``hot_rows`` rows of a group,
-    even when one key holds a third of the table.
+    Rows are cut into ranges of (keys, order) of about equal size, so a large
+    group spreads over several ranges and no task sorts it whole.  They are
+    checkpointed once with their range number.  Each group's part in a range
+    then gets one more row, sorted first, that carries the sum of the group's
+    earlier parts.  ``ranges`` sets their number; by default it follows
+    ``spark.sql.shuffle.partitions`` and the size of the data.
     """
-    spark = df.sparkSession
-    kcols = list(keys)
-    order = [F.col(order_col), *[F.col(t) for t in tiebreak]]
-    rows = df.withColumn("_v", value.cast("long"))
-
-    sizes = rows.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > F.lit(int(hot_rows))).orderBy(F.desc("_n")).limit(int(max_hot_keys))
-    hot_keys = hot.select(*kcols).collect()
-
-    def small_path(part: DataFrame) -> DataFrame:
-        w_all = Window.partitionBy(*kcols)
-        w_run = w_all.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return part.withColumn("_prefix", F.sum("_v").over(w_run)).withColumn("_total", F.sum("_v").over(w_all))
-
-    if not hot_keys:
-        return small_path(rows).drop("_v")
-
-    key_schema = rows.select(*kcols).schema
-    hot_df = spark.createDataFrame(hot_keys, key_schema).withColumn("_hot", F.lit(True))
-    marked = _null_safe_join(rows, hot_df, kcols, broadcast=True)
-    normal = small_path(marked.where(F.col("_hot").isNull()).drop("_hot"))
-    big = marked.where(F.col("_hot")).drop("_hot")
-
-    probs = [i / pieces for i in range(1, pieces)]
-    bounds = big.groupBy(*kcols).agg(
-        F.array_distinct(F.percentile_approx(F.col(order_col), probs, 10 * pieces)).alias("_b")
-    )
-    big = _null_safe_join(big, bounds, kcols, broadcast=True)
-    big = big.withColumn("_piece", F.size(F.filter("_b", lambda b: b <= F.col(order_col)))).drop("_b")
-    piece_sums = big.groupBy(*kcols, "_piece").agg(F.sum("_v").alias("_s"))
-    w_piece = Window.partitionBy(*kcols).orderBy("_piece")
-    offsets = piece_sums.select(
+    checkpoint_root(df.sparkSession)
+    kcols = [col_of(k) for k in keys]
+    order = [col_of(c) for c in (order_col, *tiebreak)]
+    number = [] if ranges is None else [int(ranges)]
+    cut = df.withColumn("_v", value.cast("long")).repartitionByRange(*number, *kcols, *order)
+    rows = cut.withColumns({"_range": F.spark_partition_id(), "_is_row": F.lit(True)}).checkpoint()
+
+    parts = rows.groupBy(*kcols, "_range").agg(F.sum("_v").alias("_s"))
+    group = Window.partitionBy(*kcols)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(
         *kcols,
-        "_piece",
-        F.coalesce(F.sum("_s").over(w_piece.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_s").over(Window.partitionBy(*kcols)).alias("_total"),
+        "_range",
+        F.sum("_s").over(earlier).alias("_v"),
+        F.sum("_s").over(group).alias("_total"),
+        F.lit(False).alias("_is_row"),
+    )
+    part = Window.partitionBy(*kcols, "_range")
+    running = part.orderBy("_is_row", *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = rows.unionByName(carried, allowMissingColumns=True).withColumns(
+        {"_prefix": F.sum("_v").over(running), "_total": F.max("_total").over(part)}
     )
-    big = _null_safe_join(big, offsets, [*kcols, "_piece"], broadcast=True)
-    w_run = Window.partitionBy(*kcols, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    big = big.withColumn("_prefix", F.col("_off") + F.sum("_v").over(w_run)).drop("_off", "_piece")
-    return normal.unionByName(big).drop("_v")
+    return summed.where("_is_row").select(*[col_of(c) for c in df.columns], "_prefix", "_total")

@@ -27,11 +27,9 @@ from tablelab.sources.text import read_csv_typed, read_libsvm
 # Flower measures, in table and feature order.
 MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
-# Declared schema of headerless flower files, bound by position.
-FLOWER_SCHEMA = (
-    "sample_id bigint, sepal_length double, sepal_width double, petal_length double, "
-    "petal_width double, species string"
-)
+# Declared columns of headerless flower files, bound by position.
+FLOWER_TYPES = {"sample_id": "bigint", **dict.fromkeys(MEASURES, "double"), "species": "string"}
+FLOWER_SCHEMA = ", ".join(f"{name} {t}" for name, t in FLOWER_TYPES.items())
 
 # The species column's own name, as found on stray header lines.
 HEADER_SPECIES = "species"
@@ -127,30 +125,33 @@ def read_libsvm_vectors(spark: SparkSession, path: str, n_features: int = len(ME
     return vectors.select("label", *[F.col("_f")[i].alias(f"f{i + 1}") for i in range(n_features)])
 
 
+def sample_rules() -> dict:
+    """Validation rules of flower files: reason -> condition marking a bad row."""
+    missing = F.lit(False)
+    for m in MEASURES:
+        missing = missing | F.col(m).isNull()
+    return {
+        "no sample id": F.col("sample_id").isNull(),
+        "no species": F.col("species").isNull(),
+        "header line": F.col("species") == F.lit(HEADER_SPECIES),
+        "missing measure": missing,
+    }
+
+
 def ingest_flower_files(spark: SparkSession, path: str, output_path: str, quarantine_path: str) -> DataFrame:
     """Load headerless flower files bound by position to the declared schema.
 
-    Unparsable fields become null.  Clean samples (one per sample_id, species
-    normalised) are written to ``output_path``; every other row - stray header
-    lines, rows with no species or a missing measure, and extra copies of a
-    sample - goes to ``quarantine_path`` with a reason.  Returns the written
-    clean table.
+    Unparsable fields become null.  Clean samples, species normalised, are
+    written to ``output_path``, one per sample_id.  Stray header lines and
+    rows with no id, no species or a missing measure go to quarantine with
+    their raw line.  Returns the written clean table.
     """
-    from tablelab.sources.store import staged
-
-    raw = read_csv_typed(spark, path, FLOWER_SCHEMA).withColumn("species", folded_key("species"))
-    reason = (
-        F.when(F.col("sample_id").isNull(), F.lit("no sample id"))
-        .when(F.col("species").isNull(), F.lit("no species"))
-        .when(F.col("species") == F.lit(HEADER_SPECIES), F.lit("header line"))
-        .when(~usable_sample(raw), F.lit("missing measure"))
+    from tablelab.sources.ingest import load_validated
+
+    return load_validated(
+        spark, path, FLOWER_TYPES, sample_rules(), output_path, quarantine_path,
+        keys=["sample_id"], transforms={"species": folded_key("species")}, header=False,
     )
-    # The text is parsed once; both outputs are written from the staged rows.
-    with staged(spark, raw.withColumn("reason", reason), "flowers") as rows:
-        rows.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-        clean = one_per_key(rows.where(F.col("reason").isNull()).drop("reason"), ["sample_id"])
-        clean.write.mode("overwrite").parquet(output_path)
-    return spark.read.parquet(output_path)
 
 
 # DuckDB queries stating the expected results.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.scalar import DOLLARS_TO_PESOS, upper_key
@@ -353,50 +353,34 @@ UNION ALL SELECT ticker, 'month_mean_close', CAST(month(trade_date) AS VARCHAR),
 
 # Keyed merge of published quotes into a stored price table.
 
-def quote_batch(batch: DataFrame) -> DataFrame:
-    """A batch of published quotes ready to merge: ticker normalised, plus the
-    ``trade_month`` partition (restatements of a day stay in its month)."""
-    b = batch.withColumn("ticker", upper_key("ticker"))
-    return b.withColumn("trade_month", F.date_format("trade_date", "yyyy-MM"))
+def store_quote_batches(table_path: str, quotes: DataFrame, batch: Column) -> None:
+    """Add published quotes to the price table, marked with their ``batch``.
 
+    Storing a batch again does not change what the table reads.  The table is partitioned by the
+    month of ``trade_date``; restatements of a day stay in its month.
+    """
+    from tablelab.sources.store import store_batches
 
-def merge_quote_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> int:
-    """Merge one batch: a stored (ticker, trade_date) row is replaced only by a
-    later publication.  Re-applying a batch changes nothing."""
-    from tablelab.sources.store import merge_into_table
-
-    return merge_into_table(
-        spark, table_path, quote_batch(batch), ["ticker", "trade_date"], "published_at", "trade_month", keep="latest"
-    )
+    rows = quotes.withColumn("ticker", upper_key("ticker"))
+    rows = rows.withColumn("trade_month", F.date_format("trade_date", "yyyy-MM"))
+    store_batches(table_path, rows, batch, "trade_month", ["ticker", "trade_date"])
 
 
 def read_price_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored price table with the quote columns in table order."""
-    cols = ["ticker", "trade_date", "open", "high", "low", "close", "volume", "adj_close", "published_at"]
-    return spark.read.parquet(table_path).select(*cols)
+    """The price table: per (ticker, trade_date) the latest publication of all batches."""
+    from tablelab.sources.store import read_current
 
+    return read_current(spark, table_path, QUOTE_TYPES, ["ticker", "trade_date"], "published_at")
 
-def upsert_quotes(
-    spark: SparkSession,
-    batches: DataFrame,
-    table_path: str,
-    batch_col: str = "batch",
-    batches_per_merge: int | None = None,
-) -> DataFrame:
-    """Merge batches of published quotes into the table at ``table_path``.
 
-    ``batches`` holds every batch, told apart by ``batch_col``.  Batches are
-    merged in ascending order, ``batches_per_merge`` at a time (all pending
-    batches in one merge by default): the latest-publication rule does not
-    depend on batch order or grouping, so grouping only saves jobs.
-    Returns the stored table.
+def upsert_quotes(spark: SparkSession, batches: DataFrame, table_path: str, batch_col: str = "batch") -> DataFrame:
+    """Merge batches of published quotes, told apart by ``batch_col``, into the price
+    table at ``table_path``; returns the table.
+
+    The latest publication wins when the table is read, so one job can store all
+    pending batches.
     """
-    ids = sorted(r[0] for r in batches.select(batch_col).distinct().collect())
-    step = len(ids) if not batches_per_merge else int(batches_per_merge)
-    for i in range(0, len(ids), max(step, 1)):
-        group = ids[i : i + step]
-        part = batches.where(F.col(batch_col).isin(group)).drop(batch_col)
-        merge_quote_batch(spark, table_path, part)
+    store_quote_batches(table_path, batches.withColumnRenamed(batch_col, "batch"), F.col("batch"))
     return read_price_table(spark, table_path)
 
 

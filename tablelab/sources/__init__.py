@@ -1,20 +1,21 @@
-"""Readers, validated ingestion and stored-table merges."""
+"""Readers, validated ingestion and keyed tables stored as batches."""
 
-from tablelab.sources.ingest import load_validated, read_text_table
-from tablelab.sources.store import merge_into_table
+from tablelab.sources.ingest import load_validated
+from tablelab.sources.store import compact, read_current, store_batches
 from tablelab.sources.tables import DOMAIN_TABLES, read_table, table_path
 from tablelab.sources.text import range_table, read_csv, read_csv_typed, read_delimited, read_libsvm
 
 __all__ = [
     "DOMAIN_TABLES",
+    "compact",
     "load_validated",
-    "merge_into_table",
     "range_table",
     "read_csv",
     "read_csv_typed",
+    "read_current",
     "read_delimited",
     "read_libsvm",
     "read_table",
-    "read_text_table",
+    "store_batches",
     "table_path",
 ]

@@ -1,33 +1,43 @@
-"""Keyed merges into partitioned Parquet tables.
-
-A merge keeps, for each key, the row with the latest (or earliest) order
-value among the stored rows and the incoming batch.  That rule is
-associative, commutative and idempotent, so batches may be merged in any
-order, several at once, or again after a restart, and the table ends the same.
-
-Only the table partitions the batch touches are read and rewritten.  The
-merged partitions are first written to staging under the checkpoint folder,
-which cuts their lineage to the table, and then swapped in with a dynamic
-partition overwrite, so untouched partitions are never rewritten.
+"""Keyed tables that grow by batches in Parquet, and working folders on shared storage.
+
+Storing a batch only adds files to the table, each row marked with its batch.
+A reader keeps, for each key, the row with the latest (or earliest) order
+value over all batches.  That rule does not depend on the order of batches or
+on repeats, so the table reads the same however its rows arrived, and a batch
+that stopped halfway is simply stored again.  :func:`compact` writes the rows
+that count to a new table, which keeps the number of stored copies low.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelab.operators.dedupe import earliest_per_key, latest_per_key
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``), on shared storage.
+
+    A session on one machine that has none gets a new temporary folder.  On a
+    cluster the setting is required, since executors do not share local folders.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError("this job needs spark.checkpoint.dir to name a folder on shared storage")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablelab-"))
+    return sc.getCheckpointDir().rstrip("/")
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new folder path under the session's checkpoint folder (shared storage)."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("this job needs the session's checkpoint folder (spark.checkpoint.dir) on shared storage")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A new folder path under the session's checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -50,72 +60,47 @@ def _hadoop(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def partition_folders(spark: SparkSession, table_path: str) -> set[str]:
-    """Names of the top-level partition folders of a table (one listing call)."""
-    hpath, fs = _hadoop(spark, table_path)
-    if not fs.exists(hpath):
-        return set()
-    return {st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()}
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through Hadoop's FileSystem (any supported URI)."""
+    hpath, fs = _hadoop(spark, path)
+    return bool(fs.exists(hpath))
 
 
-def read_partitions(spark: SparkSession, table_path: str, schema, column: str, values) -> DataFrame | None:
-    """Only the named partitions of a stored table, or None when none exists.
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created (staging) through Hadoop's FileSystem."""
+    hpath, fs = _hadoop(spark, path)
+    fs.delete(hpath, True)
 
-    Reading the partition folders directly (with the table as base path)
-    lists just their files, not every file of a large table.
-    """
-    wanted = {f"{column}={v}" for v in values}
-    present = sorted(wanted & partition_folders(spark, table_path))
-    if not present:
-        return None
-    base = table_path.rstrip("/")
-    return spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{p}" for p in present])
 
+def store_batches(table_path: str, rows: DataFrame, batch: Column, partition_col: str, keys: Sequence[str]) -> None:
+    """Add ``rows``, each marked with its ``batch``, to the table at ``table_path``.
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's FileSystem (any supported URI)."""
-    hpath, fs = _hadoop(spark, path)
-    return bool(fs.exists(hpath))
+    One job stores any number of batches.  Rows are range-partitioned by
+    partition and key, so a task writes few files and a large partition
+    spreads over several tasks.
+    """
+    ordered = rows.withColumn("batch", batch.cast("string")).repartitionByRange(partition_col, *keys)
+    ordered.write.mode("append").partitionBy(partition_col).parquet(table_path)
 
 
-def merge_into_table(
+def read_current(
     spark: SparkSession,
     table_path: str,
-    batch: DataFrame,
+    types: Mapping[str, str],
     keys: Sequence[str],
     order_col: str,
-    partition_col: str,
     keep: str = "latest",
-) -> int:
-    """Merge ``batch`` (which carries ``partition_col``) into the table at
-    ``table_path``; returns the number of partitions rewritten.
-
-    Rows of one key must map to one partition value, so the merge of a key
-    only ever needs that key's partition.  The merged rows are range-ordered
-    by (partition, key), so each task writes whole runs of partitions and a
-    large partition spreads over several tasks.  They are written once to a
-    staging folder under the session's checkpoint folder, which cuts their
-    lineage to the stored table, and swapped in from there; the staging
-    folder, made by this call, is removed afterwards.
-    """
+) -> DataFrame:
+    """The columns of ``types`` over all batches, one row per key: the one with the
+    latest (or earliest) ``order_col``.  A table with no batch yet has no rows."""
+    schema = ", ".join(f"`{name}` {t}" for name, t in types.items())
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], schema)
     pick = latest_per_key if keep == "latest" else earliest_per_key
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return 0
-    stored = read_partitions(spark, table_path, batch.schema, partition_col, touched)
-    combined = batch if stored is None else stored.unionByName(batch)
-    merged = pick(combined, list(keys), order_col).repartitionByRange(partition_col, *keys)
-    with staged(spark, merged, "merge") as rows:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(table_path)
-        )
-    return len(touched)
+    return pick(spark.read.schema(schema).parquet(table_path).select(*types), list(keys), order_col)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created (staging) through Hadoop's FileSystem."""
-    hpath, fs = _hadoop(spark, path)
-    fs.delete(hpath, True)
+def compact(current: DataFrame, new_path: str, partition_col: str, keys: Sequence[str]) -> None:
+    """Write the current rows of a table, with their partition column, to a new table at
+    ``new_path``.  Readers and writers then move there; the old folder stays as it is."""
+    store_batches(new_path, current, F.lit("compacted"), partition_col, keys)

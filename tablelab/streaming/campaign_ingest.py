@@ -1,6 +1,6 @@
 """Ingest semicolon-delimited campaign files as they arrive, with a quarantine.
 
-Each micro-batch types and validates its rows like the batch ingestion and
+Each micro-batch binds, types and validates its rows like the batch ingestion and
 writes good and bad rows to folders named by its batch id, overwriting them,
 so a replayed batch rewrites the same output.  Reading the table keeps each
 distinct good row once, across all batches.
@@ -8,13 +8,13 @@ distinct good row once, across all batches.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelab.plans.campaign import CALL_TYPES, call_rules, call_transforms
-from tablelab.sources.ingest import drop_sources, split_good_bad, typed
-from tablelab.streaming.common import file_stream, run_available
+from tablelab.sources.ingest import good_rows, tag_rows, typed, write_quarantine
+from tablelab.sources.store import staged
+from tablelab.sources.text import fields_by_name
+from tablelab.streaming.common import line_stream, run_available
 
 
 def read_call_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -31,26 +31,14 @@ def stream_campaign_ingest(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Ingest every call file present under ``source_path``; returns the table."""
-    text_schema = ", ".join(f"`{c}` string" for c in CALL_TYPES)
-    raw = file_stream(
-        spark, source_path, text_schema, fmt="csv", max_files_per_trigger=max_files_per_trigger,
-        header=True, sep=";", escape='"',
-    )
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        t = typed(batch, CALL_TYPES)
-        for name, expr in call_transforms().items():
-            t = t.withColumn(name, expr)
-        # One micro-batch (a bounded number of files) is parsed once for both outputs.
-        t = t.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            good, bad = split_good_bad(t, call_rules())
-            drop_sources(good).distinct().write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
-            bad.select(F.col("_reason").alias("reason"), F.col("_raw").alias("raw_line")).write.mode(
-                "overwrite"
-            ).parquet(f"{quarantine_path}/batch_id={batch_id}")
-        finally:
-            t.unpersist()
-
-    run_available(raw.writeStream.foreachBatch(ingest), checkpoint_path)
+        rows = typed(fields_by_name(batch, list(CALL_TYPES), sep=";"), CALL_TYPES)
+        rows = rows.withColumns(call_transforms())
+        with staged(spark, tag_rows(rows, call_rules()), "calls") as tagged:
+            write_quarantine(tagged, f"{quarantine_path}/batch_id={batch_id}")
+            good_rows(tagged).distinct().write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+
+    lines = line_stream(spark, source_path, max_files_per_trigger)
+    run_available(lines.writeStream.foreachBatch(ingest), checkpoint_path)
     return read_call_table(spark, table_path)

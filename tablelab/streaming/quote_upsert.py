@@ -1,14 +1,15 @@
 """Merge the stream of published quotes into the stored price table.
 
-Each micro-batch is merged with the latest-publication rule, which a replay
-after a restart cannot change.
+Each micro-batch adds its rows to the table.  A replay after a restart adds them
+again, which does not change what the table reads.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablelab.plans.quotes import merge_quote_batch, read_price_table
+from tablelab.plans.quotes import read_price_table, store_quote_batches
 from tablelab.streaming.common import file_stream, run_available
 
 
@@ -23,8 +24,8 @@ def stream_quote_upsert(
     """Merge every quote file present into ``table_path``; returns the table."""
     quotes = file_stream(spark, source_path, schema, max_files_per_trigger=max_files_per_trigger)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_quote_batch(spark, table_path, batch)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_quote_batches(table_path, batch, F.lit(batch_id))
 
-    run_available(quotes.writeStream.foreachBatch(merge), checkpoint_path)
+    run_available(quotes.writeStream.foreachBatch(store), checkpoint_path)
     return read_price_table(spark, table_path)

@@ -3,9 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablelab.plans import ad_views, buyers, campaign, flowers, quotes, scans
+from tablelab.sources.store import compact
 from tablelab.sources.text import read_csv, read_delimited
 
 
@@ -44,7 +46,7 @@ def test_ingest_quote_files_quarantines_bad_rows(spark, scratch_dir):
     assert rows[0].published_at == dt.datetime(2016, 1, 4, 18, 0, 0, 1)
     quarantine = spark.read.parquet(os.path.join(scratch_dir, "bad")).collect()
     assert len(quarantine) == len(bad)
-    assert all(r.raw_line for r in quarantine)
+    assert sorted(r.raw_line for r in quarantine) == sorted(bad)
     one_file = os.path.join(scratch_dir, "in1")
     write_lines(one_file, "all.csv", [QUOTE_HEADER] + good + bad)
     again = quotes.ingest_quote_files(spark, one_file, os.path.join(scratch_dir, "o2"), os.path.join(scratch_dir, "b2"))
@@ -76,7 +78,7 @@ def test_ingest_campaign_files(spark, scratch_dir):
     assert set(rows) == {1, 2}
     assert rows[1].job == "admin;ops" and rows[1].y == "yes" and rows[1].month == "may"
     assert rows[2].y is None and rows[2].job == "unknown"
-    assert spark.read.parquet(os.path.join(scratch_dir, "q")).count() == 4
+    assert sorted(r.raw_line for r in spark.read.parquet(os.path.join(scratch_dir, "q")).collect()) == sorted(lines[4:])
     inferred = read_delimited(spark, src)
     assert inferred.schema["day"].dataType.simpleString() == "int"
 
@@ -94,8 +96,8 @@ def test_ingest_flower_files_binds_by_position(spark, scratch_dir):
     write_lines(src, "f.csv", lines)
     out = flowers.ingest_flower_files(spark, src, os.path.join(scratch_dir, "o"), os.path.join(scratch_dir, "q"))
     assert sorted((r.sample_id, r.species) for r in out.collect()) == [(1, "aurelia"), (2, "caesia")]
-    reasons = sorted(r.reason for r in spark.read.parquet(os.path.join(scratch_dir, "q")).collect())
-    assert reasons == ["missing measure", "no sample id"]
+    bad = {(r.reason, r.raw_line) for r in spark.read.parquet(os.path.join(scratch_dir, "q")).collect()}
+    assert bad == {("no sample id", lines[1]), ("missing measure", lines[3])}
 
 
 def test_ingest_buyer_and_scan_files(spark, scratch_dir, small_dir):
@@ -147,26 +149,84 @@ QUOTE_SCHEMA = (
 
 def test_upsert_is_order_free_and_idempotent(spark, scratch_dir):
     batches = spark.createDataFrame(_quote_rows(), QUOTE_SCHEMA)
-    one_by_one = quotes.upsert_quotes(spark, batches, os.path.join(scratch_dir, "t1"), batches_per_merge=1)
-    expected = sorted(one_by_one.collect())
-    assert [(r.ticker, r.trade_date.day, r.close) for r in expected] == [("ABC", 4, 1.7), ("ABC", 5, 1.6), ("XYZ", 5, 3.5)]
-    reversed_batches = batches.withColumn("batch", -F.col("batch"))
-    t2 = os.path.join(scratch_dir, "t2")
-    assert sorted(quotes.upsert_quotes(spark, reversed_batches, t2, batches_per_merge=1).collect()) == expected
-    replay = batches.where("batch = 0")
-    quotes.merge_quote_batch(spark, t2, replay.drop("batch"))
-    assert sorted(quotes.read_price_table(spark, t2).collect()) == expected
-    all_at_once = quotes.upsert_quotes(spark, batches, os.path.join(scratch_dir, "t3"))
-    assert sorted(all_at_once.collect()) == expected
+    expected = [("ABC", 4, 1.7), ("ABC", 5, 1.6), ("XYZ", 5, 3.5)]
+
+    def current(path):
+        return sorted((r.ticker, r.trade_date.day, r.close) for r in quotes.read_price_table(spark, path).collect())
+
+    together, apart = os.path.join(scratch_dir, "t1"), os.path.join(scratch_dir, "t2")
+    assert current(together) == []
+    quotes.upsert_quotes(spark, batches, together)
+    assert current(together) == expected
+    stored = spark.read.parquet(together).groupBy("batch").count().collect()
+    assert {r["batch"]: r["count"] for r in stored} == {"0": 1, "1": 2, "2": 1}
+    for batch in (2, 0, 1, 0):
+        quotes.upsert_quotes(spark, batches.where(F.col("batch") == batch), apart)
+    assert current(apart) == expected
+
+
+def test_stop_while_storing_a_batch_loses_no_row(spark, scratch_dir):
+    # Made-up quotes for the test, two of them without a trading day.
+    day, sent = dt.date(2016, 1, 4), dt.datetime(2016, 1, 4, 18)
+    first = [("A", day, 1.0, sent, 0), ("B", None, 2.0, sent, 0)]
+    second = [("C", day, 3.0, sent, 1), ("D", None, 4.0, sent, 1), ("E", dt.date(2016, 2, 1), 5.0, sent, 1)]
+    schema = "ticker string, trade_date date, close double, published_at timestamp_ntz, batch int"
+    table = os.path.join(scratch_dir, "t")
+
+    def store(rows):
+        quotes.upsert_quotes(spark, spark.createDataFrame(rows, schema), table)
+
+    def tickers():
+        return sorted(r.ticker for r in quotes.read_price_table(spark, table).collect())
+
+    store(first)
+    store(second[:1])  # what a stop while files are moved into place leaves
+    assert tickers() == ["A", "B", "C"]
+    failing = spark.createDataFrame(second, schema).withColumn(
+        "close", F.when(F.col("ticker") == "E", F.raise_error(F.lit("stopped")).cast("double")).otherwise(F.col("close"))
+    )
+    with pytest.raises(Exception, match="stopped"):
+        quotes.upsert_quotes(spark, failing, table)
+    assert tickers() == ["A", "B", "C"]
+    store(second)
+    assert tickers() == ["A", "B", "C", "D", "E"]
+
+
+def test_compacted_table_holds_one_copy_per_key_and_takes_new_batches(spark, scratch_dir):
+    batches = spark.createDataFrame(_quote_rows(), QUOTE_SCHEMA)
+    old, new = os.path.join(scratch_dir, "old"), os.path.join(scratch_dir, "new")
+    current = quotes.upsert_quotes(spark, batches, old)
+    compact(current.withColumn("trade_month", F.date_format("trade_date", "yyyy-MM")), new, "trade_month", ["ticker"])
+    assert spark.read.parquet(new).count() == 3
+    assert sorted(quotes.read_price_table(spark, new).collect()) == sorted(current.collect())
+    assert sorted(quotes.upsert_quotes(spark, batches, new).collect()) == sorted(current.collect())
 
 
 def test_upsert_equals_current_quotes(spark, scratch_dir, small_dir):
     table = spark.read.parquet(f"{small_dir}/daily_quotes.parquet")
     batches = table.withColumn("batch", F.year("published_at"))
-    merged = quotes.upsert_quotes(spark, batches, os.path.join(scratch_dir, "t"), batches_per_merge=2)
+    merged = quotes.upsert_quotes(spark, batches, os.path.join(scratch_dir, "t"))
     assert sorted(merged.collect()) == sorted(quotes.current_quotes(table).collect())
 
 
+def test_files_with_other_column_orders_load_by_name(spark, scratch_dir):
+    # Made-up buyers for the test: the second file swaps columns, adds one and lacks one.
+    src = os.path.join(scratch_dir, "in")
+    write_lines(src, "a b.csv", [
+        "buyer_id,channel,region_code,fresh,milk,grocery,frozen,detergents_paper,delicassen", "1,1,3,10,20,30,40,50,60",
+    ])
+    write_lines(src, "c.csv", [
+        "channel,buyer_id,note,region_code,fresh,milk,grocery,frozen,detergents_paper", '2,7,"x, y",1,11,21,31,41,51',
+    ])
+    out = buyers.ingest_buyer_files(spark, src, os.path.join(scratch_dir, "o"), os.path.join(scratch_dir, "q"))
+    expected = [(1, 1, 3, 10, 60), (7, 2, 1, 11, None)]
+    names = ["buyer_id", "channel", "region_code", "fresh", "delicassen"]
+    assert sorted(tuple(r) for r in out.select(*names).collect()) == expected
+    inferred = read_csv(spark, src)
+    assert sorted(tuple(r) for r in inferred.select(*names).collect()) == expected
+    assert inferred.schema["buyer_id"].dataType.simpleString() == "int"
+
+
 def test_batch_scoring_resumes(spark, scratch_dir, small_dir):
     model_path = os.path.join(scratch_dir, "model")
     ad_views.click_model_coefficients(spark, small_dir, model_path)

@@ -45,7 +45,7 @@ def test_hot_key_in_running_sums_and_first_copies(spark):
         ((F.col("id") % 5) - 2).alias("v"),
         F.col("id").cast("timestamp").alias("ts"),
     )
-    got = {r.k: r.balanced for r in balanced_groups(rows, ["k"], "o", "v", hot_rows=100).collect()}
+    got = {r.k: r.balanced for r in balanced_groups(rows, ["k"], "o", "v", ranges=12).collect()}
     hot_values = [(i % 5) - 2 for i in range(0, 9000, 3)]
     total, run, expected = sum(hot_values), 0, False
     for v in hot_values:

@@ -46,13 +46,15 @@ def test_quote_stream_matches_current_quotes(spark, scratch_dir, small_dir):
 def test_campaign_stream_equals_batch_ingest(spark, scratch_dir, small_dir):
     calls = spark.read.parquet(f"{small_dir}/campaign_calls.parquet")
     src = os.path.join(scratch_dir, "src")
-    calls.repartition(5).write.options(
-        sep=";", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    ).csv(src)
+    opts = dict(sep=";", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    even = F.col("contact_id") % 2 == 0
+    calls.where(even).repartition(3).write.options(**opts).csv(src)
+    calls.where(~even).select(*reversed(calls.columns)).repartition(2).write.mode("append").options(**opts).csv(src)
     batch = campaign.ingest_campaign_files(spark, src, os.path.join(scratch_dir, "bo"), os.path.join(scratch_dir, "bq"))
     table, quarantine, ckpt = (os.path.join(scratch_dir, x) for x in ("t", "q", "c"))
     got = campaign_ingest.stream_campaign_ingest(spark, src, table, quarantine, ckpt, max_files_per_trigger=2)
-    assert sorted(got.collect()) == sorted(batch.collect())
+    assert sorted(got.collect(), key=str) == sorted(batch.collect(), key=str)
+    assert {(r.contact_id, r.client_ref) for r in got.collect()} <= {(r.contact_id, r.client_ref) for r in calls.collect()}
     rerun = campaign_ingest.stream_campaign_ingest(spark, src, table, quarantine, ckpt)
     assert rerun.count() == batch.count()
 
