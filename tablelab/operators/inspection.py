@@ -18,16 +18,37 @@ from tablelab.functions.scalar import col_of, value_text
 SCHEMA_COLUMNS = "table_name string, position int, column_name string, data_type string, nullable boolean"
 
 
+def required_columns(df: DataFrame) -> set[str]:
+    """Columns that the first Parquet file under ``df`` declares as never null.
+
+    Spark reads every file column as nullable, so this looks into the file's
+    footer, through Hadoop's FileSystem.
+    """
+    spark = df.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    parquet = spark.sparkContext._jvm.org.apache.parquet.hadoop
+    path = hadoop.Path(spark.sparkContext._jvm.java.net.URI(df.inputFiles()[0]))
+    source = parquet.util.HadoopInputFile.fromPath(path, spark.sparkContext._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(source)
+    try:
+        fields = reader.getFooter().getFileMetaData().getSchema().getFields()
+        return {f.getName() for f in fields if f.getRepetition().name() == "REQUIRED"}
+    finally:
+        reader.close()
+
+
 def schema_rows(df: DataFrame, table_name: str) -> list[tuple]:
-    """(table_name, position, column_name, data_type, nullable) for each column."""
+    """(table_name, position, column_name, data_type, nullable) for each column of a
+    Parquet table, nullable as its file declares it."""
+    required = required_columns(df)
     return [
-        (table_name, i + 1, f.name, f.dataType.simpleString(), bool(f.nullable))
+        (table_name, i + 1, f.name, f.dataType.simpleString(), f.name not in required)
         for i, f in enumerate(df.schema.fields)
     ]
 
 
 def schema_table(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Each table's columns with position (1-based), name, SQL type name and nullability."""
+    """Each Parquet table's columns with position (1-based), name, SQL type name and nullability."""
     rows = [r for name, df in tables.items() for r in schema_rows(df, name)]
     return spark.createDataFrame(rows, SCHEMA_COLUMNS)
 

@@ -47,6 +47,15 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_schema_report_shows_required_columns(spark, scratch_dir):
+    from tablelab.operators.inspection import schema_table
+
+    path = f"{scratch_dir}/t"
+    spark.range(3).selectExpr("id", "nullif(id, 1) AS other").write.parquet(path)
+    rows = schema_table(spark, {"t": spark.read.parquet(path)}).collect()
+    assert [tuple(r) for r in rows] == [("t", 1, "id", "bigint", False), ("t", 2, "other", "bigint", True)]
+
+
 def test_runner_writes_a_job_result(spark, small_dir, scratch_dir):
     from tablelab import run
 
