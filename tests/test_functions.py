@@ -64,44 +64,37 @@ def test_text_slice_bounds(spark):
 
 
 def test_struct_field_by_position(spark):
-    df = spark.createDataFrame([(9, 8, 7, 6, 5, 4, 2.5, 11)], "a int, b int, c int, d int, e int, f int, g double, h int")
+    df = spark.createDataFrame([("a-17", 0.25, True)], "code string, share double, open boolean")
     packed = df.select(F.struct(*df.columns).alias("t"))
-    assert packed.select(struct_field(packed, "t", 7).alias("v")).first().v == 2.5
+    assert packed.select(struct_field(packed, "t", 1).alias("v")).first().v == "a-17"
+    assert packed.select(struct_field(packed, "t", 2).alias("v")).first().v == 0.25
 
 
 def test_lists(spark):
-    df = spark.createDataFrame(
-        [(["oak", "elm", "ash"], ["fir", "oak", "yew", "box"])], "a array<string>, b array<string>"
-    )
+    df = spark.createDataFrame([(["oak", None], ["fir", "oak", "yew"])], "a array<string>, b array<string>")
     merged = df.select(list_concat("a", "b").alias("v"))
-    assert merged.first().v == ["oak", "elm", "ash", "fir", "oak", "yew", "box"]
-    assert merged.select(list_slice("v", 3, 6).alias("s")).first().s == ["fir", "oak", "yew"]
-    assert merged.select(list_slice("v", 5, 100).alias("s")).first().s == ["yew", "box"]
-    assert merged.select(list_slice("v", 4, 2).alias("s")).first().s == []
-    assert merged.select(list_slice("v", 50, 60).alias("s")).first().s == []
-    nums = spark.createDataFrame([([1, 3, 3, 4, 6, 7, 3, 7],)], "v array<int>")
-    assert nums.select(list_unique("v").alias("u")).first().u == [1, 3, 4, 6, 7]
+    assert merged.first().v == ["oak", None, "fir", "oak", "yew"]
+    for start, stop, part in [(1, 3, [None, "fir"]), (4, 100, ["yew"]), (3, 1, []), (50, 60, [])]:
+        assert merged.select(list_slice("v", start, stop).alias("s")).first().s == part
+    assert merged.select(list_unique("v").alias("u")).first().u == ["fir", "oak", "yew", None]
 
 
 def test_range_is_inclusive(spark):
-    ids = [r.id for r in range_table(spark, 1, 1000, 5).collect()]
-    assert len(ids) == 200 and ids[-1] == 996
+    assert [r.id for r in range_table(spark, 10, 22, 4).collect()] == [10, 14, 18, 22]
     assert [r.id for r in range_table(spark, 5, 1, -2).collect()] == [5, 3, 1]
 
 
 def test_maps(spark):
+    pairs = [("s", 310), ("m", 5), ("s", 0), ("xl", 42)]
     entries = F.array(
-        *[F.struct(F.lit(k).alias("key"), F.lit(v).cast("bigint").alias("value"))
-          for k, v in [("north", 20), ("south", 24), ("east", 23), ("west", 27), ("east", 30)]]
+        *[F.struct(F.lit(k).alias("key"), F.lit(v).cast("bigint").alias("value")) for k, v in pairs]
     )
     df = spark.range(1).select(map_of(entries).alias("m"))
-    m = df.first().m
-    assert m == {"north": 20, "south": 24, "east": 30, "west": 27}
-    assert df.select(map_key_list("m").alias("k")).first().k == ["east", "north", "south", "west"]
-    put = df.select(map_put("m", "centre", 23).alias("m")).first().m
-    assert put["centre"] == 23 and len(put) == 5
-    replaced = df.select(map_put("m", "east", 1).alias("m")).first().m
-    assert replaced["east"] == 1 and len(replaced) == 4
+    assert df.first().m == dict(pairs)
+    assert df.select(map_key_list("m").alias("k")).first().k == ["m", "s", "xl"]
+    for key, value in [("xs", 8), ("m", 6)]:
+        put = df.select(map_put("m", key, value).alias("m")).first().m
+        assert put == {**dict(pairs), key: value}
 
 
 def test_parity(spark):
@@ -134,15 +127,15 @@ def test_running_sum_splits_hot_groups(spark):
     import random
 
     rng = random.Random(7)
-    # A hot group of 3000 values, a null-key group and small groups, with a low
-    # threshold so the hot path runs on test-sized data.
+    # A hot group of 3000 values, a null-key group and small groups, cut into
+    # enough ranges to split the hot group.
     rows = [("hot", i, rng.randint(-50, 50)) for i in rng.sample(range(100000), 3000)]
     rows += [(None, i, rng.randint(-5, 5)) for i in range(40)]
     rows += [(f"s{j}", i, rng.randint(-5, 5)) for j in range(20) for i in range(5)]
     df = spark.createDataFrame(rows, "k string, o long, v int")
     from tablelab.operators.windows import running_sum
 
-    got = running_sum(df, ["k"], "o", F.col("v"), hot_rows=30).collect()
+    got = running_sum(df, ["k"], "o", F.col("v"), ranges=6).collect()
     by_key = {}
     for k, o, v in rows:
         by_key.setdefault(k, []).append((o, v))
@@ -156,7 +149,7 @@ def test_running_sum_splits_hot_groups(spark):
     assert len(got) == len(rows)
     for r in got:
         assert (r._prefix, r._total) == expected[(r.k, r.o)]
-    hot_balanced = balanced_groups(df, ["k"], "o", "v", hot_rows=30).collect()
+    hot_balanced = balanced_groups(df, ["k"], "o", "v", ranges=6).collect()
     assert len(hot_balanced) == len(by_key)
 
 
