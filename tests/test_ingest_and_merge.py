@@ -121,6 +121,20 @@ def test_ingest_buyer_and_scan_files(spark, scratch_dir, small_dir):
     assert sorted(got.collect()) == sorted(table.distinct().collect())
 
 
+def test_load_runner_writes_the_job_tables(spark, scratch_dir):
+    from tablelab import run_load
+
+    # Made-up buyers for the test, one of them without an id.
+    src, out, bad = (os.path.join(scratch_dir, x) for x in ("in", "out", "bad"))
+    header = "buyer_id,channel,region_code,fresh,milk,grocery,frozen,detergents_paper,delicassen"
+    write_lines(src, "b.csv", [header, "4,1,3,100,5,6,7,8,9", ",1,3,1,1,1,1,1,1"])
+    run_load.main([
+        "ingest_buyer_files", "--param", f"path={src}", "--param", f"output_path={out}", "--param", f"quarantine_path={bad}",
+    ])
+    assert [r.buyer_id for r in spark.read.parquet(out).collect()] == [4]
+    assert [r.raw_line for r in spark.read.parquet(bad).collect()] == [",1,3,1,1,1,1,1,1"]
+
+
 def test_csv_round_trip_keeps_values(spark, scratch_dir, small_dir):
     table = spark.read.parquet(f"{small_dir}/daily_quotes.parquet")
     path = os.path.join(scratch_dir, "q")
