@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm.staging import written
@@ -50,15 +50,13 @@ def benchmark_overlaps(
     of equal words in one such stretch, ``start`` its first word in the
     document and ``length`` its words there.
 
-    Case and ASCII punctuation are ignored.  Null and empty texts, and items of
+    Case, in any script, and ASCII punctuation are ignored.  Null and empty texts, and items of
     fewer words than the shortest mask, overlap nothing.  Rows with a null id
     are left out.  Repeated rows give one result.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    items = benchmark.select(
-        F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).cast("string").alias("text")
-    )
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), _one_case(text_col).alias("text"))
+    items = benchmark.select(F.col(item_id_col).cast("long").alias("id"), _one_case(item_text_col).alias("text"))
     fields = "seed long, id long, at int, total int, around binary"
     item_seeds = items.where("id is not null").mapInArrow(_seeds_of(None), fields)
     wanted = spark.sparkContext.broadcast(_bitmap(item_seeds))
@@ -84,6 +82,11 @@ def benchmark_overlaps(
     )
 
 
+def _one_case(text_col: str) -> Column:
+    """The text in capitals.  This writes ß as SS, but leaves its own capital, which is therefore replaced."""
+    return F.upper(F.replace(F.col(text_col).cast("string"), F.lit("ẞ"), F.lit("SS")))
+
+
 def _seeds(chunk: Chunk, mask: str, number: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of the mask at each position where it lies in one row, and these positions."""
     count = chunk.words.size - len(mask) + 1
@@ -107,7 +110,7 @@ def _seeds_of(wanted):
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy(zero_copy_only=False)
-            for chunk in chunks(batch["text"], MARKS, fold_case=True):
+            for chunk in chunks(batch["text"], MARKS):
                 totals = np.diff(chunk.bounds)
                 for number, mask in enumerate(MASKS):
                     hashes, at = _seeds(chunk, mask, number)

@@ -105,11 +105,11 @@ class Chunk:
         return elements & np.uint64((1 << 48) - 1), begins
 
 
-def chunks(texts: pa.Array, gaps: np.ndarray = SPACES, fold_case: bool = False) -> Iterator[Chunk]:
+def chunks(texts: pa.Array, gaps: np.ndarray = SPACES) -> Iterator[Chunk]:
     """Hash the words of ``texts`` (null: no words), about ``CHUNK_BYTES`` of text at a time.
 
-    ``gaps`` tells which bytes part words; ``fold_case`` reads ASCII capitals
-    as small letters.  A row is never cut, so a very long text is one chunk.
+    ``gaps`` tells which bytes part words.  A row is never cut, so a very long
+    text is one chunk.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(texts):
@@ -121,8 +121,6 @@ def chunks(texts: pa.Array, gaps: np.ndarray = SPACES, fold_case: bool = False)
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + CHUNK_BYTES, "right")) - 1)
         high = min(high, low + CHUNK_ROWS)
         part = data[offsets[low] : offsets[high]]
-        if fold_case:
-            part = np.where((part >= 65) & (part <= 90), part + 32, part).astype(np.uint8)
         yield _chunk(low, part, offsets[low : high + 1] - offsets[low], gaps)
         low = high
 
