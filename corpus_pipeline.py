@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablelab.llm.decontaminate import benchmark_overlaps
 from tablelab.llm.encoding import tokenizer_description
-from tablelab.llm.language import UNKNOWN, fit_languages, held_out, identify_language
+from tablelab.llm.language import UNKNOWN, fit_languages, has_letter, held_out, identify_language
 from tablelab.llm.near_duplicates import near_duplicates
 from tablelab.llm.packing import pack_documents
 from tablelab.llm.secrets import labelled_samples, redact_secrets, transition_weights
@@ -22,8 +22,14 @@ from tablelab.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a recognisable language: those without any letter go."""
-    found = identify_language(docs, fit_languages(docs.where(~held_out())))
+    """Documents with a recognisable language: those without any letter go.
+
+    Where no label names a language, all documents with a letter stay.
+    """
+    network = fit_languages(docs.where(~held_out() & (F.col("lang") != UNKNOWN)))
+    if network is None:
+        return docs.where(has_letter())
+    found = identify_language(docs, network)
     return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

@@ -244,6 +244,11 @@ def _reader(number: int, network: ByteNetwork) -> _Reader:
     return _readers[number]
 
 
+def has_letter(text_col: str = "text") -> Column:
+    """Whether a text holds a letter of any script; false for null."""
+    return F.coalesce(F.col(text_col).cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_language(
     docs: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -268,7 +273,7 @@ def identify_language(
             yield pa.StructArray.from_arrays([best, pa.array(np.minimum(1, means.max(axis=1)))], ["lang", "score"])
 
     found = docs.withColumn("lang_pred", read(F.col(text_col).cast("string")))
-    letters = F.coalesce(F.col(text_col).cast("string").rlike(r"\p{L}"), F.lit(False))
+    letters = has_letter(text_col)
     return found.withColumns(
         {
             "score": F.when(letters, F.col("lang_pred.score")).otherwise(0.0),
