@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tablelab.llm.decontaminate import benchmark_overlaps
 from tablelab.llm.encoding import tokenizer_description
 from tablelab.llm.language import UNKNOWN, fit_languages, has_letter, held_out, identify_language
-from tablelab.llm.near_duplicates import near_duplicates
+from tablelab.llm.near_duplicates import first_of_each_class
 from tablelab.llm.packing import pack_documents
 from tablelab.llm.secrets import labelled_samples, redact_secrets, transition_weights
-from tablelab.llm.staging import written
+from tablelab.llm.staging import keyed, written
 from tablelab.sources.tables import read_table
 
 
@@ -35,16 +35,16 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents that are near duplicates of each other, the one with the smallest id."""
-    groups = near_duplicates(docs)
-    first = groups.where("id = class_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return first_of_each_class(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
-    overlaps = benchmark_overlaps(docs, read_table(spark, data_dir, "benchmark"))
-    leaked = overlaps.select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    # By a key of each row, since ids can be null or repeated.
+    rows = keyed(docs, "documents")
+    overlaps = benchmark_overlaps(rows.select("key", "row.text"), read_table(spark, data_dir, "benchmark"), "key")
+    leaked = overlaps.select(F.col("id").alias("key")).distinct()
+    return rows.join(leaked, "key", "left_anti").select("row.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm.components import connected_components
-from tablelab.llm.staging import written
+from tablelab.llm.staging import keyed, written
 from tablelab.llm.streams import key_groups
 from tablelab.llm.words import chunks, mixed
 from tablelab.sources.tables import read_table
@@ -49,19 +49,50 @@ def near_duplicates(
     Two documents are linked if the Jaccard similarity of their sets of
     ``shingle``-word runs is at least ``threshold``.  ``links`` counts a
     document's linked documents, copies included; documents that are linked
-    directly or through others share ``class_id``, the smallest id among them.
+    directly or through others share ``class_id``, the smallest id among them, or
+    null if none has an id.
 
     Words are runs of anything but ASCII white space.  A text of fewer words is
     one shingle.  A null text or one without words has no links and a class of
     its own.  Repeated rows are copies of each other.  A row with a null id is
     compared like any other.  Other columns play no part.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sets = written(docs.mapInArrow(_signed(shingle), "id long, node long, bands array<long>"), "shingle-sets")
+    rows = keyed(docs.select(id_col, text_col), "texts")
+    return _classified(rows, id_col, text_col, shingle, threshold, tolerance).select("id", "class_id", "links")
 
+
+def first_of_each_class(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle: int = 5,
+    threshold: float = 0.8,
+    tolerance: float = 1e-6,
+) -> DataFrame:
+    """One row of ``docs`` for each class of ``near_duplicates``: the one with the smallest id.
+
+    A row without an id stands for its class only if no other row there has one.
+    Different texts that share an id, or have none, are classes of their own.
+    """
+    rows = keyed(docs, "documents")
+    classified = _classified(rows, id_col, text_col, shingle, threshold, tolerance)
+    return rows.join(classified.where("key = first_key").select("key"), "key", "left_semi").select("row.*")
+
+
+def _classified(
+    rows: DataFrame, id_col: str, text_col: str, shingle: int, threshold: float, tolerance: float
+) -> DataFrame:
+    """``key, id, class_id, first_key, links`` of keyed rows; ``first_key`` is that of the row that stands for the class."""
+    docs = rows.select(
+        "key", F.col("row")[id_col].cast("long").alias("id"), F.col("row")[text_col].cast("string").alias("text")
+    )
+    sets = written(docs.mapInArrow(_signed(shingle), "key long, id long, node long, bands array<long>"), "shingle-sets")
+
+    # The smallest id, nulls last.
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key"))
     classes = written(
         sets.where("node is not null").groupBy("node").agg(
-            F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")
+            first.alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")
         ),
         "copy-classes",
     )
@@ -73,10 +104,10 @@ def near_duplicates(
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("blocks"))
     members = (
         families.join(sizes, "component")
-        .join(classes.select("node", "first_id", "copies"), "node")
+        .join(classes.select("node", "first.key", "copies"), "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     )
-    texts = members.join(docs.withColumnRenamed("id", "first_id"), "first_id")
+    texts = members.join(docs.select("key", "text"), "key")
     elements = texts.mapInArrow(
         _elements(shingle), "component long, node long, copies long, block int, blocks int, elements binary"
     )
@@ -102,13 +133,18 @@ def near_duplicates(
     counts = linked.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("others"))
     placed = classes.join(groups, "node", "left").join(counts, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
-    firsts = placed.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    firsts = placed.groupBy("component").agg(F.min("first").alias("lowest"))
     placed = placed.join(firsts, "component").select(
-        "node", "class_id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links")
+        "node",
+        F.col("lowest.id").alias("class_id"),
+        F.col("lowest.key").alias("first_key"),
+        (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links"),
     )
     return sets.join(placed, "node", "left").select(
+        "key",
         "id",
         F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("first_key", "key").alias("first_key"),
         F.coalesce("links", F.lit(0)).cast("long").alias("links"),
     )
 
@@ -155,6 +191,7 @@ def _signed(shingle: int):
                 offsets = np.concatenate([[0], np.cumsum(~empty) * BANDS]).astype(np.int32)
                 yield pa.record_batch(
                     {
+                        "key": batch["key"][chunk.first : chunk.first + rows],
                         "id": batch["id"][chunk.first : chunk.first + rows],
                         "node": pa.array(nodes, mask=empty),
                         "bands": pa.ListArray.from_arrays(offsets, bands.reshape(-1).view(np.int64)),
@@ -165,20 +202,15 @@ def _signed(shingle: int):
 
 
 def _elements(shingle: int):
-    """The shingle set of each row, as 64-bit integers, where it is the set that ``node`` stands for."""
+    """The shingle set of each row, as 64-bit integers."""
     names = ["component", "node", "copies", "block", "blocks"]
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = batch["node"].to_numpy(zero_copy_only=False)
             for chunk in chunks(batch["text"]):
                 values, begins = chunk.shingle_sets(shingle)
-                filled = np.flatnonzero(np.diff(begins))
-                if not filled.size:
-                    continue
-                same = filled[_set_hash(values, begins[filled]).view(np.int64) == nodes[chunk.first + filled]]
-                part = batch.select(names).take(pa.array(chunk.first + same))
-                packed = [values[begins[i] : begins[i + 1]].tobytes() for i in same]
+                part = batch.select(names).slice(chunk.first, begins.size - 1)
+                packed = [values[low:high].tobytes() for low, high in zip(begins, begins[1:], strict=False)]
                 yield part.append_column("elements", pa.array(packed, pa.binary()))
 
     return elements

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablelab.sources.store import scratch_folder
 
@@ -17,3 +18,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keyed(df: DataFrame, name: str) -> DataFrame:
+    """``row, key``: the rows of ``df`` as structs, each with a number that no other row has.
+
+    They are written together, since numbers computed again could fall to other rows.
+    """
+    return written(df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), name)
