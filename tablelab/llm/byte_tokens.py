@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import base64
 import os
+import tempfile
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import duckdb
@@ -30,11 +33,11 @@ from tablelab.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHORT_FORMS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-BLOCK_BYTES = 1 << 22
-BLOCK_IDS = 1 << 20
-MERGED_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 21
+BLOCK_IDS = 1 << 18
+MERGED_BYTES = 1 << 17
 KEPT_WORDS = 1 << 20
-ENGINE = {"threads": 1, "memory_limit": "500MB"}
+MEMORY = "120MB"
 SPACE, APOSTROPHE = ord(" "), ord("'")
 
 MERGES = """
@@ -123,9 +126,9 @@ def decode_ids(encoded: DataFrame, ranks: bytes, ids_col: str = "ids", name: str
     schema = StructType([*encoded.schema, StructField(name, BinaryType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_table(content.value)
+        tokens = token_letters(content.value)
         for batch in batches:
-            texts = pa.array(words.decode(batch[ids_col]), pa.binary())
+            texts = pa.array(tokens.decode(batch[ids_col]), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, name])
 
     return encoded.mapInArrow(decode, schema)
@@ -137,29 +140,49 @@ def word_table(ranks: bytes) -> WordTable:
     return WordTable(ranks)
 
 
-class WordTable:
-    """A DuckDB database with the tokens, their merges, and the ids of words met so far."""
+@cache
+def token_letters(ranks: bytes) -> TokenLetters:
+    """The process's table of token bytes for a rank file."""
+    return TokenLetters(ranks)
+
+
+def _tokens(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(t): int(n) for t, n in map(bytes.split, ranks.splitlines()) if t}
+
+
+class Database:
+    """A DuckDB database in memory, whose queries can name Arrow tables for a while."""
+
+    def __init__(self, **tables: pa.Table):
+        spill = os.path.join(tempfile.gettempdir(), f"byte-tokens-{uuid.uuid4().hex}")
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY, "temp_directory": spill})
+        with self.using(**{f"{name}_given": table for name, table in tables.items()}):
+            for name in tables:
+                self.db.execute(f"CREATE TABLE {name} AS FROM {name}_given")
+
+    @contextmanager
+    def using(self, **tables: pa.Table) -> Iterator[None]:
+        for name, table in tables.items():
+            self.db.register(name, table)
+        try:
+            yield
+        finally:
+            for name in tables:
+                self.db.unregister(name)
+
+
+class WordTable(Database):
+    """The merges of a rank file and the ids of words met so far."""
 
     def __init__(self, ranks: bytes):
-        tokens = {base64.b64decode(t): int(n) for t, n in map(bytes.split, ranks.splitlines()) if t}
+        tokens = _tokens(ranks)
         self.first_ids = np.array([tokens[bytes([b])] for b in range(256)], dtype=np.int64)
-        self.db = duckdb.connect(config=ENGINE)
-        given = pa.table(
-            {
-                "id": pa.array(tokens.values(), pa.int64()),
-                "token": pa.array(tokens, pa.binary()),
-                "letters": [t.decode("latin-1") for t in tokens],
-            }
-        )
-        with self._using(given=given):
-            self.db.execute("CREATE TABLE tokens AS SELECT id, token FROM given")
-            self.db.execute("CREATE TABLE spelled AS SELECT id, letters FROM given")
+        ids, names = pa.array(tokens.values(), pa.int64()), pa.array(tokens, pa.binary())
+        super().__init__(tokens=pa.table({"id": ids, "token": names}))
         self.db.execute(MERGES)
+        self.db.execute("DROP TABLE tokens")
         self._forget()
 
-    def _using(self, **tables: pa.Table) -> _Views:
-        return _Views(self.db, tables)
-
     def _forget(self) -> None:
         self.db.execute("CREATE OR REPLACE TABLE kept (piece VARCHAR, ids INTEGER[])")
         self.count = 0
@@ -199,7 +222,7 @@ class WordTable:
         if self.count > KEPT_WORDS:
             self._forget()
         asked = pa.table({"number": np.arange(len(pieces)), "piece": pieces})
-        with self._using(asked=asked):
+        with self.using(asked=asked):
             new = self.db.sql("SELECT piece FROM asked ANTI JOIN kept USING (piece)").to_arrow_table()["piece"]
             self._merge(new.combine_chunks())
             found = self.db.sql("SELECT ids FROM asked JOIN kept USING (piece) ORDER BY number").to_arrow_table()["ids"]
@@ -216,10 +239,19 @@ class WordTable:
             word = np.repeat(np.arange(len(part)), pc.binary_length(part).to_numpy())
             letters = np.frombuffer("".join(part.to_pylist()).encode(), dtype=np.uint8)
             first = pa.table({"word": word, "place": np.arange(word.size), "token": self.first_ids[letters]})
-            with self._using(first_parts=first, new_words=pa.table({"word": np.arange(len(part)), "piece": part})):
+            with self.using(first_parts=first, new_words=pa.table({"word": np.arange(len(part)), "piece": part})):
                 self.db.execute(MERGE_WORDS)
             low = high
 
+
+class TokenLetters(Database):
+    """The bytes of every token of a rank file."""
+
+    def __init__(self, ranks: bytes):
+        tokens = _tokens(ranks)
+        letters = [t.decode("latin-1") for t in tokens]
+        super().__init__(spelled=pa.table({"id": pa.array(tokens.values(), pa.int64()), "letters": letters}))
+
     def decode(self, encoded: pa.Array) -> list[bytes | None]:
         """The bytes behind each row's ids, about ``BLOCK_IDS`` ids at a time."""
         whole = [None if ids is None else [] for ids in encoded.to_pylist()]
@@ -229,27 +261,12 @@ class WordTable:
         for low in range(0, ids.size, BLOCK_IDS):
             part = ids[low : low + BLOCK_IDS]
             table = pa.table({"row": rows[low : low + BLOCK_IDS], "place": np.arange(part.size), "id": part})
-            with self._using(ids=table):
+            with self.using(ids=table):
                 for row, text in self.db.sql(DECODE).fetchall():
                     whole[row].append(text.encode("latin-1"))
         return [None if parts is None else b"".join(parts) for parts in whole]
 
 
-class _Views:
-    """Arrow tables that queries can name for a while."""
-
-    def __init__(self, db: duckdb.DuckDBPyConnection, tables: dict[str, pa.Table]):
-        self.db, self.tables = db, tables
-
-    def __enter__(self) -> None:
-        for name, table in self.tables.items():
-            self.db.register(name, table)
-
-    def __exit__(self, *error) -> None:
-        for name in self.tables:
-            self.db.unregister(name)
-
-
 @cache
 def _kinds() -> np.ndarray:
     """For every character: 1 for letters, 2 for numbers, 3 for white space, 0 for all others."""

@@ -57,7 +57,7 @@ def test_long_texts_and_blocks_of_any_size_give_the_same_ids(monkeypatch, ranks,
     short = pa.array(texts[1:4] + [texts[5]])
     found = [ids for _, part in table.encode(short) for ids in part.to_pylist()]
     assert found == [ids_of(tokenizer, text) for text in short.to_pylist()]
-    assert table.decode(pa.array([*found, None])) == [text.encode() for text in short.to_pylist()] + [None]
+    assert byte_tokens.TokenLetters(ranks).decode(pa.array([*found, None])) == [text.encode() for text in short.to_pylist()] + [None]
     monkeypatch.undo()
     found = [ids for _, part in table.encode(pa.array(texts)) for ids in part.to_pylist()]
     assert found == [ids_of(tokenizer, text) for text in texts]
