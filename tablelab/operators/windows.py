@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,3 +103,44 @@ def running_sum(
         {"_prefix": F.sum("_v").over(running), "_total": F.max("_total").over(part)}
     )
     return summed.where("_is_row").select(*[col_of(c) for c in df.columns], "_prefix", "_total")
+
+
+def running_aggregates(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column],
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+    ranges: int | None = None,
+) -> DataFrame:
+    """Add running sums and maxima in ``order_by`` order, this row included, per group of any size.
+
+    Without keys, the whole table is one group: ``sums={"rank": lit(1)}`` numbers
+    its rows from 1 without sorting them in one task.
+
+    As in :func:`running_sum`, rows are cut into ranges of about equal size and
+    written once with their range number.  A range starts from what the
+    group's earlier ranges add up to, one row per group and range.
+    """
+    checkpoint_root(df.sparkSession)
+    values = {**(sums or {}), **(maxima or {})}
+    fold = {name: F.sum if name in (sums or {}) else F.max for name in values}
+    kcols = [col_of(k) for k in keys]
+    number = [] if ranges is None else [int(ranges)]
+    cut = df.withColumns({f"_in_{name}": value for name, value in values.items()})
+    cut = cut.repartitionByRange(*number, *kcols, *order_by)
+    rows = cut.withColumns({"_range": F.spark_partition_id(), "_is_row": F.lit(True)}).checkpoint()
+
+    parts = rows.groupBy(*kcols, "_range").agg(*[f(F.col(f"_in_{n}")).alias(f"_in_{n}") for n, f in fold.items()])
+    earlier = Window.partitionBy(*kcols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(
+        *kcols,
+        "_range",
+        F.lit(False).alias("_is_row"),
+        *[f(F.col(f"_in_{n}")).over(earlier).alias(f"_in_{n}") for n, f in fold.items()],
+    )
+    running = Window.partitionBy(*kcols, "_range").orderBy("_is_row", *order_by)
+    running = running.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = rows.unionByName(carried, allowMissingColumns=True)
+    out = out.withColumns({n: f(F.col(f"_in_{n}")).over(running) for n, f in fold.items()})
+    return out.where("_is_row").select(*[col_of(c) for c in df.columns], *values)

@@ -106,7 +106,7 @@ def visitor_day_topic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     views = _day_views(spark, data_dir, known_click())
     part = F.when(F.col("clicked_on_ad") == 1, 0).otherwise(1).cast("long")
-    keyed = views.withColumn("_order", part * F.lit(1 << 52) + _micros(F.col("ts")))
+    keyed = views.withColumn("_order", part * F.lit(1 << 52) + micros_of(F.col("ts")))
     counted = running_sum(keyed, ["visitor_id", "day"], "_order", F.lit(1), tiebreak=["view_id"])
     return counted.select(
         "visitor_id", "day", F.col("_prefix").cast("int").alias("position"), F.col("ad_topic_line").alias("topic")
@@ -132,7 +132,7 @@ def visitor_day_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.select("visitor_id", "day", ordered_values(F.col("_e"), "topic").alias("topics"))
 
 
-def _micros(ts: Column) -> Column:
+def micros_of(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp, as bigint."""
     return F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), ts)
 
@@ -156,7 +156,7 @@ def day_topic_slice(spark: SparkSession, data_dir: str, start: int = 3, stop: in
         w = Window.partitionBy("visitor_id", "day").orderBy("ts", "view_id")
         ranked = views.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= keep)
     else:
-        keyed = views.withColumn("_order", _micros(F.col("ts")))
+        keyed = views.withColumn("_order", micros_of(F.col("ts")))
         counted = running_sum(keyed, ["visitor_id", "day"], "_order", F.lit(1), tiebreak=["view_id"])
         ranked = counted.withColumnRenamed("_prefix", "_pos").where(F.col("_pos") <= keep)
     wanted = (F.col("_pos") > lo) & (F.col("_pos") <= hi)
@@ -360,12 +360,12 @@ def click_frame(views: DataFrame) -> DataFrame:
     return framed.where(ok)
 
 
-def fit_click_model(train: DataFrame):
+def fit_click_model(train: DataFrame, **params):
     """Assembly and unregularised logistic regression on click frames."""
     from tablelab.operators.features import assembler
     from tablelab.operators.models import fit_pipeline, logistic
 
-    return fit_pipeline(train, [assembler(CLICK_FEATURES), logistic()])
+    return fit_pipeline(train, [assembler(CLICK_FEATURES), logistic(**params)])
 
 
 def predict_ad_clicks(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
@@ -506,4 +506,6 @@ def score_ad_views_batch(
         with ThreadPoolExecutor(max_workers=max(1, min(int(parallelism), len(pending)))) as pool:
             list(pool.map(score_chunk, pending))
     schema = "view_id bigint, probability double, prediction int"
-    return spark.read.schema(schema).parquet(output)
+    if not path_exists(spark, output):  # no views at all
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(output).select("view_id", "probability", "prediction")
