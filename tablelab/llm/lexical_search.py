@@ -130,14 +130,15 @@ def _search(docs: DataFrame, hashes: np.ndarray, queries: list[Query], k: int) -
     for term, df in holders.toLocalIterator():  # at most one row for each term of the queries
         weights[term] = math.floor(1000 * math.log((2 * total + 2) / (2 * df + 1)))
     search = sc.broadcast((queries, weights))
+    most, mask_bytes = HELD_COUNTS, MASK_BYTES
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = BestDocuments(*search.value, k)
+        best = BestDocuments(*search.value, k, mask_bytes)
         held, size = [], 0
         for batch in batches:
             held.append(batch)
             size += len(batch["terms"].flatten())
-            if size >= HELD_COUNTS:
+            if size >= most:
                 best.add(pa.Table.from_batches(held), total, length)
                 held, size = [], 0
         if held:
@@ -163,8 +164,8 @@ def _counts(chunk, names: pa.Array, asked: np.ndarray) -> pa.RecordBatch:
 class BestDocuments:
     """The ``k`` best documents of each query among all that were added."""
 
-    def __init__(self, queries: list[Query], weights: np.ndarray, k: int):
-        self.k = k
+    def __init__(self, queries: list[Query], weights: np.ndarray, k: int, mask_bytes: int = MASK_BYTES):
+        self.k, self.mask_bytes = k, mask_bytes
         self.queries = []
         for query in queries:
             # A term that all documents hold adds nothing.
@@ -194,7 +195,7 @@ class BestDocuments:
     def _search(self, i: int, names: np.ndarray, lists: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """``lists`` has the documents of each term in ascending order, and what the term adds to their scores."""
         width = -(-len(lists) // 8)
-        step = max(1, MASK_BYTES // width)
+        step = max(1, self.mask_bytes // width)
         most = np.array([gains.max() for _, gains in lists])
         for low in range(0, names.size, step):
             masks = np.zeros((min(step, names.size - low), width), dtype=np.uint8)
