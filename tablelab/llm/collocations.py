@@ -36,7 +36,7 @@ GAPS[[0x09, 0x20]] = True
 RANKED = 1 << 15
 TILE = 1 << 10
 DENSE_SHARE = 1 / 16
-HELD_OCCURRENCES = 1 << 21
+HELD_OCCURRENCES = 1 << 20
 SLOT_BITS = 20
 TURN = 23
 
