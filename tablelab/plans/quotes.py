@@ -353,34 +353,40 @@ UNION ALL SELECT ticker, 'month_mean_close', CAST(month(trade_date) AS VARCHAR),
 
 # Keyed merge of published quotes into a stored price table.
 
-def store_quote_batches(table_path: str, quotes: DataFrame, batch: Column) -> None:
-    """Add published quotes to the price table, marked with their ``batch``.
+def merge_quotes(table_path: str, quotes: DataFrame) -> None:
+    """Merge published quotes into the price table at ``table_path``.
 
-    Storing a batch again does not change what the table reads.  The table is partitioned by the
-    month of ``trade_date``; restatements of a day stay in its month.
+    A row replaces the stored one for its ticker and day only if it was published later.
+    The table is partitioned by the month of ``trade_date``, so a merge
+    rewrites only the months that it has quotes for.
     """
-    from tablelab.sources.store import store_batches
+    from tablelab.sources.merged import merge_rows
 
     rows = quotes.withColumn("ticker", upper_key("ticker"))
-    rows = rows.withColumn("trade_month", F.date_format("trade_date", "yyyy-MM"))
-    store_batches(table_path, rows, batch, "trade_month", ["ticker", "trade_date"])
+    month = F.date_format("trade_date", "yyyy-MM")
+    merge_rows(table_path, rows, QUOTE_TYPES, month, ["ticker", "trade_date"], "published_at")
 
 
 def read_price_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The price table: per (ticker, trade_date) the latest publication of all batches."""
-    from tablelab.sources.store import read_current
+    """The price table: one row per ticker and day."""
+    from tablelab.sources.merged import read_merged
 
-    return read_current(spark, table_path, QUOTE_TYPES, ["ticker", "trade_date"], "published_at")
+    return read_merged(spark, table_path, QUOTE_TYPES)
 
 
-def upsert_quotes(spark: SparkSession, batches: DataFrame, table_path: str, batch_col: str = "batch") -> DataFrame:
+def upsert_quotes(
+    spark: SparkSession, batches: DataFrame, table_path: str, batch_col: str = "batch", at_once: int = 500
+) -> DataFrame:
     """Merge batches of published quotes, told apart by ``batch_col``, into the price
-    table at ``table_path``; returns the table.
+    table at ``table_path``, in ascending order; returns the table.
 
-    The latest publication wins when the table is read, so one job can store all
-    pending batches.
+    Where several batches wait, a merge takes up to ``at_once`` of them, which
+    gives the same rows as one merge for each.
     """
-    store_quote_batches(table_path, batches.withColumnRenamed(batch_col, "batch"), F.col("batch"))
+    waiting = [r[0] for r in batches.select(batch_col).distinct().orderBy(batch_col).collect()]
+    for low in range(0, len(waiting), at_once):
+        part = waiting[low : low + at_once]
+        merge_quotes(table_path, batches.where(F.col(batch_col).between(part[0], part[-1])))
     return read_price_table(spark, table_path)
 
 

@@ -1,20 +1,22 @@
 """Readers, validated ingestion and keyed tables stored as batches."""
 
 from tablelab.sources.ingest import load_validated
-from tablelab.sources.store import compact, read_current, store_batches
+from tablelab.sources.merged import merge_rows, read_merged
+from tablelab.sources.store import read_current, store_batches
 from tablelab.sources.tables import DOMAIN_TABLES, read_table, table_path
 from tablelab.sources.text import range_table, read_csv, read_csv_typed, read_delimited, read_libsvm
 
 __all__ = [
     "DOMAIN_TABLES",
-    "compact",
     "load_validated",
+    "merge_rows",
     "range_table",
     "read_csv",
     "read_csv_typed",
     "read_current",
     "read_delimited",
     "read_libsvm",
+    "read_merged",
     "read_table",
     "store_batches",
     "table_path",

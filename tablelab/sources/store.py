@@ -4,8 +4,7 @@ Storing a batch only adds files to the table, each row marked with its batch.
 A reader keeps, for each key, the row with the latest (or earliest) order
 value over all batches.  That rule does not depend on the order of batches or
 on repeats, so the table reads the same however its rows arrived, and a batch
-that stopped halfway is simply stored again.  :func:`compact` writes the rows
-that count to a new table, which keeps the number of stored copies low.
+that stopped halfway is simply stored again.
 """
 
 from __future__ import annotations
@@ -54,7 +53,8 @@ def staged(spark: SparkSession, df: DataFrame, name: str = "stage"):
         remove_own_folder(spark, path)
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -62,13 +62,13 @@ def _hadoop(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's FileSystem (any supported URI)."""
-    hpath, fs = _hadoop(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created (staging) through Hadoop's FileSystem."""
-    hpath, fs = _hadoop(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     fs.delete(hpath, True)
 
 
@@ -98,9 +98,3 @@ def read_current(
         return spark.createDataFrame([], schema)
     pick = latest_per_key if keep == "latest" else earliest_per_key
     return pick(spark.read.schema(schema).parquet(table_path).select(*types), list(keys), order_col)
-
-
-def compact(current: DataFrame, new_path: str, partition_col: str, keys: Sequence[str]) -> None:
-    """Write the current rows of a table, with their partition column, to a new table at
-    ``new_path``.  Readers and writers then move there; the old folder stays as it is."""
-    store_batches(new_path, current, F.lit("compacted"), partition_col, keys)

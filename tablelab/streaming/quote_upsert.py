@@ -1,15 +1,14 @@
 """Merge the stream of published quotes into the stored price table.
 
-Each micro-batch adds its rows to the table.  A replay after a restart adds them
-again, which does not change what the table reads.
+Each micro-batch is one merge.  A replay after a restart merges its rows again,
+which changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablelab.plans.quotes import read_price_table, store_quote_batches
+from tablelab.plans.quotes import merge_quotes, read_price_table
 from tablelab.streaming.common import file_stream, run_available
 
 
@@ -24,8 +23,8 @@ def stream_quote_upsert(
     """Merge every quote file present into ``table_path``; returns the table."""
     quotes = file_stream(spark, source_path, schema, max_files_per_trigger=max_files_per_trigger)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        store_quote_batches(table_path, batch, F.lit(batch_id))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_quotes(table_path, batch)
 
-    run_available(quotes.writeStream.foreachBatch(store), checkpoint_path)
+    run_available(quotes.writeStream.foreachBatch(merge), checkpoint_path)
     return read_price_table(spark, table_path)

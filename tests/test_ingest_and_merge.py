@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelab.plans import ad_views, buyers, campaign, flowers, quotes, scans
-from tablelab.sources.store import compact
+from tablelab.sources.merged import read_merged
 from tablelab.sources.text import read_csv, read_delimited
 
 
@@ -172,48 +172,62 @@ def test_upsert_is_order_free_and_idempotent(spark, scratch_dir):
     assert current(together) == []
     quotes.upsert_quotes(spark, batches, together)
     assert current(together) == expected
-    stored = spark.read.parquet(together).groupBy("batch").count().collect()
-    assert {r["batch"]: r["count"] for r in stored} == {"0": 1, "1": 2, "2": 1}
+    quotes.upsert_quotes(spark, batches, apart, at_once=1)
+    assert current(apart) == expected
     for batch in (2, 0, 1, 0):
         quotes.upsert_quotes(spark, batches.where(F.col("batch") == batch), apart)
-    assert current(apart) == expected
+        assert current(apart) == expected
 
 
-def test_stop_while_storing_a_batch_loses_no_row(spark, scratch_dir):
+def test_merges_rewrite_touched_months_and_publish_in_one_step(spark, scratch_dir):
     # Made-up quotes for the test, two of them without a trading day.
-    day, sent = dt.date(2016, 1, 4), dt.datetime(2016, 1, 4, 18)
-    first = [("A", day, 1.0, sent, 0), ("B", None, 2.0, sent, 0)]
-    second = [("C", day, 3.0, sent, 1), ("D", None, 4.0, sent, 1), ("E", dt.date(2016, 2, 1), 5.0, sent, 1)]
-    schema = "ticker string, trade_date date, close double, published_at timestamp_ntz, batch int"
+    sent = dt.datetime(2016, 1, 4, 18)
+    january, february = dt.date(2016, 1, 4), dt.date(2016, 2, 1)
+    first = [("A", january, 1.0, sent), ("B", None, 2.0, sent), ("F", february, 6.0, sent)]
+    second = [("A", january, 9.0, sent + dt.timedelta(1)), ("D", None, 4.0, sent), ("B", None, 0.0, sent - dt.timedelta(1))]
+    schema = "ticker string, trade_date date, close double, published_at timestamp_ntz"
     table = os.path.join(scratch_dir, "t")
 
-    def store(rows):
-        quotes.upsert_quotes(spark, spark.createDataFrame(rows, schema), table)
+    def closes():
+        return {r.ticker: r.close for r in quotes.read_price_table(spark, table).collect()}
 
-    def tickers():
-        return sorted(r.ticker for r in quotes.read_price_table(spark, table).collect())
+    def files(day):
+        return sorted(quotes.read_price_table(spark, table).where(F.col("trade_date") == day).inputFiles())
 
-    store(first)
-    store(second[:1])  # what a stop while files are moved into place leaves
-    assert tickers() == ["A", "B", "C"]
+    quotes.merge_quotes(table, spark.createDataFrame(first, schema))
+    kept = [f for f in files(february) if "2016-02" in f]
     failing = spark.createDataFrame(second, schema).withColumn(
-        "close", F.when(F.col("ticker") == "E", F.raise_error(F.lit("stopped")).cast("double")).otherwise(F.col("close"))
+        "close", F.when(F.col("ticker") == "D", F.raise_error(F.lit("stopped")).cast("double")).otherwise(F.col("close"))
     )
     with pytest.raises(Exception, match="stopped"):
-        quotes.upsert_quotes(spark, failing, table)
-    assert tickers() == ["A", "B", "C"]
-    store(second)
-    assert tickers() == ["A", "B", "C", "D", "E"]
+        quotes.merge_quotes(table, failing)
+    assert closes() == {"A": 1.0, "B": 2.0, "F": 6.0}
+    quotes.merge_quotes(table, spark.createDataFrame(second, schema))
+    assert closes() == {"A": 9.0, "B": 2.0, "D": 4.0, "F": 6.0}
+    assert [f for f in files(february) if "2016-02" in f] == kept
+    assert quotes.read_price_table(spark, table).count() == 4
 
 
-def test_compacted_table_holds_one_copy_per_key_and_takes_new_batches(spark, scratch_dir):
+def test_a_stop_before_publishing_changes_nothing(spark, scratch_dir, monkeypatch):
+    from tablelab.sources import merged
+
+    table = os.path.join(scratch_dir, "t")
     batches = spark.createDataFrame(_quote_rows(), QUOTE_SCHEMA)
-    old, new = os.path.join(scratch_dir, "old"), os.path.join(scratch_dir, "new")
-    current = quotes.upsert_quotes(spark, batches, old)
-    compact(current.withColumn("trade_month", F.date_format("trade_date", "yyyy-MM")), new, "trade_month", ["ticker"])
-    assert spark.read.parquet(new).count() == 3
-    assert sorted(quotes.read_price_table(spark, new).collect()) == sorted(current.collect())
-    assert sorted(quotes.upsert_quotes(spark, batches, new).collect()) == sorted(current.collect())
+    quotes.merge_quotes(table, batches.where("batch = 0"))
+    before = read_merged(spark, table, quotes.QUOTE_TYPES).collect()
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merged, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            quotes.merge_quotes(table, batches)
+    assert read_merged(spark, table, quotes.QUOTE_TYPES).collect() == before
+    quotes.merge_quotes(table, batches.limit(0))
+    assert read_merged(spark, table, quotes.QUOTE_TYPES).collect() == before
+    quotes.merge_quotes(table, batches)
+    assert read_merged(spark, table, quotes.QUOTE_TYPES).count() == 3
 
 
 def test_upsert_equals_current_quotes(spark, scratch_dir, small_dir):
