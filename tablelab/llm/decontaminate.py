@@ -5,10 +5,11 @@ the others are ignored.  Two passages that differ only at ignored positions
 have equal seed hashes, so a replaced word hides a match from some masks but
 rarely from all of them.  Seeds of benchmark and documents are joined by
 hash, and each hit is extended word by word to both sides, where a few more
-differing words are tolerated.
+differing words are tolerated.  Hits of a long passage extend into each other
+and are chained to one.
 
 Only document seeds that may be in the benchmark reach the join: a bitmap of
-fixed size, built from the benchmark's seeds, is sent to all tasks first.
+the benchmark's seeds is sent to all tasks first.
 """
 
 from __future__ import annotations
@@ -17,18 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelab.llm.bitmaps import hash_bitmap, may_hold
 from tablelab.llm.staging import written
 from tablelab.llm.words import MARKS, Chunk, chunks, mixed
 from tablelab.sources.tables import read_table
 
 # 1: the word counts, 0: it is ignored.
 MASKS = ("11101101011", "11011001111", "1111111")
-BITMAP_BITS = 24
+# Words to each side that a hit is compared with.
 REACH = 40
-_BITMAP_SLICE = 32768
 
 
 def benchmark_overlaps(
@@ -43,12 +44,13 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """``id, item_id, matched, start, length`` of each document and benchmark item that overlap.
 
-    Two texts overlap where a seed hit, extended to at most ``REACH`` words on
-    each side, has ``min_words`` equal words; of a shorter item ``min_share`` of
-    its words is enough.  The extension scores 1 for an equal word and -2 for a
-    different one and ends at its best score.  ``matched`` is the largest number
-    of equal words in one such stretch, ``start`` its first word in the
-    document and ``length`` its words there.
+    Two texts overlap where they share a passage with ``min_words`` equal words;
+    of a shorter item ``min_share`` of its words is enough.  A passage begins
+    with a seed hit, which extends to both sides.  The extension scores 1 for an
+    equal word and -2 for a different one and ends at its best score; hits whose
+    extensions meet are one passage, however long.  ``matched`` is the largest
+    number of equal words in a passage, ``start`` its first word in the document
+    and ``length`` its words there.
 
     Case, in any script, and ASCII punctuation are ignored.  Null and empty texts, and items of
     fewer words than the shortest mask, overlap nothing.  Rows with a null id
@@ -59,29 +61,46 @@ def benchmark_overlaps(
     items = benchmark.select(F.col(item_id_col).cast("long").alias("id"), _one_case(item_text_col).alias("text"))
     fields = "seed long, id long, at int, total int, around binary"
     item_seeds = items.where("id is not null").mapInArrow(_seeds_of(None), fields)
-    wanted = spark.sparkContext.broadcast(_bitmap(item_seeds))
+    wanted = spark.sparkContext.broadcast(hash_bitmap(item_seeds, "seed"))
     # Written, so that no task runs two Python steps, and their memory, at once.
     hits = written(docs.where("id is not null").mapInArrow(_seeds_of(wanted), fields), "seed-hits")
     pairs = hits.join(
         item_seeds.select(
             "seed",
             F.col("id").alias("item_id"),
+            F.col("at").alias("item_at"),
             F.col("total").alias("item_total"),
             F.col("around").alias("item_around"),
         ).distinct(),
         "seed",
     )
-    extended = pairs.mapInArrow(
-        _extend, "id long, item_id long, item_total int, matched int, start int, length int"
-    ).where(F.col("matched") >= F.least(F.lit(min_words), F.ceil(F.col("item_total") * F.lit(min_share))))
+    enough = F.least(F.lit(min_words), F.ceil(F.col("item_total") * F.lit(min_share)))
+    passages = _passages(pairs.mapInArrow(_extend, RUNS)).where(F.col("matched") >= enough)
     best = F.max(F.struct("matched", (-F.col("start")).alias("back"), "length"))
     return (
-        extended.groupBy("id", "item_id")
+        passages.groupBy("id", "item_id")
         .agg(best.alias("best"))
         .select("id", "item_id", "best.matched", (-F.col("best.back")).alias("start"), "best.length")
     )
 
 
+def _passages(runs: DataFrame) -> DataFrame:
+    """Chain the runs of equal words of overlapping extensions on one alignment of a document and an item."""
+    line = ["id", "item_id", "item_total", "shift"]
+    earlier = Window.partitionBy(*line).orderBy("start", "end", "run_start")
+    runs = runs.distinct().withColumn("met", F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+    apart = F.when(F.col("start") <= F.col("met"), 0).otherwise(1)
+    runs = runs.withColumn("passage", F.sum(apart).over(earlier))
+    within = Window.partitionBy(*line, "passage").orderBy("run_start", "run_end").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("counted", F.coalesce(F.max("run_end").over(within), F.lit(0)))
+    new = F.greatest(F.lit(0), F.col("run_end") - F.greatest("run_start", "counted"))
+    return runs.groupBy(*line, "passage").agg(
+        F.sum(new).cast("int").alias("matched"),
+        F.min("start").alias("start"),
+        (F.max("end") - F.min("start")).alias("length"),
+    )
+
+
 def _one_case(text_col: str) -> Column:
     """The text in capitals.  This writes ß as SS, but leaves its own capital, which is therefore replaced."""
     return F.upper(F.replace(F.col(text_col).cast("string"), F.lit("ẞ"), F.lit("SS")))
@@ -115,8 +134,7 @@ def _seeds_of(wanted):
                 for number, mask in enumerate(MASKS):
                     hashes, at = _seeds(chunk, mask, number)
                     if wanted is not None:
-                        cells = hashes >> np.uint64(64 - BITMAP_BITS)
-                        keep = (wanted.value[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                        keep = may_hold(wanted.value, hashes)
                         hashes, at = hashes[keep], at[keep]
                     rows = chunk.rows[at]
                     near = at[:, None] + np.arange(-REACH, REACH)
@@ -135,25 +153,14 @@ def _seeds_of(wanted):
     return seeds
 
 
-def _bitmap(seeds: DataFrame) -> np.ndarray:
-    """Bit ``i`` is set if the upper bits of a seed hash are ``i``; 2 MB whatever the benchmark's size."""
-    cell = F.shiftrightunsigned("seed", 64 - BITMAP_BITS)
-    slices = (
-        seeds.select(F.floor(cell / _BITMAP_SLICE).alias("slice"), (cell % _BITMAP_SLICE).alias("bit"))
-        .groupBy("slice")
-        .agg(F.bitmap_construct_agg("bit").alias("bits"))
-    )
-    bits = np.zeros(((1 << BITMAP_BITS) // _BITMAP_SLICE, _BITMAP_SLICE // 8), dtype=np.uint8)
-    for number, packed in slices.toLocalIterator():
-        bits[number] = np.frombuffer(packed, np.uint8)
-    return bits.reshape(-1)
+def _stretch(equal: np.ndarray) -> np.ndarray:
+    """Length of the best-scoring start of each row."""
+    scores = np.cumsum(np.where(equal, 1, -2), axis=1)
+    return np.where(scores.max(axis=1) > 0, scores.argmax(axis=1) + 1, 0)
 
 
-def _stretch(equal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Length of the best-scoring start of each row, and the equal words in it."""
-    scores = np.cumsum(np.where(equal, 1, -2), axis=1)
-    length = np.where(scores.max(axis=1) > 0, scores.argmax(axis=1) + 1, 0)
-    return length, (equal & (np.arange(equal.shape[1]) < length[:, None])).sum(axis=1)
+# Of each hit: its extension, and each run of equal words in it, as places in the document.
+RUNS = "id long, item_id long, item_total int, shift int, start int, end int, run_start int, run_end int"
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,18 +171,19 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.frombuffer(b"".join(batch[c].to_pylist()), "<u4").reshape(-1, 2 * REACH) for c in ("around", "item_around")
         )
         equal = (own == item) & (own != 0)
-        before, matched_before = _stretch(equal[:, REACH - 1 :: -1])
-        after, matched_after = _stretch(equal[:, REACH:])
-        yield pa.record_batch(
-            {
-                "id": batch["id"],
-                "item_id": batch["item_id"],
-                "item_total": batch["item_total"],
-                "matched": pa.array(matched_before + matched_after, pa.int32()),
-                "start": pa.array(batch["at"].to_numpy() - before, pa.int32()),
-                "length": pa.array(before + after, pa.int32()),
-            }
-        )
+        before, after = _stretch(equal[:, REACH - 1 :: -1])[:, None], _stretch(equal[:, REACH:])[:, None]
+        places = np.arange(-REACH, REACH)
+        equal &= (places >= -before) & (places < after)
+        edges = np.diff(equal, axis=1, prepend=False, append=False)
+        # Edges alternate: a run begins, then ends.
+        rows, turns = np.nonzero(edges)
+        rows, begins, ends = rows[::2], turns[::2] - REACH, turns[1::2] - REACH
+        at = batch["at"].to_numpy()
+        places = (at - batch["item_at"].to_numpy(), at - before[:, 0], at + after[:, 0])
+        taken = batch.select(["id", "item_id", "item_total"]).take(pa.array(rows))
+        numbers = [*(p[rows] for p in places), at[rows] + begins, at[rows] + ends]
+        names = [field.split()[0] for field in RUNS.split(", ")]
+        yield pa.RecordBatch.from_arrays([*taken.columns, *(pa.array(n, pa.int32()) for n in numbers)], names=names)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

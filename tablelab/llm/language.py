@@ -25,7 +25,7 @@ from tablelab.sources.tables import read_table
 
 UNKNOWN = "und"
 PIECE_BYTES = 24
-TRAINED_BYTES = 14
+TRAINED_BYTES, TRAINED_SIGNS = 14, 7
 HIDDEN = 16
 TABLE_BITS = 20
 BATCH_WORDS = 1024
@@ -157,7 +157,8 @@ def training_words(
 ) -> DataFrame:
     """``lang, word, count``: words of ``documents`` texts of each language, at most ``words`` different ones.
 
-    Words of more than ``TRAINED_BYTES`` teach little more and are left out.
+    Words of more than ``TRAINED_BYTES`` are cut into pieces of ``TRAINED_SIGNS``
+    characters, as whole sentences are in languages without blanks.
     Texts and words are chosen by hash, so the sample is the same in every run.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
@@ -165,7 +166,9 @@ def training_words(
     sample = rows.select(id_col, lang_col).withColumn("place", F.row_number().over(by_text)).where(F.col("place") <= documents)
     texts = rows.join(F.broadcast(sample.select(id_col).distinct()), id_col, "left_semi")
     found = texts.select(F.col(lang_col).alias("lang"), F.explode(F.split(text_col, r"\s+")).alias("word"))
-    found = found.where(F.octet_length("word").between(1, TRAINED_BYTES)).groupBy("lang", "word").count()
+    pieces = F.regexp_extract_all("word", F.lit(f"(?s).{{1,{TRAINED_SIGNS}}}"), F.lit(0))
+    cut = F.when(F.octet_length("word") > TRAINED_BYTES, pieces).otherwise(F.array("word"))
+    found = found.select("lang", F.explode(cut).alias("word")).where("word != ''").groupBy("lang", "word").count()
     by_word = Window.partitionBy("lang").orderBy(F.xxhash64("word"))
     return found.withColumn("place", F.row_number().over(by_word)).where(F.col("place") <= words).drop("place")
 
@@ -216,12 +219,17 @@ class _Reader:
         return result
 
     def _read(self, words: list[bytes]) -> np.ndarray:
-        """Long words are read in pieces of ``PIECE_BYTES``."""
+        """Long words are read in pieces of at most ``PIECE_BYTES``, cut between characters."""
         pieces, owners = [], []
         for number, word in enumerate(words):
-            for start in range(0, len(word), PIECE_BYTES):
-                pieces.append(word[start : start + PIECE_BYTES])
+            start = 0
+            while start < len(word):
+                end = start + PIECE_BYTES
+                while end < len(word) and word[end] & 0xC0 == 0x80:
+                    end -= 1
+                pieces.append(word[start:end])
                 owners.append(number)
+                start = end
         owners, order = np.array(owners), sorted(range(len(pieces)), key=lambda i: len(pieces[i]))
         result = np.zeros((len(words), self.sums.shape[1]), dtype=np.float32)
         for start in range(0, len(order), BATCH_WORDS):

@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 
 from tablelab.sources.tables import read_table
 
-# Elements whose content is never text of the page.
+# Elements whose content is never text of the page.  Those of the first kind run to the end if unclosed.
+UNREAD = frozenset("script style title textarea".split())
 HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(noscript|template|svg|select|button|iframe|object)\b[^>]*>.*?</\2\s*>",
-    re.DOTALL | re.IGNORECASE,
+    r"<!--|<(script|style|title|textarea|noscript|template|svg|select|button|iframe|object)\b[^>]*>", re.IGNORECASE
 )
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""")
 INLINE = frozenset(
@@ -33,11 +32,13 @@ INLINE = frozenset(
 )
 HOLDERS = frozenset("article aside div footer form header main nav ol section table ul".split())
 FRAMES = frozenset("aside footer form nav".split())
-FRAME_NAMES = re.compile(
-    r"\b(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav\w*|newsletter|notice|popup|promo\w*|"
-    r"related|reply|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\b",
-    re.IGNORECASE,
+# Names of elements that hold something else than the article, as in "ad", "site-nav" or "comment-list".
+FRAME_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav|navbar|navigation|newsletter|notice|popup|"
+    r"promo\w*|related|reply|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
 )
+PLACE_WORD = r"(?:site|page|main|top|bottom|left|right|primary|secondary|list|box|bar|section|area|block|body|links|item)"
+FRAME_NAMES = re.compile(rf"(?<!\S)(?:{PLACE_WORD}[-_])*{FRAME_WORD}(?:[-_](?:{FRAME_WORD}|{PLACE_WORD}))*(?!\S)", re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 FEATURES = (
@@ -64,6 +65,9 @@ LABELLED_PAGES = (
     "1 1 - - 0, 2 2 - - 0, 4 0 - - 0, 2 2 - - 0, 3 0 - - 0",
     # A directory of terms: an article whose paragraphs hold many links, or nothing else.
     "2 2 f - 0, 4 0 a h 1, 9 4 a - 1, 15 6 a - 1, 1 1 a - 1, 6 6 a - 1, 25 9 a - 1, 2 2 a - 1, 3 1 a - 1, 4 4 f - 0",
+    # Plain blocks of about equal length: only the share of links tells menus from text.
+    "14 13 - - 0, 12 12 - - 0, 15 14 - - 0, 14 0 - - 1, 12 1 - - 1, 15 0 - - 1, 13 1 - - 1, 14 14 - - 0, 13 12 - - 0",
+    "30 28 - - 0, 26 25 - - 0, 28 1 - - 1, 31 2 - - 1, 27 0 - - 1, 29 27 - - 0",
     # An article that is one short note.
     "1 1 f - 0, 8 0 f - 0, 3 0 a h 1, 1 0 a - 1, 6 0 f - 0",
 )
@@ -126,6 +130,30 @@ def _is_main(tree, row: list[float]) -> bool:
     return tree
 
 
+def _without_hidden(page: str) -> str:
+    """The page with a blank for each hidden element and comment, in one pass."""
+    parts, at, start = [], 0, 0
+    last: dict[str, int] = {}
+    while opening := HIDDEN.search(page, at):
+        name = (opening[1] or "").lower()
+        end = len(page)
+        if not name:
+            found = page.find("-->", opening.end())
+            end = found + 3 if found >= 0 else end
+        else:
+            closing = re.compile(rf"</{name}\s*>", re.IGNORECASE)
+            if name not in last:
+                last[name] = max((c.start() for c in closing.finditer(page)), default=-1)
+            if last[name] >= opening.end():
+                end = closing.search(page, opening.end()).end()
+            elif name not in UNREAD:
+                at = opening.end()  # never closed: what follows is text
+                continue
+        parts.append(page[start : opening.start()])
+        at = start = end
+    return " ".join([*parts, page[start:]])
+
+
 class _Blocks:
     """The text blocks of a page, with what the tree looks at."""
 
@@ -134,9 +162,10 @@ class _Blocks:
         self.words, self.linked, self.framed, self.article, self.heading = [], [], [], [], []
         self.parts: list[str] = []
         self.link_parts: list[str] = []
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]
+        # Name, inside a frame, inside an article, inside an element that is a frame by its kind.
+        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
         self.in_link = self.in_heading = False
-        page = HIDDEN.sub(" ", page)
+        page = _without_hidden(page)
         at = 0
         for tag in TAG.finditer(page):
             self._text(page[at : tag.start()])
@@ -162,11 +191,14 @@ class _Blocks:
             if closing:
                 self._leave(name)
             else:
-                _, framed, article = self.open[-1]
-                article = article or name in ("article", "main")
+                _, framed, article, surely = self.open[-1]
+                if name in ("article", "main") and not article:
+                    # What lies around a whole article is no frame, whatever its name.
+                    framed, article = surely, True
+                surely = surely or name in FRAMES or name == "header" and not article
                 names = " ".join("".join(found) for found in NAMES.findall(attributes))
-                framed = framed or name in FRAMES or name == "header" and not article or bool(FRAME_NAMES.search(names))
-                self.open.append((name, framed, article))
+                framed = framed or surely or bool(FRAME_NAMES.search(names))
+                self.open.append((name, framed, article, surely))
         self.in_heading = not closing and re.fullmatch("h[1-6]", name) is not None
 
     def _leave(self, name: str) -> None:
@@ -179,7 +211,7 @@ class _Blocks:
     def _end_block(self) -> None:
         words = html.unescape("".join(self.parts)).split()
         if words:
-            _, framed, article = self.open[-1]
+            _, framed, article, _ = self.open[-1]
             self.texts.append(" ".join(words))
             self.words.append(len(words))
             self.linked.append(min(len(words), len(html.unescape(" ".join(self.link_parts)).split())))
