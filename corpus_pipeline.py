@@ -22,15 +22,19 @@ from tablelab.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a recognisable language: those without any letter go.
+    """Documents with a recognisable language, which is filled in where ``lang`` is null.
 
-    Where no label names a language, all documents with a letter stay.
+    Those without any letter go, null and empty texts among them.  Where no
+    label names a language, all documents with a letter stay as they are.
     """
     network = fit_languages(docs.where(~held_out() & (F.col("lang") != UNKNOWN)))
     if network is None:
         return docs.where(has_letter())
-    found = identify_language(docs, network)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    # The whole row in one column, since its own columns may have the names of the result's.
+    found = identify_language(docs.select(F.struct("*").alias("row"), "text"), network)
+    columns = {c: F.col("row")[c] for c in docs.columns}
+    columns["lang"] = F.coalesce(columns["lang"], F.col("lang_pred"))
+    return found.where(F.col("lang_pred") != UNKNOWN).select(*[value.alias(c) for c, value in columns.items()])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
