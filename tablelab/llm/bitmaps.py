@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 _SLICE = 32768
 
 
-def hash_bitmap(hashes: DataFrame, column: str, most_bits: int = 31) -> np.ndarray:
+def hash_bitmap(hashes: DataFrame, column: str, bits_each: int = 16, most_bits: int = 31) -> np.ndarray:
     """Bit ``i`` is set if the upper bits of a hash in ``column`` (long) are ``i``.
 
-    There are 16 to 32 bits for each row, so that about one other hash in 16
-    or more passes.  They stop growing at ``2 ** most_bits``; then more hashes pass.
+    There are ``bits_each`` bits for each row or more, so that at most about one
+    other hash in ``bits_each`` passes.  They stop growing at ``2 ** most_bits``;
+    then more hashes pass.
     """
-    bits = min(most_bits, max(15, math.ceil(math.log2(16 * max(1, hashes.count())))))
+    bits = min(most_bits, max(15, math.ceil(math.log2(bits_each * max(1, hashes.count())))))
     cell = F.shiftrightunsigned(column, 64 - bits)
     slices = (
         hashes.select(F.shiftrightunsigned(cell, 15).alias("slice"), (cell % _SLICE).alias("bit"))

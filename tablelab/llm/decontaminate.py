@@ -61,7 +61,7 @@ def benchmark_overlaps(
     items = benchmark.select(F.col(item_id_col).cast("long").alias("id"), _one_case(item_text_col).alias("text"))
     fields = "seed long, id long, at int, total int, around binary"
     item_seeds = items.where("id is not null").mapInArrow(_seeds_of(None), fields)
-    wanted = spark.sparkContext.broadcast(hash_bitmap(item_seeds, "seed"))
+    wanted = spark.sparkContext.broadcast(hash_bitmap(item_seeds, "seed", bits_each=1024))
     # Written, so that no task runs two Python steps, and their memory, at once.
     hits = written(docs.where("id is not null").mapInArrow(_seeds_of(wanted), fields), "seed-hits")
     pairs = hits.join(
