@@ -31,10 +31,11 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     if network is None:
         return docs.where(has_letter())
     # The whole row in one column, since its own columns may have the names of the result's.
-    found = identify_language(docs.select(F.struct("*").alias("row"), "text"), network)
+    rows = docs.where(has_letter()).select(F.struct("*").alias("row"), "text")
+    found = identify_language(rows, network)
     columns = {c: F.col("row")[c] for c in docs.columns}
     columns["lang"] = F.coalesce(columns["lang"], F.col("lang_pred"))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*[value.alias(c) for c, value in columns.items()])
+    return found.select(*[value.alias(c) for c, value in columns.items()])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
