@@ -39,14 +39,16 @@ def silhouettes(rows: DataFrame, features: Sequence[str], fits: Sequence[tuple[i
     is none.
 
     The mean distance to all rows of a cluster is the distance to their mean
-    plus their own mean distance to it.  Two scans therefore give exact means
-    over all pairs, and only a few numbers for each cluster reach the driver.
+    plus their own mean distance to it.  One scan for all clusters and one for
+    each k therefore give exact means over all pairs, and only a few numbers
+    for each cluster reach the driver.
     """
     fits = [(k, [list(map(float, c)) for c in centres]) for k, centres in fits]
     clusters = _clusters(rows, features, [fit for fit in fits if fit[1]])
-    scores = {k: _silhouette(features, centres, clusters[k]) for k, centres in fits if len(clusters.get(k, ())) > 1}
-    means = rows.agg(*[F.avg(s).alias(str(k)) for k, s in scores.items()]).first() if scores else {}
-    table = [(k, len(clusters.get(k, ())), means[str(k)] if k in scores else None) for k, _ in fits]
+    table = []
+    for k, centres in fits:
+        found = clusters.get(k, {})
+        table.append((k, len(found), _silhouette(rows, features, centres, found) if len(found) > 1 else None))
     return rows.sparkSession.createDataFrame(table, "k int, clusters int, silhouette double")
 
 
@@ -70,15 +72,22 @@ def _clusters(rows: DataFrame, features: Sequence[str], fits: Sequence[tuple[int
     return found
 
 
-def _silhouette(features: Sequence[str], centres: list, clusters: dict) -> Column:
-    own, _ = nearest_centre(features, centres)
+def _silhouette(rows: DataFrame, features: Sequence[str], centres: list, clusters: dict) -> float:
+    nearest, _ = nearest_centre(features, centres)
     columns = [F.col(c) for c in features]
-    away = {i: squared_distance(columns, mean) + F.lit(spread) for i, (_, mean, spread) in clusters.items()}
-    a = F.coalesce(*[F.when(own == i, away[i] * F.lit(n / (n - 1) if n > 1 else 0.0)) for i, (n, _, _) in clusters.items()])
-    # ``least`` skips nulls, and with them the own cluster.
-    b = F.least(*[F.when(own != i, d) for i, d in away.items()])
-    alone = reduce(Column.__or__, [own == i for i, (n, _, _) in clusters.items() if n == 1], F.lit(False))
-    return F.when(alone | (a == b), 0.0).otherwise((b - a) / F.greatest(a, b))
+    away = {f"_away{i}": squared_distance(columns, mean) + F.lit(spread) for i, (_, mean, spread) in clusters.items()}
+    rows = rows.select(nearest.alias("_own"), *[d.alias(name) for name, d in away.items()])
+
+    def own(i: int) -> Column:
+        return F.col("_own") == i
+
+    others = {i: n - 1 for i, (n, _, _) in clusters.items()}
+    # A row alone in its cluster has no ``a``.  ``least`` skips nulls, and with them the own cluster.
+    a = F.coalesce(*[F.when(own(i), F.col(f"_away{i}") * F.lit((n + 1) / n)) for i, n in others.items() if n], F.lit(None))
+    b = F.least(*[F.when(~own(i), F.col(f"_away{i}")) for i in others])
+    rows = rows.select(a.cast("double").alias("a"), b.alias("b"))
+    score = F.when(F.col("a").isNull() | (F.col("a") == F.col("b")), 0.0).otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    return rows.agg(F.avg(score)).first()[0]
 
 
 def buyer_value_classes(spark: SparkSession, data_dir: str, shares: tuple[int, int] = (80, 95)) -> DataFrame:
