@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablelab.plans import ad_views, buyers, campaign, flowers, quotes, scans
 from tablelab.sources.merged import read_merged
-from tablelab.sources.text import read_csv, read_delimited
+from tablelab.sources.text import fields_by_name, read_csv, read_delimited, text_lines
 
 
 def write_lines(folder, name, lines):
@@ -255,6 +255,21 @@ def test_files_with_other_column_orders_load_by_name(spark, scratch_dir):
     assert inferred.schema["buyer_id"].dataType.simpleString() == "int"
 
 
+def test_plans_of_loaded_files_do_not_list_them(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    for number in range(3):
+        write_lines(src, f"one{number}.csv", ["", "a,b", f"{number},x", "a,b", "7"])
+        write_lines(src, f"two{number}.csv", ["b,c,a", f"y,-,{number}", "a,b"])
+    write_lines(src, "blank.csv", ["", " "])
+    rows = fields_by_name(text_lines(spark.read, src), ["a", "b", "d"])
+    assert sorted(map(tuple, rows.drop("_line").collect()), key=str) == sorted(
+        [(str(n), "x", None) for n in range(3)] + [(str(n), "y", None) for n in range(3)]
+        + [("7", None, None)] * 3 + [(None, "a", None)] * 3, key=str,
+    )
+    assert "one1.csv" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert fields_by_name(text_lines(spark.read, f"{src}/blank.csv"), ["a"]).count() == 0
+
+
 def test_batch_scoring_resumes(spark, scratch_dir, small_dir):
     model_path = os.path.join(scratch_dir, "model")
     ad_views.click_model_coefficients(spark, small_dir, model_path)
