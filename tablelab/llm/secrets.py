@@ -31,6 +31,9 @@ KNOWN = (
 )
 UNKNOWN = "random"
 MIN_CHARACTERS = 8
+# Long lists of spans are worked on in blocks of this size, since each step that adds to a list copies it.
+BLOCK = 128
+SPANS = "array<struct<start:int,order:int,end:int,kind:string,text:string>>"
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 
 # The states of the models; every other character is one more state.
@@ -122,15 +125,32 @@ def likelihood_ratio(text: Column, weights: list[float]) -> Column:
     return total / F.greatest(F.length(text) - 1, F.lit(1))
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column, use) -> Column:
+    """``use`` of each run of ``BLOCK`` items."""
+    return _let(
+        items,
+        lambda own: F.transform(
+            F.sequence(F.lit(0), F.floor(F.size(own) / BLOCK).cast("int")),
+            lambda b: use(F.slice(own, b * BLOCK + 1, F.lit(BLOCK))),
+        ),
+    )
+
+
 def _matches(text: Column, order: int, kind: str, pattern: str, keep) -> Column:
     """Spans of all matches, left to right; ``keep`` judges a match by its number and text.
 
     The text between matches is what splitting at them leaves, which gives the
-    places of the matches.
+    places of the matches: first inside each block, then moved by the length of
+    the blocks before it.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     sizes = F.zip_with(F.split(text, pattern, -1), found, lambda gap, own: F.struct(F.length(gap).alias("gap"), own.alias("own")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,order:int,end:int,kind:string,text:string>>").alias("spans"))
+    none = F.array().cast(SPANS)
 
     def step(acc: Column, part: Column) -> Column:
         begin = acc["at"] + part["gap"]
@@ -140,8 +160,17 @@ def _matches(text: Column, order: int, kind: str, pattern: str, keep) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(F.filter(sizes, lambda p: p["own"].isNotNull()), start, step, lambda acc: acc["spans"])
-    return F.when(F.size(found) > 0, F.filter(spans, keep)).otherwise(start["spans"])
+    def moved(acc: Column, block: Column) -> Column:
+        spans = F.transform(
+            block["spans"], lambda s: s.withField("start", s["start"] + acc["at"]).withField("end", s["end"] + acc["at"])
+        )
+        return F.struct((acc["at"] + block["at"]).alias("at"), F.concat(acc["blocks"], F.array(spans)).alias("blocks"))
+
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    placed = _blocks(F.filter(sizes, lambda p: p["own"].isNotNull()), lambda block: F.aggregate(block, start, step))
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+    spans = F.flatten(F.aggregate(placed, first, moved, lambda acc: acc["blocks"]))
+    return F.when(F.size(found) > 0, F.filter(spans, keep)).otherwise(none)
 
 
 def _long_enough(pattern: str, group: int, least: int):
@@ -158,45 +187,61 @@ def find_secrets(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_ratio: float = 0.5,
+    letters_ratio: float = 1.2,
 ) -> DataFrame:
     """``id, text, base, added`` of each row: its spans of known formats, and those that only look random.
 
     A span is ``start, order, end, kind, text`` in code points, the end exclusive;
     both lists are sorted by start and then by kind as in ``KNOWN``.  Matches of one
     kind do not overlap.  A string of 20 or more letters, digits and ``+/_-`` is
-    added if its mean log-likelihood ratio reaches ``min_ratio``, it has letters, digits
-    and ``MIN_CHARACTERS`` different characters, and no known format covers any of it.
+    added if its mean log-likelihood ratio reaches ``min_ratio``, it has letters and
+    ``MIN_CHARACTERS`` different characters, and no known format covers any of it.
+    Without a digit it must reach ``letters_ratio``: nine in ten random strings of 20
+    letters do, and one in a thousand of the long names in program sources.
 
     A null text is empty and has no spans.  Rows with null or repeated ids are
     judged like any other; other columns play no part.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    return _with_spans(docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")), weights, min_ratio)
+    return _with_spans(docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")), weights, min_ratio, letters_ratio)
 
 
-def _with_spans(rows: DataFrame, weights: list[float], min_ratio: float) -> DataFrame:
+def _with_spans(rows: DataFrame, weights: list[float], min_ratio: float, letters_ratio: float) -> DataFrame:
     """``rows`` and the spans ``base`` and ``added`` of their column ``text``, which has no null."""
     kept = rows.columns
     for order, (kind, pattern, group, least) in enumerate(KNOWN):
         rows = rows.withColumn(kind, _matches(F.col("text"), order, kind, pattern, _long_enough(pattern, group, least)))
     rows = rows.select(*kept, F.array_sort(F.concat(*[kind for kind, *_ in KNOWN])).alias("base"))
 
-    def unknown(span: Column) -> Column:
+    def reach(block: Column) -> Column:
+        return F.struct(
+            F.array_min(F.transform(block, lambda b: b["start"])).alias("start"),
+            F.array_max(F.transform(block, lambda b: b["end"])).alias("end"),
+            block.alias("spans"),
+        )
+
+    def meets(one: Column, other: Column) -> Column:
+        return (one["start"] < other["end"]) & (other["start"] < one["end"])
+
+    def unknown(span: Column, known: Column) -> Column:
         own = span["text"]
         return (
-            own.rlike("[0-9]")
-            & own.rlike("[A-Za-z]")
+            own.rlike("[A-Za-z]")
             & (F.size(F.array_distinct(F.split(own, ""))) >= MIN_CHARACTERS)
-            & (likelihood_ratio(own, weights) >= min_ratio)
-            & ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+            & (likelihood_ratio(own, weights) >= F.when(own.rlike("[0-9]"), min_ratio).otherwise(letters_ratio))
+            & ~F.exists(known, lambda k: F.coalesce(meets(k, span), F.lit(False)) & F.exists(k["spans"], lambda b: meets(b, span)))
         )
 
-    return rows.withColumn("added", _matches(F.col("text"), len(KNOWN), UNKNOWN, CANDIDATE, unknown))
+    added = _let(
+        _blocks(F.col("base"), reach),
+        lambda known: _matches(F.col("text"), len(KNOWN), UNKNOWN, CANDIDATE, lambda span: unknown(span, known)),
+    )
+    return rows.withColumn("added", added)
 
 
 def redact_secrets(
     docs: DataFrame, weights: list[float], text_col: str = "text", length_col: str = "n_chars", mark: str = "[SECRET]",
-    min_ratio: float = 0.5,
+    min_ratio: float = 0.5, letters_ratio: float = 1.2,
 ) -> DataFrame:
     """``docs`` with every span of ``find_secrets`` in ``text_col`` replaced by ``mark``.
 
@@ -205,20 +250,34 @@ def redact_secrets(
     columns stay, a null text stays null.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = _with_spans(docs.select(F.struct("*").alias("row"), text.alias("text")), weights, min_ratio)
+    rows = _with_spans(docs.select(F.struct("*").alias("row"), text.alias("text")), weights, min_ratio, letters_ratio)
     rows = rows.select("row", "text", F.array_sort(F.concat("base", "added")).alias("spans"))
 
-    def step(acc: Column, span: Column) -> Column:
-        """``text`` up to ``at`` is done; a span that starts later leaves its text before and a mark."""
-        begin = F.greatest(acc["at"], F.lit(0))
-        more = F.concat(acc["text"], F.substring("text", begin + 1, span["start"] - begin), F.lit(mark))
+    def step(acc: Column, span: Column, own: Column) -> Column:
+        """The text up to ``at`` is done; a span that starts later leaves its text before and a mark."""
+        begin = F.greatest(acc["at"], own["begin"])
+        more = F.concat(acc["text"], F.substring(own["text"], begin - own["begin"] + 1, span["start"] - begin), F.lit(mark))
         return F.struct(
             F.greatest(acc["at"], span["end"]).alias("at"),
             F.when(span["start"] > acc["at"], more).otherwise(acc["text"]).alias("text"),
         )
 
-    start = F.struct(F.lit(-1).alias("at"), F.lit("").alias("text"))
-    rest = F.aggregate("spans", start, step, lambda acc: F.concat(acc["text"], F.substring("text", acc["at"] + 1, F.length("text"))))
+    def block_step(acc: Column, block: Column) -> Column:
+        """Only the part of the text that a block of spans covers is searched for each of them."""
+        begin = F.greatest(acc["at"], F.lit(0))
+        size = F.coalesce(F.array_max(F.transform(block, lambda s: s["end"])), begin) - begin
+        part = F.struct(begin.alias("begin"), F.substring("text", begin + 1, size).alias("text"))
+        start = F.struct(acc["at"].alias("at"), F.lit("").alias("text"))
+        done = _let(part, lambda own: F.aggregate(block, start, lambda a, s: step(a, s, own)))
+        return _let(done, lambda d: F.struct(d["at"].alias("at"), F.concat(acc["parts"], F.array(d["text"])).alias("parts")))
+
+    start = F.struct(F.lit(-1).alias("at"), F.array().cast("array<string>").alias("parts"))
+    rest = F.aggregate(
+        _blocks(F.col("spans"), lambda block: block),
+        start,
+        block_step,
+        lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring("text", acc["at"] + 1, F.length("text"))),
+    )
     rows = rows.withColumn("clean", F.when(F.size("spans") > 0, rest))
     row = F.col("row").withField(text_col, F.coalesce("clean", F.col("row")[text_col]))
     if length_col in docs.columns:
