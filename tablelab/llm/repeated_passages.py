@@ -72,9 +72,11 @@ def remove_repeated_passages(
 
     known = docs.where(F.col("id").isNotNull())
     found = written(known.mapInArrow(suspects, "id long, hash long"), "windows")
-    earliest = found.groupBy("hash").agg(F.min("id").alias("earliest"), F.max("id").alias("latest"))
+    # Written first, so that the join has a stage of its own, in which Spark can split a very common window.
+    spans = found.groupBy("hash").agg(F.min("id").alias("earliest"), F.max("id").alias("latest"))
+    earliest = written(spans.where("earliest < latest").select("hash", "earliest"), "repeated-windows")
     repeats = (
-        found.join(earliest.where("earliest < latest"), "hash")
+        found.join(earliest, "hash")
         .where("id > earliest")
         .groupBy("id")
         .agg(F.collect_set("hash").alias("repeats"))
