@@ -37,6 +37,7 @@ RANKED = 1 << 15
 TILE = 1 << 10
 DENSE_SHARE = 1 / 16
 HELD_OCCURRENCES = 1 << 20
+RANGE_BITS = 4
 SLOT_BITS = 20
 TURN = 23
 
@@ -209,35 +210,47 @@ def _counter(docs: DataFrame, lefts: Ranks, rights: Ranks, words: DataFrame, pai
                     held.append((phrases[at], ids[at + 2]))
                 size += at.size
                 if size >= most:
-                    yield _tile_counts(held, lefts, rights, tile)
-                    held, size = [], 0
+                    yield from _tile_counts(held, lefts, rights, tile)
+                    size = 0
         if held:
-            yield _tile_counts(held, lefts, rights, tile)
+            yield from _tile_counts(held, lefts, rights, tile)
 
     return count
 
 
-def _tile_counts(held: list[tuple[np.ndarray, np.ndarray]], lefts: Ranks, rights: Ranks, width: int) -> pa.RecordBatch:
-    """How often each left and right side occur together, by tiles of ``width`` ranks to either side."""
+def _tile_counts(held: list[tuple[np.ndarray, np.ndarray]], lefts: Ranks, rights: Ranks, width: int) -> Iterator[pa.RecordBatch]:
+    """How often each left and right side occur together, by tiles of ``width`` ranks to either side.
+
+    Empties ``held``.  Counts leave tile by tile, and those of the rest by ranges of
+    their hashes, so that neither this task nor the reader of its rows holds them all.
+    """
     left, right = (np.concatenate([h[side] for h in held]) for side in (0, 1))
-    rows, columns = lefts.of(left).astype(np.int64), rights.of(right).astype(np.int64)
+    held.clear()
+    rows, columns = lefts.of(left), rights.of(right)
     side = max(lefts.ids.size, rights.ids.size) // width + 1
     tiles = np.where((rows >= 0) & (columns >= 0), rows // width * side + columns // width, side * side)
     sizes = np.bincount(tiles, minlength=side * side + 1)
     sizes[-1] = 0  # without a rank
-    found = []
-    dense = np.flatnonzero(sizes >= width * width * DENSE_SHARE)
-    for tile in dense.tolist():
+    dense = sizes >= width * width * DENSE_SHARE
+    for tile in np.flatnonzero(dense).tolist():
         own = np.flatnonzero(tiles == tile)
         counts = np.bincount(rows[own] % width * width + columns[own] % width, minlength=width * width)
         cells = np.flatnonzero(counts)
         low, across = divmod(tile, side)
-        found.append((lefts.ids[low * width + cells // width], rights.ids[across * width + cells % width], counts[cells]))
-    rest = np.flatnonzero(~np.isin(tiles, dense))
-    _, first, counts = np.unique(_joined(left[rest], right[rest]), return_index=True, return_counts=True)
-    found.append((left[rest][first], right[rest][first], counts))
-    sums = [np.concatenate([f[i] for f in found]).view(np.int64) for i in range(3)]
-    return pa.record_batch(sums, names=["left", "right", "times"])
+        yield _counts(lefts.ids[low * width + cells // width], rights.ids[across * width + cells % width], counts[cells])
+    rest = ~dense[tiles]
+    del rows, columns, tiles
+    left, right = left[rest], right[rest]
+    phrases = _joined(left, right)
+    ranges = (phrases >> np.uint64(64 - RANGE_BITS)).astype(np.uint8)
+    for number in range(1 << RANGE_BITS):
+        own = np.flatnonzero(ranges == number)
+        _, first, counts = np.unique(phrases[own], return_index=True, return_counts=True)
+        yield _counts(left[own[first]], right[own[first]], counts)
+
+
+def _counts(left: np.ndarray, right: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([column.view(np.int64) for column in (left, right, times)], names=["left", "right", "times"])
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

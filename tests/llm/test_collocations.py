@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tablelab.llm import collocations as module
@@ -66,6 +68,20 @@ def test_phrases_equal_brute_force(spark, monkeypatch, small):
         assert Counter(map(tuple, found.collect())) == brute_force(docs, least, first)
 
 
+def test_counts_of_one_block_take_little_memory():
+    left, right = np.random.default_rng(1).integers(0, 1 << 63, (2, module.HELD_OCCURRENCES), dtype=np.uint64)
+    ranks = module.Ranks(left[:100])
+    held = list(zip(np.split(left, 64), np.split(right, 64)))
+    tracemalloc.start()
+    try:
+        sizes = [batch.num_rows for batch in module._tile_counts(held, ranks, ranks, module.TILE)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(sizes) == left.size and max(sizes) < left.size / 8
+    assert peak < 80 * 2**20
+
+
 def test_empty_table_and_texts_without_phrases(spark):
     nothing = spark.createDataFrame([], "lang string, text string")
     assert collocations(nothing).count() == 0
