@@ -89,6 +89,25 @@ def test_converged_kmeans_is_a_local_optimum(spark, mid_dir):
             assert np.allclose(x[lab == j].mean(0), centres[j], rtol=1e-4)
 
 
+def test_kmeans_fits_share_their_passes_and_equal_single_fits(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(1500, 2)) * 50 + rng.integers(0, 5, (1500, 1)) * 60 + 1e6
+    data = features.assemble(spark.createDataFrame(x.tolist(), "x double, z double").repartition(3), ["x", "z"]).cache()
+    spark.sparkContext.setJobGroup("fits", "k-means fits")
+    try:
+        fits = models.fit_kmeans_for_each(data, [2, 3, 5, 7])
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("fits")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    rounds = [fit.summary.numIter for fit in fits]
+    assert max(rounds) <= len(jobs) < min(sum(rounds), max(rounds) + 10)
+    for k, fit in zip([2, 3, 5, 7], fits):
+        single = models.kmeans(k, 1, maxIter=1000).fit(data)
+        assert np.allclose(fit.clusterCenters(), single.clusterCenters(), rtol=0, atol=1e-3)
+        assert math.isclose(fit.summary.trainingCost, single.summary.trainingCost, rel_tol=1e-6)
+    data.unpersist()
+
+
 def test_metrics_agree_with_mllib(spark, mid_dir):
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
