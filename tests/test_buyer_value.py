@@ -62,6 +62,13 @@ def test_silhouettes_equal_all_pairs(spark):
     assert buyer_value.silhouettes(same, ["x", "y"], [(2, [(1, 1), (1, 1)])]).first()["silhouette"] is None
 
 
+def test_silhouettes_fit_all_numbers_of_clusters_together(spark, small_dir, monkeypatch):
+    fitted, fit = [], buyers.fit_kmeans_for_each
+    monkeypatch.setattr(buyers, "fit_kmeans_for_each", lambda data, ks, *a, **o: fitted.append(list(ks)) or fit(data, ks, *a, **o))
+    assert [r["k"] for r in buyer_value.segment_silhouette(spark, small_dir, ks=(2, 3, 4)).collect()] == [2, 3, 4]
+    assert fitted == [[2, 3, 4]]
+
+
 def test_silhouette_of_stored_buyers(spark, small_dir, scratch_dir):
     found = buyer_value.segment_silhouette(spark, small_dir, ks=(2, 3)).collect()
     table = buyers.clean_buyers(spark.read.parquet(f"{small_dir}/buyer_spend.parquet"))
