@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.operators.dedupe import one_per_key
-from tablelab.operators.evaluation import squared_distance
 from tablelab.operators.features import assemble
-from tablelab.operators.models import nearest_centre, persisted
+from tablelab.operators.models import clusters_by_fit, persisted
 from tablelab.operators.windows import running_aggregates
 from tablelab.plans.buyers import BUYER_FEATURES, SPEND, centres_by_k, clean_buyers
 from tablelab.sources.tables import read_table
@@ -40,54 +41,51 @@ def silhouettes(rows: DataFrame, features: Sequence[str], fits: Sequence[tuple[i
 
     The mean distance to all rows of a cluster is the distance to their mean
     plus their own mean distance to it.  One scan for all clusters and one for
-    each k therefore give exact means over all pairs, and only a few numbers
-    for each cluster reach the driver.
+    all silhouettes therefore give exact means over all pairs, and only a few
+    numbers for each cluster reach the driver.
     """
-    fits = [(k, [list(map(float, c)) for c in centres]) for k, centres in fits]
-    clusters = _clusters(rows, features, [fit for fit in fits if fit[1]])
-    table = []
-    for k, centres in fits:
-        found = clusters.get(k, {})
-        table.append((k, len(found), _silhouette(rows, features, centres, found) if len(found) > 1 else None))
+    fits = [(k, np.array([list(map(float, c)) for c in centres])) for k, centres in fits]
+    judged = [i for i, (_, centres) in enumerate(fits) if len(centres)]
+    found: dict[int, list[Row]] = {i: [] for i in range(len(fits))}
+    if judged:
+        for r in clusters_by_fit(rows, features, [fits[i][1] for i in judged]).collect():
+            found[judged[r["fit"]]].append(r)
+    several = [i for i in judged if len(found[i]) > 1]
+    scores = dict(zip(several, _mean_scores(rows, features, [(fits[i][1], found[i]) for i in several]))) if several else {}
+    table = [(k, len(found[i]), scores.get(i)) for i, (k, _) in enumerate(fits)]
     return rows.sparkSession.createDataFrame(table, "k int, clusters int, silhouette double")
 
 
-def _clusters(rows: DataFrame, features: Sequence[str], fits: Sequence[tuple[int, list]]) -> dict[int, dict]:
-    """For each k, by number of the centre: the rows nearest to it, their mean, and their mean distance to that."""
-    if not fits:
-        return {}
-    nearest = []
-    for k, centres in fits:
-        cluster, distance = nearest_centre(features, centres)
-        nearest.append(F.struct(F.lit(k).alias("k"), cluster.alias("cluster"), distance.alias("distance")))
-    sums = rows.select(*features, F.inline(F.array(*nearest))).groupBy("k", "cluster").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("distance").alias("spread"), *[F.avg(c).alias(f"mean_{c}") for c in features]
-    )
-    found: dict[int, dict] = {k: {} for k, _ in fits}
-    centre_of = dict(fits)
-    for r in sums.collect():
-        mean = [float(r[f"mean_{c}"]) for c in features]
-        shift = sum((m - c) ** 2 for m, c in zip(mean, centre_of[r["k"]][r["cluster"]]))
-        found[r["k"]][r["cluster"]] = (r["n"], mean, max(0.0, r["spread"] - shift))
-    return found
-
-
-def _silhouette(rows: DataFrame, features: Sequence[str], centres: list, clusters: dict) -> float:
-    nearest, _ = nearest_centre(features, centres)
-    columns = [F.col(c) for c in features]
-    away = {f"_away{i}": squared_distance(columns, mean) + F.lit(spread) for i, (_, mean, spread) in clusters.items()}
-    rows = rows.select(nearest.alias("_own"), *[d.alias(name) for name, d in away.items()])
-
-    def own(i: int) -> Column:
-        return F.col("_own") == i
-
-    others = {i: n - 1 for i, (n, _, _) in clusters.items()}
-    # A row alone in its cluster has no ``a``.  ``least`` skips nulls, and with them the own cluster.
-    a = F.coalesce(*[F.when(own(i), F.col(f"_away{i}") * F.lit((n + 1) / n)) for i, n in others.items() if n], F.lit(None))
-    b = F.least(*[F.when(~own(i), F.col(f"_away{i}")) for i in others])
-    rows = rows.select(a.cast("double").alias("a"), b.alias("b"))
-    score = F.when(F.col("a").isNull() | (F.col("a") == F.col("b")), 0.0).otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
-    return rows.agg(F.avg(score)).first()[0]
+def _mean_scores(rows: DataFrame, features: Sequence[str], fits: Sequence[tuple[np.ndarray, list[Row]]]) -> list[float]:
+    """The mean silhouette for each (centres, clusters with rows)."""
+    known = []
+    for centres, clusters in fits:
+        # Without rows a cluster is infinitely far away.
+        means, spread, n = centres.copy(), np.full(len(centres), np.inf), np.zeros(len(centres))
+        for r in clusters:
+            i = r["cluster"]
+            n[i], means[i] = r["n"], [r[f"sum_{c}"] / r["n"] for c in features]
+            spread[i] = max(0.0, r["distance"] / r["n"] - ((means[i] - centres[i]) ** 2).sum())
+        known.append((centres, means, spread, n))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(known))
+        for batch in batches:
+            columns = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            for fit, (centres, means, spread, n) in enumerate(known):
+                own = ((columns - centres[:, :, None]) ** 2).sum(axis=1).argmin(axis=0), np.arange(batch.num_rows)
+                away = ((columns - means[:, :, None]) ** 2).sum(axis=1) + spread[:, None]
+                others = n[own[0]] - 1
+                a = away[own] * (others + 1) / np.maximum(others, 1)
+                away[own] = np.inf
+                b = away.min(axis=0)
+                scored = (others > 0) & (a != b)
+                sums[fit] += ((b - a)[scored] / np.maximum(a, b)[scored]).sum()
+        yield pa.record_batch([pa.array(np.arange(len(sums), dtype="int32")), pa.array(sums)], names=["fit", "score"])
+
+    parts = rows.select(*[F.col(c).cast("double") for c in features]).mapInArrow(add_up, "fit int, score double")
+    totals = dict(parts.groupBy("fit").agg(F.sum("score")).collect())
+    return [float(totals[fit] / n.sum()) for fit, (_, _, _, n) in enumerate(known)]
 
 
 def buyer_value_classes(spark: SparkSession, data_dir: str, shares: tuple[int, int] = (80, 95)) -> DataFrame:

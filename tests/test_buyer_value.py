@@ -62,6 +62,19 @@ def test_silhouettes_equal_all_pairs(spark):
     assert buyer_value.silhouettes(same, ["x", "y"], [(2, [(1, 1), (1, 1)])]).first()["silhouette"] is None
 
 
+def test_silhouettes_of_all_fits_share_their_scans(spark):
+    rows = spark.createDataFrame([(float(i * i), float(i % 7)) for i in range(200)], "x double, y double")
+    jobs = []
+    for ks in ([2], range(2, 9)):
+        spark.sparkContext.setJobGroup(f"silhouettes-{len(ks)}", "silhouettes")
+        try:
+            buyer_value.silhouettes(rows, ["x", "y"], [(k, [(i * 5000.0, 3.0) for i in range(k)]) for k in ks])
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"silhouettes-{len(ks)}")))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
 def test_silhouettes_fit_all_numbers_of_clusters_together(spark, small_dir, monkeypatch):
     fitted, fit = [], buyers.fit_kmeans_for_each
     monkeypatch.setattr(buyers, "fit_kmeans_for_each", lambda data, ks, *a, **o: fitted.append(list(ks)) or fit(data, ks, *a, **o))
