balanced_clients: carry only the client, order and balance of each call

Symptom: The job shuffled far more than it read, because all 19 columns of a call went through every step.
Evidence: On 452,250 calls, removing repeated calls wrote 54 MB of shuffle and cutting the calls into ranges 48 MB. Rows are written out between the steps, so Spark could not drop unused columns by itself.
Fix: balanced_groups selects the group, order and value columns before the running sums, so the scan reads only those.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 347 -> 222 s, shuffle 1.26 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 185 -> 102 MB; at 6 GB of input CPU 1033 -> 389 s, shuffle 7.56 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.58 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 1 GB of input CPU 353 -> 223 s, shuffle 1.26 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 185 -> 102 MB.

@@ -27,9 +27,11 @@ def balanced_groups(
 
     Prefix sums come from :func:`running_sum`, which splits large groups
     into ranges; ``2 * prefix == total`` is then tested per row and folded per
-    group with a partially aggregated ``bool_or``.  Sums are bigint.
+    group with a partially aggregated ``bool_or``.  Sums are bigint.  Other
+    columns of ``df`` are dropped first, so they are neither read nor shuffled.
     """
-    rows = df.where(col_of(c).isNotNull())
+    used = dict.fromkeys([*keys, order_col, *tiebreak, c])
+    rows = df.where(col_of(c).isNotNull()).select(*[col_of(name) for name in used])
     sums = running_sum(rows, keys, order_col, col_of(c), tiebreak=tiebreak, ranges=ranges)
     return sums.groupBy(*[col_of(k) for k in keys]).agg(
         F.count(F.lit(1)).alias("n"),

@@ -123,6 +123,14 @@ def test_balanced_groups(spark):
     assert balanced_groups(df.where("false"), ["k"], "i", "v").count() == 0
 
 
+def test_balanced_groups_with_nulls_repeats_and_other_columns(spark):
+    rows = [(None, 1, 4), (None, 2, 4), ("a", None, 5), ("a", 1, None), ("b", 1, None), ("c", 1, 2), ("c", 1, 2), ("c", 2, 3)]
+    df = spark.createDataFrame([(*r, "text", i) for i, r in enumerate(rows)], "k string, i int, v int, note string, `n o` int")
+    got = {tuple(r) for r in balanced_groups(df, ["k"], "i", "v").collect()}
+    assert got == {(None, 2, True), ("a", 1, False), ("c", 3, False)}
+    assert {tuple(r) for r in balanced_groups(df, ["k"], "i", "i").collect()} == {(None, 2, False), ("a", 1, False), ("b", 1, False), ("c", 3, True)}
+
+
 def test_running_sum_splits_hot_groups(spark):
     import random
 

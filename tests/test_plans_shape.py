@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tablelab.operators import windows
 from tablelab.plans import ad_views, buyers, campaign, catalog, flowers, quotes, scans
 
 JOBS = [
@@ -42,6 +43,22 @@ def test_scans_read_only_used_columns(spark, small_dir):
     assert "PushedFilters: [IsNotNull(day), GreaterThanOrEqual(day,1), LessThanOrEqual(day,31)" in plan
 
 
+def test_balanced_clients_reads_and_orders_only_used_columns(spark, small_dir, monkeypatch):
+    ordered = []
+
+    def noted(df, *args, **kwargs):
+        ordered.append(df)
+        return running_sum(df, *args, **kwargs)
+
+    running_sum = windows.running_sum
+    monkeypatch.setattr(windows, "running_sum", noted)
+    campaign.balanced_clients(spark, small_dir)
+    used = {"contact_id", "client_ref", "balance"}
+    assert [set(df.columns) for df in ordered] == [used]
+    (schema,) = re.findall(r"ReadSchema: struct<([^>]*)>", plan_text(ordered[0]))
+    assert {field.split(":")[0] for field in schema.split(",")} == used
+
+
 def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
     plan = plan_text(quotes.peak_high_days(spark, small_dir, k=3))
     assert "WindowGroupLimit" in plan and "Partial" in plan
