balanced_clients: put small clients in order whole, and cut only large ones into ranges

Symptom: Every call was shuffled twice to get the running sums of its client, though hardly any client is too large for one task.
Evidence: On 452,250 calls, 49 MB of shuffle were written. The rows were cut into ranges, then shuffled again by client and range together with one carried sum for nearly every client.
Fix: running_sum counts rows by a hash of their group and orders small groups whole, in one shuffle. Only groups above half an average partition still go through ranges, so no task gets a very large one.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 347 -> 222 s, shuffle 1.26 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 185 -> 102 MB; at 6 GB of input CPU 1033 -> 389 s, shuffle 7.56 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.58 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 1 GB of input CPU 353 -> 223 s, shuffle 1.26 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 185 -> 102 MB.

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tablelab.functions.scalar import col_of
 from tablelab.sources.store import checkpoint_root
 
+# A group of up to so many rows is put in order by one task, however few rows there are in all.
+WHOLE_ROWS = 100_000
+
 
 def balanced_groups(
     df: DataFrame,
@@ -75,12 +78,61 @@ def running_sum(
     """Add ``_prefix`` (running sum of ``value`` in ``order_col`` order, this row
     included) and ``_total`` (group sum) to every row, for groups of any size.
 
+    Most groups are put in order whole, which takes one shuffle.  Groups too
+    large for one task (see :func:`split_by_group_size`) are cut into ranges.
+    ``ranges`` sets the number of ranges; by default it follows
+    ``spark.sql.shuffle.partitions`` and the size of the data.
+    """
+    if not keys:
+        return _running_sum_in_ranges(df, keys, order_col, value, tiebreak, ranges)
+    kcols = [col_of(k) for k in keys]
+    small, large = split_by_group_size(df, keys, ranges)
+    group = Window.partitionBy(*kcols)
+    running = group.orderBy(*[col_of(c) for c in (order_col, *tiebreak)])
+    running = running.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = small.repartition(*kcols).withColumns(
+        {"_prefix": F.sum(value.cast("long")).over(running), "_total": F.sum(value.cast("long")).over(group)}
+    )
+    if large is None:
+        return summed
+    return summed.unionByName(_running_sum_in_ranges(large, keys, order_col, value, tiebreak, ranges))
+
+
+def split_by_group_size(
+    df: DataFrame, keys: Sequence[str], ranges: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that one task can put in order, and those of larger groups (None without any).
+
+    A group is too large when it has more than half the rows of an average
+    partition, of which there are ``ranges`` (by default
+    ``spark.sql.shuffle.partitions``, and then never below ``WHOLE_ROWS``).
+    Rows are checkpointed once and counted by a hash of their group, with 16
+    hash values for each partition, so the counts stay few however many groups
+    there are.  Small groups that share the hash of a large one go with it.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    partitions = int(ranges or spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.checkpoint()
+    part = F.pmod(F.xxhash64(*[col_of(k) for k in keys]), F.lit(16 * partitions))
+    sizes = [tuple(r) for r in rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    most = max(sum(n for _, n in sizes) / (2 * partitions), 0 if ranges else WHOLE_ROWS)
+    large = [p for p, n in sizes if n > most]
+    if not large:
+        return rows, None
+    return rows.where(~part.isin(large)), rows.where(part.isin(large))
+
+
+def _running_sum_in_ranges(
+    df: DataFrame, keys: Sequence[str], order_col: str, value: Column, tiebreak: Sequence[str], ranges: int | None
+) -> DataFrame:
+    """:func:`running_sum` for groups that no task can put in order alone.
+
     Rows are cut into ranges of (keys, order) of about equal size, so a large
     group spreads over several ranges and no task sorts it whole.  They are
     checkpointed once with their range number.  Each group's part in a range
     then gets one more row, sorted first, that carries the sum of the group's
-    earlier parts.  ``ranges`` sets their number; by default it follows
-    ``spark.sql.shuffle.partitions`` and the size of the data.
+    earlier parts.
     """
     checkpoint_root(df.sparkSession)
     kcols = [col_of(k) for k in keys]

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablelab.operators import windows
 from tablelab.plans import ad_views, buyers, campaign, catalog, flowers, quotes, scans
@@ -47,18 +48,26 @@ def test_balanced_clients_reads_and_orders_only_used_columns(spark, small_dir, m
     ordered = []
 
     def noted(df, *args, **kwargs):
-        ordered.append(df)
+        ordered.append((set(df.columns), plan_text(df)))
         return running_sum(df, *args, **kwargs)
 
     running_sum = windows.running_sum
     monkeypatch.setattr(windows, "running_sum", noted)
     campaign.balanced_clients(spark, small_dir)
     used = {"contact_id", "client_ref", "balance"}
-    assert [set(df.columns) for df in ordered] == [used]
-    (schema,) = re.findall(r"ReadSchema: struct<([^>]*)>", plan_text(ordered[0]))
+    ((columns, plan),) = ordered
+    assert columns == used
+    (schema,) = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert {field.split(":")[0] for field in schema.split(",")} == used
 
 
+def test_running_sums_of_small_groups_take_one_shuffle(spark):
+    rows = spark.range(600).selectExpr("nullif(id % 60, 7) AS k", "id AS o", "id % 5 AS v")
+    summed = windows.running_sum(rows, ["k"], "o", F.col("v"))
+    assert plan_text(summed).count("Exchange") == 1
+    assert summed.where("k IS NULL").agg(F.max("_prefix"), F.min("_total"), F.count("*")).first() == (20, 20, 10)
+
+
 def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
     plan = plan_text(quotes.peak_high_days(spark, small_dir, k=3))
     assert "WindowGroupLimit" in plan and "Partial" in plan

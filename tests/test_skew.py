@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tablelab.operators.dedupe import earliest_per_key, latest_per_key
-from tablelab.operators.windows import balanced_groups, top_k_per_group
+from tablelab.operators.windows import balanced_groups, split_by_group_size, top_k_per_group
 from tablelab.plans import quotes
 
 
@@ -56,3 +56,14 @@ def test_hot_key_in_running_sums_and_first_copies(spark):
     assert [r.o for r in firsts] == [0]
     lasts = latest_per_key(rows, ["k"], "o").where("k = 0").collect()
     assert [r.o for r in lasts] == [8997]
+
+
+def test_only_large_groups_are_set_apart(spark):
+    # Made-up rows for the test: key 0 holds a third of all rows, null a few.
+    rows = spark.range(9000).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id < 20 THEN NULL ELSE id END AS k", "id AS o")
+    small, large = split_by_group_size(rows, ["k"], ranges=12)
+    assert large.where("k = 0").count() == 3000 and small.where("k = 0").count() == 0
+    assert large.count() < 3200
+    assert sorted(r.o for r in small.union(large).collect()) == list(range(9000))
+    assert split_by_group_size(rows, ["k"])[1] is None
+    assert split_by_group_size(rows.where("false"), ["k"], ranges=12)[1] is None
