view_history_features: put small visitors' events in order whole, and cut only large ones into ranges

Symptom: The job wrote 224 MB of shuffle for 1.2 million views, nearly four times its input.
Evidence: After repeated views were removed (45 MB), all events were cut into ranges (78 MB) and then shuffled again by visitor and range (90 MB), though only a crawler-like visitor is too large for one task.
Fix: running_aggregates orders small groups whole, in one shuffle that no longer carries the values to add up. As in running_sum, only groups above half an average partition go through ranges; groups of up to 10,000 rows never do.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 445 -> 362 s, shuffle 2.23 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 1408 -> 1121 s, shuffle 13.38 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 389 -> 447 s, shuffle 2.18 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tablelab.functions.scalar import col_of
 from tablelab.sources.store import checkpoint_root
 
-# A group of up to so many rows is put in order by one task, however few rows there are in all.
-WHOLE_ROWS = 100_000
+# A group of up to so many rows is always put in order by one task: that takes less time than starting more tasks.
+WHOLE_ROWS = 10_000
 
 
 def balanced_groups(
@@ -90,6 +90,7 @@ def running_sum(
     group = Window.partitionBy(*kcols)
     running = group.orderBy(*[col_of(c) for c in (order_col, *tiebreak)])
     running = running.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Shuffled before the values are computed, which would only widen the rows.
     summed = small.repartition(*kcols).withColumns(
         {"_prefix": F.sum(value.cast("long")).over(running), "_total": F.sum(value.cast("long")).over(group)}
     )
@@ -172,9 +173,36 @@ def running_aggregates(
     Without keys, the whole table is one group: ``sums={"rank": lit(1)}`` numbers
     its rows from 1 without sorting them in one task.
 
-    As in :func:`running_sum`, rows are cut into ranges of about equal size and
-    written once with their range number.  A range starts from what the
-    group's earlier ranges add up to, one row per group and range.
+    As in :func:`running_sum`, groups that one task can put in order stay whole,
+    and only larger ones are cut into ranges.
+    """
+    if not keys:
+        return _running_aggregates_in_ranges(df, keys, order_by, sums, maxima, ranges)
+    kcols = [col_of(k) for k in keys]
+    small, large = split_by_group_size(df, keys, ranges)
+    running = Window.partitionBy(*kcols).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    folded = {n: F.sum(v).over(running) for n, v in (sums or {}).items()}
+    folded |= {n: F.max(v).over(running) for n, v in (maxima or {}).items()}
+    # Shuffled before the values are computed, which would only widen the rows.
+    out = small.repartition(*kcols).select(*[col_of(c) for c in df.columns], *[c.alias(n) for n, c in folded.items()])
+    if large is None:
+        return out
+    return out.unionByName(_running_aggregates_in_ranges(large, keys, order_by, sums, maxima, ranges))
+
+
+def _running_aggregates_in_ranges(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column],
+    sums: Mapping[str, Column] | None,
+    maxima: Mapping[str, Column] | None,
+    ranges: int | None,
+) -> DataFrame:
+    """:func:`running_aggregates` for groups that no task can put in order alone.
+
+    Rows are cut into ranges of about equal size and written once with their
+    range number.  A range starts from what the group's earlier ranges add up
+    to, one row per group and range.
     """
     checkpoint_root(df.sparkSession)
     values = {**(sums or {}), **(maxima or {})}

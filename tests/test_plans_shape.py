@@ -66,6 +66,9 @@ def test_running_sums_of_small_groups_take_one_shuffle(spark):
     summed = windows.running_sum(rows, ["k"], "o", F.col("v"))
     assert plan_text(summed).count("Exchange") == 1
     assert summed.where("k IS NULL").agg(F.max("_prefix"), F.min("_total"), F.count("*")).first() == (20, 20, 10)
+    found = windows.running_aggregates(rows, ["k"], [F.desc("o")], sums={"n": F.lit(1)}, maxima={"most": F.col("o")})
+    assert plan_text(found).count("Exchange") == 1
+    assert found.where("k IS NULL").agg(F.max("n"), F.min("most"), F.count("*")).first() == (10, 547, 10)
 
 
 def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
