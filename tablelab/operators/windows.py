view_history_features: turn views into events after their shuffle

Symptom: Each view was written out, read back and shuffled as two events, one that asks for its history and one that adds to later ones.
Evidence: On 1.2 million views, 2.1 million events made up 51 of the 112 MB of shuffle written, and every event was first written to the checkpoint folder.
Fix: running_aggregates takes the events as an expression on the rows. It stores and shuffles rows of small groups as they are and expands them where they are put in order. An event also carries fewer columns through the sort.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 445 -> 362 s, shuffle 2.23 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 1408 -> 1121 s, shuffle 13.38 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 389 -> 447 s, shuffle 2.18 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -167,6 +167,7 @@ def running_aggregates(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     ranges: int | None = None,
+    events: Column | None = None,
 ) -> DataFrame:
     """Add running sums and maxima in ``order_by`` order, this row included, per group of any size.
 
@@ -175,19 +176,28 @@ def running_aggregates(
 
     As in :func:`running_sum`, groups that one task can put in order stay whole,
     and only larger ones are cut into ranges.
+
+    ``events`` is an array of structs for rows that stand for several events of
+    their group.  Keys and struct fields then take the place of the columns of
+    ``df``.  Small groups are shuffled as rows and become events afterwards.
     """
-    if not keys:
-        return _running_aggregates_in_ranges(df, keys, order_by, sums, maxima, ranges)
     kcols = [col_of(k) for k in keys]
+
+    def in_events(rows: DataFrame) -> DataFrame:
+        return rows if events is None else rows.select(*kcols, F.inline(events))
+
+    if not keys:
+        return _running_aggregates_in_ranges(in_events(df), keys, order_by, sums, maxima, ranges)
     small, large = split_by_group_size(df, keys, ranges)
     running = Window.partitionBy(*kcols).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     folded = {n: F.sum(v).over(running) for n, v in (sums or {}).items()}
     folded |= {n: F.max(v).over(running) for n, v in (maxima or {}).items()}
     # Shuffled before the values are computed, which would only widen the rows.
-    out = small.repartition(*kcols).select(*[col_of(c) for c in df.columns], *[c.alias(n) for n, c in folded.items()])
+    rows = in_events(small.repartition(*kcols))
+    out = rows.select(*[col_of(c) for c in rows.columns], *[c.alias(n) for n, c in folded.items()])
     if large is None:
         return out
-    return out.unionByName(_running_aggregates_in_ranges(large, keys, order_by, sums, maxima, ranges))
+    return out.unionByName(_running_aggregates_in_ranges(in_events(large), keys, order_by, sums, maxima, ranges))
 
 
 def _running_aggregates_in_ranges(

@@ -1,7 +1,7 @@
 """Ad views in the order of each visitor's time: history, sessions, retention, and a backtest of the click model.
 
 All jobs work on distinct views.  A crawler-like visitor holds a large share
-of them, so no job sorts one visitor's views in a single task.
+of them, so no job sorts its views in a single task.
 """
 
 from __future__ import annotations
@@ -53,29 +53,37 @@ def add_view_history(views: DataFrame, ranges: int | None = None) -> DataFrame:
 
     Each view stands for two events on its visitor's time line: it asks for its
     history when it happens, and adds to later ones when it is known.  At equal
-    times, questions come first.  ``ranges`` is the number of parts that
-    :func:`running_aggregates` cuts the events into.
+    times, questions come first.  ``seen`` is the time of the view that an event
+    adds.  ``ranges`` is the number of parts that :func:`running_aggregates` cuts
+    the events of large visitors into.
     """
-    view = [F.col(c) for c in ("view_id", "ts", "clicked_on_ad")]
-    asks = F.struct(F.col("ts").alias("at"), F.lit(0).alias("adds"), *view)
-    adds = F.struct(known_at().alias("at"), F.lit(1).alias("adds"), *view)
-    events = views.select("visitor_id", F.inline(F.array(asks, adds)))
+    view = [F.col(c) for c in ("view_id", "clicked_on_ad")]
+    asks = F.struct(F.col("ts").alias("at"), F.lit(0).cast("long").alias("adds"), F.lit(None).alias("seen"), *view)
+    adds = F.struct(known_at().alias("at"), F.lit(1).cast("long").alias("adds"), F.col("ts").alias("seen"), *view)
     own = F.col("adds") == 1
     history = running_aggregates(
-        events,
+        views,
         ["visitor_id"],
         [F.col("at"), F.col("adds")],
         sums={
-            "prior_views": F.col("adds").cast("long"),
+            "prior_views": F.col("adds"),
             "prior_clicks": F.when(own, F.coalesce(clicked(), F.lit(0))).otherwise(0).cast("long"),
             "labelled": F.when(own & F.col("clicked_on_ad").isNotNull(), 1).otherwise(0).cast("long"),
         },
-        maxima={"last_view_at": F.when(own, F.col("ts"))},
+        maxima={"last_view_at": F.col("seen")},
         ranges=ranges,
+        events=F.array(asks, adds),
     )
     rate = F.try_divide(F.col("prior_clicks").cast("double"), F.col("labelled").cast("double"))
     return history.where(~own).select(
-        "view_id", "visitor_id", "ts", "clicked_on_ad", "prior_views", "prior_clicks", rate.alias("prior_rate"), "last_view_at"
+        "view_id",
+        "visitor_id",
+        F.col("at").alias("ts"),
+        "clicked_on_ad",
+        "prior_views",
+        "prior_clicks",
+        rate.alias("prior_rate"),
+        "last_view_at",
     )
 
 

@@ -161,6 +161,21 @@ def test_running_sum_splits_hot_groups(spark):
     assert len(hot_balanced) == len(by_key)
 
 
+def test_running_aggregates_over_rows_that_stand_for_events(spark):
+    from tablelab.operators.windows import running_aggregates
+
+    stays = spark.createDataFrame([("a", 1, 5), ("a", 2, 3), ("b", 4, 9)], "room string, arrives int, leaves int")
+    events = F.array(F.struct(F.col("arrives").alias("at"), F.lit(1).alias("step")), F.struct(F.col("leaves").alias("at"), F.lit(-1).alias("step")))
+    for ranges in (None, 4):
+        found = running_aggregates(stays, ["room"], [F.col("at")], {"guests": F.col("step")}, ranges=ranges, events=events)
+        assert found.columns == ["room", "at", "step", "guests"]
+        assert {(r.room, r["at"], r.guests) for r in found.collect()} == {
+            ("a", 1, 1), ("a", 2, 2), ("a", 3, 1), ("a", 5, 0), ("b", 4, 1), ("b", 9, 0)
+        }
+    found = running_aggregates(stays, [], [F.col("at"), F.col("step")], {"guests": F.col("step")}, events=events).collect()
+    assert {(r["at"], r.guests) for r in found} == {(1, 1), (2, 2), (3, 1), (4, 2), (5, 1), (9, 0)}
+
+
 def test_percent_where_and_pearson(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, None)], "a double, b double")
     r = percent_where(df, F.col("a") > 1.0).first()

@@ -59,6 +59,24 @@ def test_history_of_a_hot_visitor_over_many_ranges(spark):
     assert visitors.add_view_history(spark.createDataFrame([], VIEWS)).count() == 0
 
 
+def test_views_become_events_after_their_shuffle(spark):
+    history = visitors.add_view_history(spark.createDataFrame(made_up_views(50), VIEWS))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    # A plan lists its last step first.
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
+def test_history_of_unknown_visitors_and_times(spark):
+    later = T0 + dt.timedelta(hours=1)
+    rows = [(1, None, T0, T0, 1), (2, None, later, later, None), (3, 7, None, T0, 1), (4, 7, later, None, 0), (4, 7, later, None, 0)]
+    for ranges in (None, 5):
+        found = visitors.add_view_history(spark.createDataFrame(rows, VIEWS), ranges).collect()
+        assert Counter(map(tuple, found)) == Counter([
+            (1, None, T0, 1, 0, 0, None, None), (2, None, later, None, 1, 1, 1.0, T0), (3, 7, None, 1, 0, 0, None, None),
+            (4, 7, later, 0, 1, 1, 1.0, None), (4, 7, later, 0, 1, 1, 1.0, None),
+        ])
+
+
 @pytest.mark.parametrize("minutes", [0, 1, 7])
 def test_sessions_end_after_more_than_the_gap(spark, minutes):
     rows = made_up_views(300)
