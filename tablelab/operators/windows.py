view_history_features: keep Spark from merging partitions before views become events

Symptom: The largest task held 319 MB on 12 million views, against 285 MB when all events went through ranges.
Evidence: Spark merged 24 shuffle partitions into 9 by their size as rows; each view became two events only after that.
Fix: The shuffle of small groups has a fixed number of partitions: spark.sql.shuffle.partitions, or fewer where they would hold under 10,000 rows each.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 445 -> 362 s, shuffle 2.23 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 1408 -> 1121 s, shuffle 13.38 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 389 -> 447 s, shuffle 2.18 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,8 +91,7 @@ def running_sum(
     group = Window.partitionBy(*kcols)
     running = group.orderBy(*[col_of(c) for c in (order_col, *tiebreak)])
     running = running.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Shuffled before the values are computed, which would only widen the rows.
-    summed = small.repartition(*kcols).withColumns(
+    summed = small.withColumns(
         {"_prefix": F.sum(value.cast("long")).over(running), "_total": F.sum(value.cast("long")).over(group)}
     )
     if large is None:
@@ -110,18 +110,25 @@ def split_by_group_size(
     Rows are checkpointed once and counted by a hash of their group, with 16
     hash values for each partition, so the counts stay few however many groups
     there are.  Small groups that share the hash of a large one go with it.
+
+    Small groups come shuffled by key, before their callers add columns or
+    events.  The number of partitions is fixed, because Spark would merge them by
+    their size before that; only partitions below ``WHOLE_ROWS`` are saved.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     partitions = int(ranges or spark.conf.get("spark.sql.shuffle.partitions"))
+    kcols = [col_of(k) for k in keys]
     rows = df.checkpoint()
-    part = F.pmod(F.xxhash64(*[col_of(k) for k in keys]), F.lit(16 * partitions))
+    part = F.pmod(F.xxhash64(*kcols), F.lit(16 * partitions))
     sizes = [tuple(r) for r in rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()]
-    most = max(sum(n for _, n in sizes) / (2 * partitions), 0 if ranges else WHOLE_ROWS)
+    total = sum(n for _, n in sizes)
+    most = max(total / (2 * partitions), 0 if ranges else WHOLE_ROWS)
     large = [p for p, n in sizes if n > most]
+    tasks = min(partitions, ceil(total / WHOLE_ROWS) or 1)
     if not large:
-        return rows, None
-    return rows.where(~part.isin(large)), rows.where(part.isin(large))
+        return rows.repartition(tasks, *kcols), None
+    return rows.where(~part.isin(large)).repartition(tasks, *kcols), rows.where(part.isin(large))
 
 
 def _running_sum_in_ranges(
@@ -192,8 +199,7 @@ def running_aggregates(
     running = Window.partitionBy(*kcols).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     folded = {n: F.sum(v).over(running) for n, v in (sums or {}).items()}
     folded |= {n: F.max(v).over(running) for n, v in (maxima or {}).items()}
-    # Shuffled before the values are computed, which would only widen the rows.
-    rows = in_events(small.repartition(*kcols))
+    rows = in_events(small)
     out = rows.select(*[col_of(c) for c in rows.columns], *[c.alias(n) for n, c in folded.items()])
     if large is None:
         return out

@@ -67,3 +67,10 @@ def test_only_large_groups_are_set_apart(spark):
     assert sorted(r.o for r in small.union(large).collect()) == list(range(9000))
     assert split_by_group_size(rows, ["k"])[1] is None
     assert split_by_group_size(rows.where("false"), ["k"], ranges=12)[1] is None
+
+
+def test_partitions_of_small_groups_follow_the_rows(spark):
+    rows = spark.range(45000).selectExpr("id % 9000 AS k", "id AS o")
+    assert split_by_group_size(rows, ["k"])[0].rdd.getNumPartitions() == 5
+    assert split_by_group_size(rows, ["k"], ranges=3)[0].rdd.getNumPartitions() == 3
+    assert split_by_group_size(rows.where("false"), ["k"])[0].count() == 0
